@@ -28,10 +28,10 @@ def compare_replay(first: DataFrame, second: DataFrame) -> DataFrame:
     a = first.agg(F.count(F.lit(1)).alias("rows_after_first"))
     b = second.agg(F.count(F.lit(1)).alias("rows_after_second"))
     d = differing.agg(F.count(F.lit(1)).alias("rows_differing"))
-    return _one_row(a, b, d)
+    return side_by_side(a, b, d)
 
 
-def _one_row(*aggs: DataFrame) -> DataFrame:
+def side_by_side(*aggs: DataFrame) -> DataFrame:
     """Glue single-row aggregates side by side through a constant key."""
     out = aggs[0].withColumn("_k", F.lit(1))
     for other in aggs[1:]:
