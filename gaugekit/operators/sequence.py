@@ -83,8 +83,9 @@ def interpolate_gaps(readings: DataFrame, spec: SeriesSpec = DEFAULT_SPEC,
     out_cols = [c for c in readings.columns if c != flag]
     return (
         framed.where(F.col("_home"))
-        .withColumn(v, F.when(fill, filled).otherwise(F.col(v)))
-        .withColumn(flag, F.coalesce(fill, F.lit(False)))
+        .withColumn("_fill", F.coalesce(fill, F.lit(False)))
+        .withColumn(v, F.when(F.col("_fill"), filled).otherwise(F.col(v)))
+        .withColumnRenamed("_fill", flag)
         .select(*out_cols, flag)
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugekit.operators import cleaning, sequence, summaries
 from gaugekit.operators.cleaning import DEDUP_COLUMNS, TYPED_COLUMNS
-from gaugekit.settings import DEFAULT_SPEC
+from gaugekit.plans import sql_parts as q
 from gaugekit.sources.schemas import SILVER_COLUMNS
 from gaugekit.sources.tables import read_table
 
@@ -103,3 +103,63 @@ def newest_feed_batch(feed: DataFrame) -> DataFrame:
     newest = feed.agg(F.max("ingest_date")).first()[0]
     return feed.where(F.col("ingest_date") == F.lit(newest))
 
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------
+# Plain SQL over the input tables stating what each job returns; the tests
+# compare the jobs with it.
+
+_TYPED = q.typed_feed()
+_VALID = f"SELECT * FROM ({_TYPED}) WHERE station_id IS NOT NULL AND date_time IS NOT NULL"
+_LATEST = (
+    f"SELECT station_id, measure_id, date_time, value, quality, ingest_date FROM ({_VALID}) "
+    f"QUALIFY row_number() OVER (PARTITION BY station_id, date_time ORDER BY {q.LATEST_ORDER}) = 1"
+)
+_FILLED = q.interpolated(_LATEST)
+
+CONFORM_SCHEMA_SQL = (
+    "SELECT payload_id, item_pos, ingest_date, station_id, measure_id, date_time, value, quality "
+    f"FROM ({_TYPED})"
+)
+SPLIT_VALID_SQL = (
+    "SELECT payload_id, item_pos, ingest_date, station_id, measure_id, date_time, value, quality "
+    f"FROM ({_VALID})"
+)
+SPLIT_QUARANTINED_SQL = (
+    "SELECT payload_id, item_pos, ingest_date, station_id, measure_id, raw_date_time, value, quality, "
+    f"{q.REASON} AS reason FROM ({_TYPED}) WHERE station_id IS NULL OR date_time IS NULL"
+)
+DEDUP_PREFER_VALUE_SQL = (
+    f"SELECT station_id, measure_id, date_time, value, quality, ingest_date FROM ({_VALID}) "
+    f"QUALIFY row_number() OVER (PARTITION BY station_id, date_time ORDER BY {q.PREFER_VALUE_ORDER}) = 1"
+)
+DEDUP_LATEST_INGEST_SQL = _LATEST
+INTERPOLATE_GAPS_SQL = _FILLED
+DAILY_SUMMARY_SQL = q.daily(_FILLED)
+QUARANTINE_SUMMARY_SQL = (
+    f"SELECT ingest_date, {q.REASON} AS reason, count(*) AS rows, "
+    "count(DISTINCT (payload_id, item_pos)) AS distinct_rows "
+    f"FROM ({_TYPED}) WHERE station_id IS NULL OR date_time IS NULL GROUP BY 1, 2"
+)
+REVISION_REPORT_SQL = (
+    "SELECT measure_id, date_time, count(DISTINCT (payload_id, item_pos)) AS deliveries, "
+    "min(ingest_date) AS first_ingest_date, max(ingest_date) AS last_ingest_date, "
+    "arg_min({'v': value, 'q': quality}, (ingest_date, payload_id, item_pos)).v AS first_value, "
+    "arg_max({'v': value, 'q': quality}, (ingest_date, payload_id, item_pos)).v AS last_value, "
+    "arg_min({'v': value, 'q': quality}, (ingest_date, payload_id, item_pos)).q AS first_quality, "
+    "arg_max({'v': value, 'q': quality}, (ingest_date, payload_id, item_pos)).q AS last_quality, "
+    "coalesce(min(value) <> max(value), false) AS value_changed "
+    f"FROM ({_VALID}) WHERE measure_id IS NOT NULL GROUP BY 1, 2 "
+    "HAVING count(DISTINCT ingest_date) >= 2"
+)
+INGEST_LAG_PROFILE_SQL = (
+    "SELECT CAST(date_diff('day', CAST(date_time AS DATE), ingest_date) AS INT) AS lag_days, "
+    "count(*) AS rows, count(DISTINCT station_id) AS stations, "
+    "date_diff('day', CAST(date_time AS DATE), ingest_date) > 35 AS beyond_lookback "
+    f"FROM ({_VALID}) GROUP BY 1, 4"
+)
+BEYOND_LOOKBACK_ROWS_SQL = (
+    "SELECT DISTINCT payload_id, item_pos, station_id, measure_id, date_time, ingest_date, "
+    "CAST(date_diff('day', CAST(date_time AS DATE), ingest_date) AS INT) AS lag_days "
+    f"FROM ({_VALID}) WHERE date_diff('day', CAST(date_time AS DATE), ingest_date) > 35"
+)

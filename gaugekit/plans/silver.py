@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugekit.functions import utc_date
 from gaugekit.operators import cleaning, incremental, sequence, summaries
+from gaugekit.plans import sql_parts as q
 from gaugekit.settings import DEFAULT_SPEC
 from gaugekit.sources import sinks
 from gaugekit.sources.schemas import SILVER_COLUMNS
@@ -162,3 +163,111 @@ def lookback_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.date_sub(utc_date(F.max("date_time")), DEFAULT_SPEC.lookback_days)
     ).first()[0]
     return incremental.lookback_readings(silver, F.lit(since).cast("date"))
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------
+# Plain SQL over the input tables stating what each job returns; the tests
+# compare the jobs with it.
+
+_S = q.SILVER
+_KNOWN = f"SELECT station_id, date_time, value FROM ({_S}) WHERE value IS NOT NULL"
+_ALERTS = q.flat_alerts(_S)
+_EARLIEST = f"SELECT * FROM ({_ALERTS}) ORDER BY window_end, station_id LIMIT 1"
+_RUNS = (
+    "SELECT station_id, any_value(value) AS stuck_value, min(date_time) AS run_start, "
+    "max(date_time) AS run_end, count(*) AS run_length FROM ("
+    "SELECT *, sum(brk) OVER (PARTITION BY station_id ORDER BY date_time ROWS UNBOUNDED PRECEDING) AS grp FROM ("
+    "SELECT *, CASE WHEN NOT isnan(value) AND value = lag(value) OVER (PARTITION BY station_id ORDER BY date_time) "
+    f"THEN 0 ELSE 1 END AS brk FROM ({_KNOWN}))) GROUP BY station_id, grp"
+)
+_GRID = (
+    "SELECT g.station_id, g.date_time, s.value, coalesce(s.is_imputed, false) AS is_imputed, "
+    "s.station_id IS NOT NULL AS present FROM ("
+    "SELECT station_id, f + to_seconds(k * 900) AS date_time FROM ("
+    "SELECT station_id, f, unnest(range(0::BIGINT, CAST(floor((epoch(l) - epoch(f)) / 900) AS BIGINT) + 1)) AS k "
+    f"FROM (SELECT station_id, min(date_time) AS f, max(date_time) AS l FROM ({_S}) GROUP BY 1))) g "
+    f"LEFT JOIN ({_S}) s ON s.station_id = g.station_id AND s.date_time = g.date_time"
+)
+
+FILTER_BY_PROVENANCE_SQL = f"SELECT * FROM ({_S}) WHERE NOT is_imputed AND quality = 'Good'"
+GOLD_REBUILD_SQL = q.daily(_S)
+DAILY_COMPLETENESS_SQL = (
+    "SELECT station_id, CAST(date_time AS DATE) AS date, "
+    "count_if(value IS NOT NULL AND NOT is_imputed) AS measured_count, "
+    f"{q.half_up('count_if(value IS NOT NULL AND NOT is_imputed)', '96', 3)} AS completeness "
+    f"FROM ({_S}) GROUP BY 1, 2"
+)
+STATION_COVERAGE_SQL = (
+    "SELECT station_id, first_time, last_time, rows, readings, imputed, expected, "
+    f"{q.half_up('readings', 'expected', 4)} AS coverage FROM ("
+    "SELECT station_id, min(date_time) AS first_time, max(date_time) AS last_time, count(*) AS rows, "
+    "count(value) AS readings, count_if(is_imputed) AS imputed, "
+    "CAST(floor((epoch(max(date_time)) - epoch(min(date_time))) / 900) AS BIGINT) + 1 AS expected "
+    f"FROM ({_S}) GROUP BY 1)"
+)
+FLATLINE_ALERTS_SQL = _ALERTS
+ALERT_SUMMARY_SQL = (
+    "SELECT station_id, stuck_value, min(window_end) AS first_alert, max(window_end) AS last_alert, "
+    f"count(*) AS alert_rows FROM ({_ALERTS}) GROUP BY 1, 2"
+)
+EARLIEST_ALERT_SQL = _EARLIEST
+ALERT_CONTEXT_SQL = (
+    f"SELECT s.* FROM ({_S}) s JOIN ({_EARLIEST}) e ON s.station_id = e.station_id "
+    "AND s.date_time BETWEEN e.window_end - INTERVAL 7 HOUR AND e.window_end"
+)
+ALERT_EPISODES_SQL = (
+    "SELECT station_id, stuck_value, run_start, run_end, run_length, run_length - 23 AS alert_rows "
+    f"FROM ({_RUNS}) WHERE run_length >= 24 AND NOT isnan(stuck_value)"
+)
+REGULAR_GRID_SQL = _GRID
+GRID_INTERPOLATE_SQL = (
+    "SELECT station_id, date_time, value, present, filled FROM ("
+    + q.interpolated(_GRID, flag="filled", cols="station_id, date_time, value, present")
+    + ")"
+)
+GAP_REPORT_SQL = (
+    "SELECT station_id, prev AS gap_start, date_time AS gap_end, "
+    "CAST(floor(epoch(date_time) - epoch(prev)) AS BIGINT) AS gap_seconds, "
+    "CAST(floor((epoch(date_time) - epoch(prev)) / 900) - 1 AS BIGINT) AS missing_slots, "
+    "epoch(date_time) - epoch(prev) <= 4500 AS fillable FROM ("
+    f"SELECT *, lag(date_time) OVER (PARTITION BY station_id ORDER BY date_time) AS prev FROM ({_KNOWN})) "
+    "WHERE prev IS NOT NULL AND epoch(date_time) - epoch(prev) > 900"
+)
+STATION_HEALTH_DAILY_SQL = (
+    "SELECT d.station_id, d.date, d.rows, d.null_values, d.completeness, d.imputed_count, "
+    "coalesce(a.alerts, 0) AS alerts FROM ("
+    "SELECT station_id, CAST(date_time AS DATE) AS date, count(*) AS rows, "
+    "count_if(value IS NULL) AS null_values, "
+    f"{q.half_up('count(value)', '96', 3)} AS completeness, count_if(is_imputed) AS imputed_count "
+    f"FROM ({_S}) GROUP BY 1, 2) d LEFT JOIN ("
+    f"SELECT station_id, CAST(window_end AS DATE) AS date, count(*) AS alerts FROM ({_ALERTS}) GROUP BY 1, 2) a "
+    "ON a.station_id = d.station_id AND a.date = d.date"
+)
+ORDERED_READINGS_SQL = f"SELECT * FROM ({_S}) ORDER BY date_time, station_id"
+PREVIEW_ROWS_SQL = f"SELECT * FROM ({_S}) ORDER BY date_time, station_id LIMIT 20"
+PER_MEASURE_MARKS_SQL = (
+    f"SELECT measure_id, {q.mark('max(date_time)')} AS last_loaded, count(*) AS rows "
+    f"FROM ({_S}) WHERE measure_id IS NOT NULL GROUP BY 1"
+)
+SILVER_EXPECTATIONS_SQL = (
+    "SELECT 'null_key' AS rule, count_if(station_id IS NULL OR date_time IS NULL) AS violations "
+    f"FROM ({_S}) UNION ALL "
+    "SELECT 'duplicate_key', coalesce(sum(n - 1), 0) FROM ("
+    f"SELECT count(*) AS n FROM ({_S}) GROUP BY station_id, date_time) UNION ALL "
+    f"SELECT 'imputed_without_value', count_if(is_imputed AND value IS NULL) FROM ({_S}) UNION ALL "
+    "SELECT 'unknown_quality', count_if(quality IS NULL OR quality NOT IN "
+    f"('Unchecked', 'Good', 'Estimated', 'Suspect')) FROM ({_S}) UNION ALL "
+    "SELECT 'off_grid', count_if(epoch_us(date_time) % 900000000 <> 0) "
+    f"FROM ({_S})"
+)
+ADVANCE_WATERMARK_SQL = (
+    f"SELECT {q.mark('max(date_time)')} AS last_loaded FROM ({_S}) HAVING max(date_time) IS NOT NULL"
+)
+LOOKBACK_READINGS_SQL = (
+    "WITH w AS (SELECT measure_id, date_time, row_number() OVER (PARTITION BY measure_id "
+    f"ORDER BY date_time, station_id) AS rn FROM ({_S}) WHERE measure_id IS NOT NULL AND "
+    f"CAST(date_time AS DATE) >= (SELECT CAST(max(date_time) AS DATE) - 35 FROM ({_S}))) "
+    "SELECT measure_id, count(*) AS rows_in_window, least(count(*), 5000) AS rows_returned, "
+    "count(*) > 5000 AS truncated, min(date_time) AS first_time, "
+    "max(CASE WHEN rn <= 5000 THEN date_time END) AS last_returned_time FROM w GROUP BY 1"
+)

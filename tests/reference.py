@@ -1,0 +1,80 @@
+"""Compare a Spark job with its reference SQL run by DuckDB."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+
+import duckdb
+
+PROJECT_TABLES = (
+    "raw_readings",
+    "gauge_payloads",
+    "silver_readings",
+    "station_catalogue",
+    "measure_fetches",
+    "load_runs",
+)
+
+
+def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in PROJECT_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return ("nan",)
+        return round(v, 6)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple((k, _norm(x)) for k, x in v.items())
+    if hasattr(v, "asDict"):
+        return tuple((k, _norm(x)) for k, x in v.asDict().items())
+    return v
+
+
+def _key(row):
+    return tuple((x is None, repr(type(x)), x if x is not None else 0) for x in row)
+
+
+def rows_of_spark(df):
+    return [tuple(_norm(x) for x in r) for r in df.collect()]
+
+
+def rows_of_sql(con, sql):
+    return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, float) and isinstance(b, int) or isinstance(a, int) and isinstance(b, float):
+        return math.isclose(float(a), float(b), abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def diff(spark_rows, sql_rows, ordered: bool = False, limit: int = 5) -> list[str]:
+    """Human-readable differences; empty when the two results agree."""
+    problems = []
+    if len(spark_rows) != len(sql_rows):
+        problems.append(f"row counts differ: spark {len(spark_rows)} vs sql {len(sql_rows)}")
+    a = spark_rows if ordered else sorted(spark_rows, key=_key)
+    b = sql_rows if ordered else sorted(sql_rows, key=_key)
+    for i, (x, y) in enumerate(zip(a, b)):
+        if not _close(x, y):
+            problems.append(f"row {i}: spark {x} vs sql {y}")
+            if len(problems) >= limit:
+                break
+    return problems
