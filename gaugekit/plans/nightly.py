@@ -26,6 +26,11 @@ from pyspark.sql import functions as F
 from gaugekit.functions import utc_date
 from gaugekit.operators import cleaning, incremental, payloads as payload_ops, sequence, summaries
 from gaugekit.operators.cleaning import DEDUP_COLUMNS
+from gaugekit.plans import sql_parts as q
+from gaugekit.plans.bronze import FLATTEN_READINGS_SQL as _FLAT_ITEMS
+from gaugekit.plans.feed import INTERPOLATE_GAPS_SQL as _FEED_FILLED
+from gaugekit.plans.feed import SPLIT_QUARANTINED_SQL as _FEED_REJECTED
+from gaugekit.plans.feed import SPLIT_VALID_SQL as _FEED_VALID
 from gaugekit.settings import DEFAULT_SPEC, SeriesSpec
 from gaugekit.sources import bronze, sinks
 from gaugekit.sources.schemas import GOLD_COLUMNS, QUARANTINE_COLUMNS, SILVER_COLUMNS
@@ -383,3 +388,66 @@ def replay_idempotent(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = spark.read.parquet(first_path)
     second = sinks.read_silver(spark, layout.silver)
     return incremental.compare_replay(first, second)
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------
+# Plain SQL over the input tables stating what each job returns; the tests
+# compare the jobs with it.
+
+_NEWEST_DATE = "(SELECT max(ingest_date) FROM gauge_payloads)"
+
+
+def _typed_items(where: str) -> str:
+    return (
+        f"SELECT payload_id, item_pos, ingest_date, {q.station_of('measure_id')} AS station_id, measure_id, "
+        f"{q.instant('date_time')} AS date_time, {q.finite('value')} AS value, quality, "
+        f"date_time AS raw_date_time FROM ({_FLAT_ITEMS}) WHERE {where}"
+    )
+
+
+def _cleaned(typed: str, per_date: bool) -> str:
+    by = "ingest_date, station_id" if per_date else "station_id"
+    valid = f"SELECT * FROM ({typed}) WHERE station_id IS NOT NULL AND date_time IS NOT NULL"
+    latest = (
+        f"SELECT station_id, measure_id, date_time, value, quality, ingest_date FROM ({valid}) "
+        f"QUALIFY row_number() OVER (PARTITION BY {by}, date_time ORDER BY {q.LATEST_ORDER}) = 1"
+    )
+    filled = q.interpolated(
+        latest, keys=by, cols="station_id, measure_id, date_time, value, quality, ingest_date"
+    )
+    return (
+        f"SELECT station_id, measure_id, date_time, value, quality, is_imputed FROM ({filled}) "
+        "QUALIFY row_number() OVER (PARTITION BY station_id, date_time ORDER BY ingest_date DESC) = 1"
+    )
+
+
+_NEWEST_TYPED = _typed_items(f"ingest_date = {_NEWEST_DATE}")
+_BATCH_SILVER = q.upserted(q.SILVER, _cleaned(_NEWEST_TYPED, per_date=False))
+_FEED_NEWEST = (
+    f"SELECT * FROM ({_FEED_FILLED.replace('FROM raw_readings', 'FROM raw_readings WHERE ingest_date = (SELECT max(ingest_date) FROM raw_readings)')})"
+)
+_FEED_SILVER = q.upserted(q.SILVER, _FEED_FILLED)
+
+REFINE_BATCH_SQL = _BATCH_SILVER
+REFINE_RERUN_SQL = _BATCH_SILVER
+REFINE_BACKFILL_SQL = q.upserted(q.SILVER, _cleaned(_typed_items("true"), per_date=True))
+GOLD_REFRESH_TOUCHED_DAYS_SQL = q.daily(_BATCH_SILVER)
+QUARANTINE_SINK_SQL = (
+    "SELECT payload_id, item_pos, ingest_date, measure_id, raw_date_time, value, quality, "
+    f"{q.REASON} AS reason FROM ({_NEWEST_TYPED}) WHERE station_id IS NULL OR date_time IS NULL"
+)
+UPSERT_SQL = q.upserted(q.SILVER, _FEED_NEWEST)
+REPLAY_IDEMPOTENT_SQL = (
+    "SELECT count(*) AS rows_after_first, count(*) AS rows_after_second, 0::BIGINT AS rows_differing "
+    f"FROM ({UPSERT_SQL})"
+)
+FEED_REFINE_SQL = _FEED_SILVER
+RUN_AUDIT_SQL = (
+    "SELECT (SELECT count(*) FROM raw_readings) AS raw_rows, "
+    f"(SELECT count(*) FROM ({_FEED_VALID})) AS valid_rows, "
+    f"(SELECT count(*) FROM ({_FEED_REJECTED})) AS quarantined_rows, "
+    f"(SELECT count(*) FROM ({_FEED_FILLED})) AS deduplicated_rows, "
+    f"(SELECT count_if(is_imputed) FROM ({_FEED_FILLED})) AS imputed_rows, "
+    f"(SELECT count(*) FROM ({_FEED_SILVER})) AS stored_rows, "
+    f"(SELECT count(*) FROM ({q.flat_alerts(_FEED_SILVER)})) AS alert_rows"
+)

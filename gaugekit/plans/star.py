@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugekit.operators import star as ops
+from gaugekit.plans import sql_parts as q
 from gaugekit.sources.tables import read_table
 from gaugekit.sources.workspace import new_run_folder
 
@@ -189,3 +190,106 @@ def encode_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def failed_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures whose latest fetch failed, for retry or alerting."""
     return ops.failed_fetches(_fetches(spark, tables_dir))
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------
+# Plain SQL over the input tables stating what each job returns; the tests
+# compare the jobs with it. Surrogate ids are open by design, so only
+# results that do not depend on them are stated.
+
+_MEASURES = (
+    "SELECT station_url, label, river_name, date_opened AS date_open, status[1].label AS status, "
+    "coalesce(m.parameter, '') AS parameter, coalesce(m.notation, '') AS measure_notation, "
+    "coalesce(m.unit_name, 'unknown') AS unit, coalesce(m.period, 'unknown') AS period, "
+    "coalesce(m.measure_url, '') AS measure_url FROM (SELECT *, unnest(measures) AS m FROM station_catalogue)"
+)
+_TARGETED = f"SELECT * FROM ({_MEASURES}) WHERE parameter IN ('level', 'flow')"
+_USABLE = f"SELECT * FROM ({_TARGETED}) WHERE measure_url <> ''"
+_READINGS = (
+    "SELECT measure_url, CAST(pos AS INT) AS item_pos, it.dateTime AS timestamp, it.value AS value, "
+    "coalesce(it.quality, 'Unknown') AS quality FROM ("
+    "SELECT measure_url, unnest(items) AS it, unnest(range(len(items))) AS pos FROM ("
+    "SELECT * FROM measure_fetches WHERE http_status = 200 QUALIFY row_number() OVER "
+    "(PARTITION BY measure_url ORDER BY requested_at DESC, fetch_id DESC) = 1))"
+)
+_ENRICHED = (
+    f"SELECT {q.clean('m.label')} AS station_name, {q.clean('m.river_name')} AS river_name, "
+    f"{q.instant('m.date_open')} AS date_opened, lower({q.clean('m.status')}) AS status, "
+    f"{q.clean('m.station_url')} AS station_url, {q.clean('m.parameter')} AS parameter, "
+    f"{q.clean('m.unit')} AS unit, m.measure_notation, {q.clean('m.measure_url')} AS measure_url, "
+    f"{q.instant('r.timestamp')} AS measured_timestamp, r.value AS measured_value, "
+    f"lower({q.clean('r.quality')}) AS measured_quality "
+    f"FROM ({_USABLE}) m JOIN ({_READINGS}) r ON r.measure_url = m.measure_url"
+)
+_DIM_S = f"SELECT DISTINCT station_name, river_name, date_opened, status, station_url FROM ({_ENRICHED})"
+_DIM_M = f"SELECT DISTINCT parameter, unit, measure_notation, measure_url FROM ({_ENRICHED})"
+_STAR_ROWS = (
+    "SELECT station_name, parameter, measured_timestamp, measured_value, unit "
+    f"FROM ({_ENRICHED})"
+)
+_RULES = (
+    "SELECT 'pk_dim_stations' AS rule, 0::BIGINT AS violations UNION ALL "
+    "SELECT 'pk_dim_measures', 0 UNION ALL SELECT 'pk_fact_readings', 0 UNION ALL "
+    "SELECT 'unique_measure_notation', coalesce(sum(n - 1), 0) FROM ("
+    f"SELECT count(*) AS n FROM ({_DIM_M}) WHERE measure_notation IS NOT NULL GROUP BY measure_notation) UNION ALL "
+    f"SELECT 'not_null_station_name', count_if(station_name IS NULL) FROM ({_DIM_S}) UNION ALL "
+    f"SELECT 'not_null_date_opened', count_if(date_opened IS NULL) FROM ({_DIM_S}) UNION ALL "
+    f"SELECT 'not_null_status', count_if(status IS NULL) FROM ({_DIM_S}) UNION ALL "
+    f"SELECT 'not_null_parameter', count_if(parameter IS NULL) FROM ({_DIM_M}) UNION ALL "
+    "SELECT 'not_null_fact_station_id', 0 UNION ALL SELECT 'not_null_fact_parameter_id', 0 UNION ALL "
+    f"SELECT 'not_null_measured_timestamp', count_if(measured_timestamp IS NULL) FROM ({_ENRICHED}) UNION ALL "
+    "SELECT 'fk_fact_station', 0 UNION ALL SELECT 'fk_fact_parameter', 0"
+)
+
+FLATTEN_MEASURES_SQL = _MEASURES
+FILTER_PARAMETERS_SQL = _TARGETED
+USABLE_MEASURES_SQL = _USABLE
+PROJECT_READINGS_SQL = _READINGS
+LATEST_N_PER_MEASURE_SQL = (
+    "SELECT measure_url, CAST(rank AS INT) AS rank, measured_timestamp, value, quality FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY measure_url ORDER BY measured_timestamp DESC, item_pos) AS rank "
+    f"FROM (SELECT *, {q.instant('timestamp')} AS measured_timestamp FROM ({_READINGS})) "
+    "WHERE measured_timestamp IS NOT NULL) WHERE rank <= 10"
+)
+ENRICH_READINGS_SQL = _ENRICHED
+STAR_QUERY_SQL = _STAR_ROWS
+STAR_DAILY_REPORT_SQL = (
+    "SELECT station_name, parameter, CAST(measured_timestamp AS DATE) AS date, count(*) AS readings, "
+    "count(measured_value) AS values, avg(measured_value) AS mean_value, min(measured_value) AS min_value, "
+    f"max(measured_value) AS max_value FROM ({_STAR_ROWS}) WHERE measured_timestamp IS NOT NULL GROUP BY 1, 2, 3"
+)
+CHECK_CONSTRAINTS_SQL = _RULES
+SURROGATE_KEYS_SQL = (
+    "SELECT 'dim_stations' AS table_name, count(*) AS rows, CASE WHEN count(*) > 0 THEN 1 END::BIGINT AS min_id, "
+    f"CASE WHEN count(*) > 0 THEN count(*) END AS max_id, count(*) AS distinct_ids FROM ({_DIM_S}) UNION ALL "
+    "SELECT 'dim_measures', count(*), CASE WHEN count(*) > 0 THEN 1 END, CASE WHEN count(*) > 0 THEN count(*) END, "
+    f"count(*) FROM ({_DIM_M}) UNION ALL "
+    "SELECT 'fact_readings', count(*), CASE WHEN count(*) > 0 THEN 1 END, CASE WHEN count(*) > 0 THEN count(*) END, "
+    f"count(*) FROM ({_ENRICHED})"
+)
+STAR_REFRESH_SQL = (
+    f"WITH ok AS (SELECT sum(violations) = 0 AS clean FROM ({_RULES})) "
+    f"SELECT 'dim_stations' AS table_name, clean AS written, CASE WHEN clean THEN (SELECT count(*) FROM ({_DIM_S})) ELSE 0 END AS rows_written FROM ok UNION ALL "
+    f"SELECT 'dim_measures', clean, CASE WHEN clean THEN (SELECT count(*) FROM ({_DIM_M})) ELSE 0 END FROM ok UNION ALL "
+    f"SELECT 'fact_readings', clean, CASE WHEN clean THEN (SELECT count(*) FROM ({_ENRICHED})) ELSE 0 END FROM ok"
+)
+CLEAN_TEXT_SQL = (
+    f"SELECT station_url, {q.clean('label')} AS label_clean, {q.clean('river_name')} AS river_clean, "
+    f"lower({q.clean('status[1].label')}) AS status_clean FROM station_catalogue"
+)
+PARSE_TIMESTAMPS_SQL = (
+    f"SELECT station_url, date_opened AS date_opened_raw, {q.instant('date_opened')} AS date_opened "
+    "FROM station_catalogue"
+)
+ENCODE_QUALITY_SQL = (
+    "SELECT quality, CAST(CASE lower(" + q.clean("quality", "unknown") + ") WHEN 'unchecked' THEN 0 "
+    "WHEN 'checked' THEN 1 ELSE -1 END AS INT) AS code FROM ("
+    "SELECT DISTINCT it.quality AS quality FROM (SELECT unnest(items) AS it FROM measure_fetches))"
+)
+FAILED_FETCHES_SQL = (
+    "SELECT measure_url, attempts, failures, last.s AS last_status, last.t AS last_requested_at, ever_succeeded FROM ("
+    "SELECT measure_url, count(*) AS attempts, count_if(coalesce(http_status <> 200, true)) AS failures, "
+    "arg_max({'s': http_status, 't': timezone('UTC', requested_at)}, (requested_at, fetch_id)) AS last, "
+    "count_if(http_status = 200) > 0 AS ever_succeeded FROM measure_fetches GROUP BY 1) "
+    "WHERE coalesce(last.s <> 200, true)"
+)
