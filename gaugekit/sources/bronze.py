@@ -101,3 +101,18 @@ def partition_dates(spark: SparkSession, root: str) -> list[dt.date]:
             except ValueError:
                 continue
     return sorted(days)
+
+
+def land_feed(feed: DataFrame, root: str) -> None:
+    """Store flat-feed rows as Parquet files under their ingest date.
+
+    This is the layout a delivery landing zone has, and what the streaming
+    jobs read: each ingest date's files appear together.
+    """
+    (
+        feed.repartition("ingest_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("ingest_date")
+        .parquet(root)
+    )
