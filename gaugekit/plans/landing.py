@@ -1,0 +1,88 @@
+"""Planning, fetching and landing the nightly readings requests."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gaugekit.operators import star as star_ops
+from gaugekit.settings import DEFAULT_SPEC, SeriesSpec
+from gaugekit.sources import fetch
+from gaugekit.sources.schemas import FETCH_ITEM
+from gaugekit.sources.workspace import new_run_folder
+
+# How a readings request URL is built. Placeholders: {measure_url},
+# {measure_key} (SHA-1 of the measure URL), {since} (YYYY-MM-DD) and {limit}.
+READINGS_URL = "{measure_url}/readings.json?since={since}&_limit={limit}"
+
+
+def _fill(template: str, values: dict[str, Column]) -> Column:
+    url = F.lit(template)
+    for name, value in values.items():
+        url = F.replace(url, F.lit("{" + name + "}"), value.cast("string"))
+    return url
+
+
+def plan_requests(measures: DataFrame, since: dt.date, template: str = READINGS_URL,
+                  spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """One request per distinct measure URL, from the mark's lookback date.
+
+    The lower bound and the row limit travel in the request, so the service
+    filters before sending anything.
+    """
+    urls = measures.select("measure_url").where(F.col("measure_url") != "").distinct()
+    return urls.withColumn(
+        "url",
+        _fill(
+            template,
+            {
+                "measure_url": F.col("measure_url"),
+                "measure_key": F.sha1(F.col("measure_url")),
+                "since": F.lit(since.isoformat()),
+                "limit": F.lit(spec.fetch_cap),
+            },
+        ),
+    )
+
+
+def fetch_and_land(spark: SparkSession, requests: DataFrame, ingest_date: dt.date, root: str,
+                   spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """Fetch every planned request and land the successful bodies unchanged.
+
+    Returns one row per request with its status, error, the number of
+    readings in the landed body and whether it reached the fetch cap.
+    """
+    fetched_path = f"{root}/_fetched"
+    results = fetch.fetch_bodies(requests.select("url"))
+    joined = requests.join(results, on="url", how="left").withColumn("ingest_date", F.lit(ingest_date))
+    joined.write.mode("overwrite").parquet(fetched_path)
+    fetched = spark.read.parquet(fetched_path)
+    fetch.land_bodies(fetched.where(F.col("status") == 200), f"{root}/landed")
+    items = F.from_json(F.col("body"), "items array<" + FETCH_ITEM.simpleString() + ">").getField("items")
+    n = F.when(items.isNotNull(), F.size(items))
+    return fetched.select(
+        "measure_url",
+        "url",
+        "status",
+        "error",
+        "ingest_date",
+        n.alias("items"),
+        F.coalesce(n >= spec.fetch_cap, F.lit(False)).alias("capped"),
+    )
+
+
+def nightly_fetch(spark: SparkSession, catalogue: DataFrame, mark: str | None, template: str,
+                  spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """Plan from the stored mark, fetch and land for the next ingest date.
+
+    The ingest date is the day after the mark's date, so nothing reads the
+    clock. With no mark yet, the whole lookback window ends at the epoch.
+    """
+    mark_day = dt.date.fromisoformat(mark[:10]) if mark else dt.date(1970, 1, 1)
+    since = mark_day - dt.timedelta(days=spec.lookback_days)
+    measures = star_ops.usable_measures(star_ops.filter_parameters(star_ops.flatten_measures(catalogue)))
+    requests = plan_requests(measures, since, template, spec)
+    root = new_run_folder(spark, "nightly-fetch")
+    return fetch_and_land(spark, requests, mark_day + dt.timedelta(days=1), root, spec)

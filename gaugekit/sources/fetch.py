@@ -1,0 +1,87 @@
+"""Fetching JSON bodies from the readings service on the executors.
+
+Requests are rows of a DataFrame, so fetching is spread over tasks and its
+concurrency is bounded by the number of partitions. Each task fetches its
+rows with a few retries and records the status, the body and any error;
+a failed request yields a row with an error, never an exception.
+
+Tasks can be retried or recomputed, which repeats requests; callers land
+the bodies once (see :func:`land_bodies`) and parse only the landed files.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+FETCH_SCHEMA = "url string, status int, body string, error string"
+
+
+def fetch_bodies(requests: DataFrame, url_col: str = "url", timeout: float = 30.0,
+                 attempts: int = 3) -> DataFrame:
+    """One row per request: URL, HTTP status (NULL when unreachable), body, error.
+
+    Unreachable network URLs are retried with a short backoff; a missing
+    local file is not. The task function is self-contained, so executors
+    need nothing but the Python standard library and pandas to run it.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import time as _time
+        import urllib.error as _error
+        import urllib.request as _request
+
+        import pandas as _pd
+
+        def fetch_one(url):
+            error = None
+            for attempt in range(max(1, attempts)):
+                try:
+                    with _request.urlopen(url, timeout=timeout) as resp:
+                        body = resp.read().decode("utf-8")
+                        return int(getattr(resp, "status", None) or 200), body, None
+                except _error.HTTPError as exc:
+                    return int(exc.code), None, f"HTTP {exc.code}"
+                except (_error.URLError, OSError, ValueError) as exc:
+                    error = f"{type(exc).__name__}: {exc}"
+                    if url.startswith("file:"):
+                        break
+                    if attempt + 1 < attempts:
+                        _time.sleep(min(2.0 ** attempt, 10.0))
+            return None, None, error
+
+        for batch in batches:
+            out = [(u, *fetch_one(u)) for u in batch[url_col]]
+            yield _pd.DataFrame(out, columns=["url", "status", "body", "error"]).astype({"status": "Int32"})
+
+    return requests.select(F.col(url_col)).mapInPandas(run, FETCH_SCHEMA)
+
+
+def land_bodies(bodies: DataFrame, root: str) -> None:
+    """Store each fetched body unchanged, one file per body, under its ingest date.
+
+    ``bodies`` has ``body`` and ``ingest_date`` columns; landing a date
+    again replaces that date's files.
+    """
+    (
+        bodies.where(F.col("body").isNotNull())
+        .select("body", "ingest_date")
+        .repartition("ingest_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", 1)
+        .partitionBy("ingest_date")
+        .text(root)
+    )
+
+
+def read_landed_bodies(spark, root: str) -> DataFrame:
+    """Landed bodies, one row per file, with the file path and ingest date."""
+    return (
+        spark.read.option("wholetext", True)
+        .text(root)
+        .select(F.col("value").alias("body"), "ingest_date", F.input_file_name().alias("path"))
+    )
