@@ -1,0 +1,30 @@
+"""Fetching bodies on executors from file URLs and landing them unchanged."""
+
+import datetime as dt
+import json
+import os
+
+from gaugekit.plans import landing
+from gaugekit.sources import fetch
+from gaugekit.sources.workspace import new_run_folder
+
+
+def test_fetch_and_land_round_trip(spark, tmp_path):
+    body = json.dumps({"items": [{"dateTime": "2026-07-01T00:00:00Z", "value": 1.5, "quality": "Good"}]})
+    (tmp_path / "present.json").write_text(body)
+    urls = [f"file://{tmp_path}/present.json", f"file://{tmp_path}/absent.json"]
+    requests = spark.createDataFrame([(u, u) for u in urls], "measure_url string, url string")
+    root = new_run_folder(spark, "test-fetch")
+    out = {r.url: r for r in landing.fetch_and_land(spark, requests, dt.date(2026, 7, 2), root).collect()}
+    ok, missing = out[urls[0]], out[urls[1]]
+    assert (ok.status, ok.items, ok.capped) == (200, 1, False)
+    assert missing.status is None and missing.error
+    landed = fetch.read_landed_bodies(spark, root + "/landed").collect()
+    assert [r.body.rstrip("\n") for r in landed] == [body]
+    assert landed[0].ingest_date == dt.date(2026, 7, 2)
+
+
+def test_requests_carry_the_window(spark):
+    measures = spark.createDataFrame([("https://x/measures/a-level",), ("",)], "measure_url string")
+    got = landing.plan_requests(measures, dt.date(2026, 6, 5)).collect()
+    assert [r.url for r in got] == ["https://x/measures/a-level/readings.json?since=2026-06-05&_limit=5000"]
