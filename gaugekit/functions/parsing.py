@@ -12,46 +12,58 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space at either end of a text.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# White space removed from both ends of published text: the characters
+# Python's str.strip() removes (ASCII controls \t \n \v \f \r, the
+# separators \x1c-\x1f, space, NEL, no-break space and the Unicode space,
+# line and paragraph separators).
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # YYYY-MM-DD, optionally T or space and HH:MM[:SS[.fraction]], then
 # optionally Z or an offset of the form +HH:MM / -HH:MM.
-_ISO_INSTANT = (
-    r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?$"
+ISO_INSTANT = (
+    r"^\d{4}-\d{2}-\d{2}"
+    r"(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?(?:Z|[+-]\d{2}:\d{2})?)?$"
 )
 
+# The form almost every published reading uses; it needs no rewriting.
+ISO_CANONICAL = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
+
 # Optional sign, digits with an optional point (or a point and digits), and
 # an optional exponent.
-_DECIMAL = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
+DECIMAL = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
 
 
 def strip_space(c: Column) -> Column:
-    """Remove leading and trailing white space, Unicode white space included."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Remove leading and trailing white space, Unicode white space included.
+
+    A character-set trim, not a regular expression, so it costs little per row.
+    """
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def parse_instant(c: Column) -> Column:
     """Parse ISO 8601 text into a TIMESTAMP; anything else becomes NULL.
 
     Text without an offset is read as UTC whatever the session time zone.
-    The text is rebuilt in one canonical form before the cast, since Spark
-    does not accept ``HH:MM`` directly followed by a zone.
+    The common ``YYYY-MM-DDTHH:MM:SSZ`` form is cast directly. Other text
+    that passes the strict check is first brought into that form: a date
+    alone gains midnight, ``HH:MM`` gains seconds, a space becomes ``T``
+    and a missing zone becomes ``Z``.
     """
     s = strip_space(c.cast("string"))
-    date = F.regexp_extract(s, _ISO_INSTANT, 1)
-    hm = F.regexp_extract(s, _ISO_INSTANT, 2)
-    sec = F.regexp_extract(s, _ISO_INSTANT, 3)
-    zone = F.regexp_extract(s, _ISO_INSTANT, 4)
-    canonical = F.concat(
-        date,
-        F.lit("T"),
-        F.when(hm == "", F.lit("00:00")).otherwise(hm),
-        F.when(sec == "", F.lit(":00")).otherwise(sec),
-        F.when(zone == "", F.lit("Z")).otherwise(zone),
+    canonical = s.rlike(ISO_CANONICAL)
+    dated = F.regexp_replace(s, r"^(\d{4}-\d{2}-\d{2})$", "$1T00:00")
+    timed = F.regexp_replace(
+        dated, r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(?=$|Z|[+-])", "$1T$2:00"
+    )
+    zoned = F.regexp_replace(timed, r"(?<!Z)(?<![+-]\d\d:\d\d)$", "Z")
+    return F.when(canonical, s.try_cast("timestamp")).when(
+        s.rlike(ISO_INSTANT), zoned.try_cast("timestamp")
     )
-    return F.when(s.rlike(_ISO_INSTANT), canonical.try_cast("timestamp"))
 
 
 def parse_decimal(c: Column, source_type: str = "string") -> Column:
@@ -66,7 +78,7 @@ def parse_decimal(c: Column, source_type: str = "string") -> Column:
         d = c.cast("double")
     else:
         s = strip_space(c)
-        d = F.when(s.rlike(_DECIMAL), s.try_cast("double"))
+        d = F.when(s.rlike(DECIMAL), s.try_cast("double"))
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 

@@ -54,15 +54,25 @@ def interpolate_gaps(readings: DataFrame, spec: SeriesSpec = DEFAULT_SPEC,
     reach = spec.max_anchor_gap_seconds * _US
     bucket = time_bucket(spec)
 
-    home = readings.withColumn("_win", bucket).withColumn("_home", F.lit(True))
-    anchors = readings.where(_known(F.col(v))).select(*key, t, v).withColumn("_b", bucket)
-    start_of = F.col("_b") * F.lit(width)
-    to_prev = anchors.where(_micros(spec) - start_of <= F.lit(reach)).withColumn("_win", F.col("_b") - 1)
-    to_next = anchors.where(start_of + F.lit(width) - _micros(spec) <= F.lit(reach)).withColumn(
-        "_win", F.col("_b") + 1
+    # Every row goes to its own bucket; a known reading near a bucket edge
+    # is also copied into the neighbouring bucket as an anchor. One explode
+    # keeps this a single pass over the input.
+    now_us = _micros(spec)
+    start_of = bucket * F.lit(width)
+    known = _known(F.col(v))
+    targets = F.array_compact(
+        F.array(
+            F.struct(bucket.alias("w"), F.lit(True).alias("home")),
+            F.when(known & (now_us - start_of <= F.lit(reach)), F.struct((bucket - 1).alias("w"), F.lit(False).alias("home"))),
+            F.when(known & (start_of + F.lit(width) - now_us <= F.lit(reach)), F.struct((bucket + 1).alias("w"), F.lit(False).alias("home"))),
+        )
+    )
+    framed = (
+        readings.withColumn("_to", F.explode(targets))
+        .withColumn("_win", F.col("_to.w"))
+        .withColumn("_home", F.col("_to.home"))
+        .drop("_to")
     )
-    halo = to_prev.unionByName(to_next).drop("_b").withColumn("_home", F.lit(False))
-    framed = home.unionByName(halo, allowMissingColumns=True)
 
     w = Window.partitionBy(*key, "_win").orderBy(F.col(t), F.col("_home"))
     known = f"CASE WHEN `{v}` IS NOT NULL THEN named_struct('t', unix_micros(`{t}`), 'v', `{v}`) END"

@@ -9,7 +9,7 @@ from gaugekit.operators import cleaning, sequence, summaries
 from gaugekit.operators.cleaning import DEDUP_COLUMNS, TYPED_COLUMNS
 from gaugekit.plans import sql_parts as q
 from gaugekit.sources.schemas import SILVER_COLUMNS
-from gaugekit.sources.tables import read_table
+from gaugekit.sources.tables import read_table, spread
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -17,12 +17,12 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_feed(spark: SparkSession, tables_dir: str, keep_raw_time: bool = False) -> DataFrame:
-    return cleaning.conform_schema(_feed(spark, tables_dir), keep_raw_time=keep_raw_time)
+    return cleaning.conform_schema(spread(_feed(spark, tables_dir)), keep_raw_time=keep_raw_time)
 
 
 def refine_feed(feed: DataFrame) -> DataFrame:
     """Cast, keep valid rows, resolve revisions and fill short gaps."""
-    valid = cleaning.split_valid(cleaning.conform_schema(feed))
+    valid = cleaning.split_valid(cleaning.conform_schema(spread(feed)))
     latest = cleaning.dedup_latest_ingest(valid).select(*DEDUP_COLUMNS)
     return sequence.interpolate_gaps(latest.drop("ingest_date")).select(*SILVER_COLUMNS)
 

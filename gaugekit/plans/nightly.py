@@ -34,7 +34,7 @@ from gaugekit.plans.feed import SPLIT_VALID_SQL as _FEED_VALID
 from gaugekit.settings import DEFAULT_SPEC, SeriesSpec
 from gaugekit.sources import bronze, sinks
 from gaugekit.sources.schemas import GOLD_COLUMNS, QUARANTINE_COLUMNS, SILVER_COLUMNS
-from gaugekit.sources.tables import read_table
+from gaugekit.sources.tables import read_table, spread
 from gaugekit.sources.workspace import new_run_folder, path_exists, remove_own_folder
 
 
@@ -81,7 +81,7 @@ def new_layout(spark: SparkSession, purpose: str) -> Layout:
 
 def typed_batch(payloads: DataFrame) -> DataFrame:
     """Flatten payloads, derive station keys and cast, raw time text kept."""
-    flat = payload_ops.with_station_key(payload_ops.flatten_readings(payloads))
+    flat = spread(payload_ops.with_station_key(payload_ops.flatten_readings(payloads)))
     return cleaning.conform_schema(flat, keep_raw_time=True)
 
 
@@ -316,7 +316,7 @@ def refine_feed_into(spark: SparkSession, layout: Layout, feed: DataFrame,
     typed_obs = Observation("typed")
     valid_col = cleaning.is_valid()
     typed = stage(
-        cleaning.conform_schema(feed, keep_raw_time=True),
+        cleaning.conform_schema(spread(feed), keep_raw_time=True),
         layout.staging("typed"),
         typed_obs,
         F.count(F.lit(1)).alias("raw_rows"),
@@ -370,7 +370,7 @@ def upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _merge_newest_feed_date(spark: SparkSession, layout: Layout, tables_dir: str) -> str:
     feed = read_table(spark, tables_dir, "raw_readings")
     newest = feed.agg(F.max("ingest_date")).first()[0]
-    batch = clean_batch(cleaning.conform_schema(feed.where(F.col("ingest_date") == F.lit(newest))))
+    batch = clean_batch(cleaning.conform_schema(spread(feed.where(F.col("ingest_date") == F.lit(newest)))))
     batch_path = layout.staging("batch")
     batch.write.mode("overwrite").parquet(batch_path)
     merge_into_silver(spark, layout, batch_path)

@@ -8,14 +8,17 @@ are returned as UTC wall-clock values.
 
 from __future__ import annotations
 
-# Unicode white space (the same set as Java's (?U)\s).
-_WS = r"[\s\x{0B}\x{85}\p{Z}]"
+# The white space stripped from both ends of text, as in gaugekit.functions.
+_WS = " || ".join(
+    f"chr({c})"
+    for c in (9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288)
+)
 _ISO = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?$"
 _DEC = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
 
 
 def trimmed(x: str) -> str:
-    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+    return f"trim({x}, {_WS})"
 
 
 def clean(x: str, default: str = "") -> str:

@@ -28,3 +28,14 @@ def use_utc(spark: SparkSession) -> None:
     """Days and marks are defined in UTC; run the session in UTC as well."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give an input read as few partitions one partition per core.
+
+    A small table stored as a single file is scanned by a single task, so
+    row-wise parsing after the scan would run on one core. Large inputs are
+    already split into many scan partitions and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
