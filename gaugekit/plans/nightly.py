@@ -121,16 +121,18 @@ def merge_into_silver(spark: SparkSession, layout: Layout, batch_path: str) -> N
     if not path_exists(spark, layout.silver):
         sinks.create_silver(batch, layout.silver)
         return
-    days = touched_days(batch)
+    per_day = batch.groupBy(utc_date(F.col("date_time")).alias("d")).count().collect()
+    days = sorted(r["d"] for r in per_day if r["d"] is not None)
     if not days:
         return
-    stored = (
-        sinks.read_silver_days(spark, layout.silver)
-        .where(F.col(sinks.DAY_COLUMN).isin(days))
-        .select(*SILVER_COLUMNS)
-    )
+    stored_days = sinks.read_silver_days(spark, layout.silver).where(F.col(sinks.DAY_COLUMN).isin(days))
+    stored = stored_days.select(*SILVER_COLUMNS)
+    stored_rows = stored_days.count()
     merged = incremental.upsert(stored, batch)
-    sinks.publish_days(spark, merged, layout.silver, layout.staging("merge"))
+    sinks.publish_days(
+        spark, merged, layout.silver, layout.staging("merge"),
+        days=len(days), row_count=stored_rows + sum(r["count"] for r in per_day),
+    )
 
 
 def touched_days(batch: DataFrame) -> list[dt.date]:

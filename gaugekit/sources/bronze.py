@@ -26,9 +26,12 @@ def land_payloads(payloads: DataFrame, root: str) -> None:
     Landing a table again replaces the files of each ingest date it holds
     and leaves other dates alone.
     """
+    from gaugekit.sources.sinks import spread_by_partition
+
+    dates = payloads.groupBy("ingest_date").count().collect()
+    rows = payloads.select("payload_id", "source_file", "fetched_at", "items", "ingest_date")
     (
-        payloads.select("payload_id", "source_file", "fetched_at", "items", "ingest_date")
-        .repartition("ingest_date")
+        spread_by_partition(rows, "ingest_date", len(dates), None, ("payload_id",))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", 1)
@@ -109,8 +112,12 @@ def land_feed(feed: DataFrame, root: str) -> None:
     This is the layout a delivery landing zone has, and what the streaming
     jobs read: each ingest date's files appear together.
     """
+    from gaugekit.sources.sinks import spread_by_partition
+
+    dates = feed.groupBy("ingest_date").count().collect()
+    rows = sum(r["count"] for r in dates)
     (
-        feed.repartition("ingest_date")
+        spread_by_partition(feed, "ingest_date", len(dates), rows, ("payload_id", "item_pos"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ingest_date")

@@ -9,6 +9,7 @@ days present and never reads and overwrites the same files at once.
 from __future__ import annotations
 
 import json
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,30 @@ from gaugekit.sources.workspace import (
 
 DAY_COLUMN = "reading_date"
 
+# Target rows per written file; a day with more rows is split into several
+# files written by separate tasks.
+ROWS_PER_FILE = 2_000_000
+# Upper bound on tasks for one partitioned write.
+MAX_WRITE_TASKS = 4096
+
+
+def spread_by_partition(df: DataFrame, part_col: str, parts: int, rows: int | None,
+                        salt_cols: tuple[str, ...] = ("station_id", "date_time")) -> DataFrame:
+    """Arrange rows so each partition value is written by its own task(s).
+
+    ``parts`` is the number of partition values (days) and ``rows`` the row
+    count when known. Rows of a partition value are salted by a hash of the
+    series key into as many files as its size needs. The task count is
+    explicit, at most two per core, so small writes are neither coalesced
+    into one task that creates every folder in turn nor spread over more
+    tasks than the cluster runs at once.
+    """
+    files = max(1, math.ceil((rows or 0) / (max(parts, 1) * ROWS_PER_FILE)))
+    slots = 2 * df.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(max(parts, 1) * files, MAX_WRITE_TASKS, slots))
+    salt = F.pmod(F.xxhash64(*salt_cols), F.lit(files)) if files > 1 else F.lit(0)
+    return df.withColumn("_file", salt).repartition(tasks, part_col, "_file").drop("_file")
+
 
 def write_quarantine(rejected: DataFrame, path: str) -> bool:
     """Replace the quarantine partitions of the ingest dates present.
@@ -32,10 +57,12 @@ def write_quarantine(rejected: DataFrame, path: str) -> bool:
     Nothing is written when there are no rejected rows. Returns whether
     anything was written.
     """
-    if rejected.isEmpty():
+    dates = rejected.groupBy("ingest_date").count().collect()
+    if not dates:
         return False
+    rows = sum(r["count"] for r in dates)
     (
-        rejected.repartition("ingest_date")
+        spread_by_partition(rejected, "ingest_date", len(dates), rows, ("payload_id", "item_pos"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ingest_date")
@@ -56,9 +83,11 @@ def _with_day(readings: DataFrame) -> DataFrame:
 
 def create_silver(readings: DataFrame, path: str) -> None:
     """Write a whole silver table, partitioned by the UTC reading date."""
+    dated = _with_day(readings)
+    days = dated.groupBy(DAY_COLUMN).count().collect()
+    rows = sum(r["count"] for r in days)
     (
-        _with_day(readings)
-        .repartition(DAY_COLUMN)
+        spread_by_partition(dated, DAY_COLUMN, len(days), rows)
         .write.mode("overwrite")
         .partitionBy(DAY_COLUMN)
         .parquet(path)
@@ -77,23 +106,24 @@ def read_silver_days(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def publish_days(spark: SparkSession, rows: DataFrame, path: str, staging: str) -> None:
+def publish_days(spark: SparkSession, rows: DataFrame, path: str, staging: str,
+                 days: int | None = None, row_count: int | None = None) -> None:
     """Replace the day partitions present in ``rows`` inside ``path``.
 
     ``rows`` may be derived from ``path`` itself; it is first materialised
     in ``staging`` (a folder this run owns), then copied over with dynamic
     partition overwrite, and the staging folder is removed afterwards.
+    ``days`` and ``row_count`` size the write when the caller knows them.
     """
     (
-        _with_day(rows)
-        .repartition(DAY_COLUMN)
+        spread_by_partition(_with_day(rows), DAY_COLUMN, days or 0, row_count)
         .write.mode("overwrite")
         .partitionBy(DAY_COLUMN)
         .parquet(staging)
     )
     staged = spark.read.parquet(staging)
     (
-        staged.repartition(DAY_COLUMN)
+        spread_by_partition(staged, DAY_COLUMN, days or 0, row_count)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY_COLUMN)
@@ -109,9 +139,12 @@ def write_gold(gold: DataFrame, path: str) -> None:
 
 def publish_gold_days(spark: SparkSession, gold_rows: DataFrame, path: str, staging: str) -> None:
     """Replace only the gold partitions (days) present in ``gold_rows``."""
-    gold_rows.write.mode("overwrite").partitionBy("date").parquet(staging)
+    days = gold_rows.select("date").distinct().count()
+    spread_by_partition(gold_rows, "date", days, None, ("station_id",)).write.mode(
+        "overwrite"
+    ).partitionBy("date").parquet(staging)
     (
-        spark.read.parquet(staging)
+        spread_by_partition(spark.read.parquet(staging), "date", days, None, ("station_id",))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")

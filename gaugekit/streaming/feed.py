@@ -44,15 +44,20 @@ def merge_resolved(spark: SparkSession, resolved_path: str, valid: DataFrame, st
     fresh = spark.read.parquet(staging + "/in")
     if not path_exists(spark, resolved_path):
         best = cleaning.dedup_latest_ingest(fresh, spec)
-        best.write.mode("overwrite").partitionBy(day).parquet(resolved_path)
+        days = fresh.select(day).distinct().count()
+        sinks.spread_by_partition(best, day, days, None).write.mode("overwrite").partitionBy(day).parquet(
+            resolved_path
+        )
         remove_own_folder(spark, staging)
         return
     days = [r[0] for r in fresh.select(day).distinct().collect()]
     stored = spark.read.parquet(resolved_path).where(F.col(day).isin(days)).select(*RESOLVED_COLUMNS, day)
     best = cleaning.dedup_latest_ingest(stored.unionByName(fresh), spec)
-    best.write.mode("overwrite").partitionBy(day).parquet(staging + "/out")
+    sinks.spread_by_partition(best, day, len(days), None).write.mode("overwrite").partitionBy(day).parquet(
+        staging + "/out"
+    )
     (
-        spark.read.parquet(staging + "/out")
+        sinks.spread_by_partition(spark.read.parquet(staging + "/out"), day, len(days), None)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day)
