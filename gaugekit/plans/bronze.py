@@ -100,7 +100,7 @@ def daily_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.daily_row_counts(flat.withColumn("date_time", parse_instant(F.col("date_time"))))
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------
+# -- expected results in SQL (DuckDB) -----------------------------------------
 # Plain SQL over the input tables stating what each job returns; the tests
 # compare the jobs with it.
 

@@ -105,7 +105,7 @@ def newest_feed_batch(feed: DataFrame) -> DataFrame:
 
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------
+# -- expected results in SQL (DuckDB) -----------------------------------------
 # Plain SQL over the input tables stating what each job returns; the tests
 # compare the jobs with it.
 

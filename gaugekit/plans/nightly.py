@@ -392,7 +392,7 @@ def replay_idempotent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental.compare_replay(first, second)
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------
+# -- expected results in SQL (DuckDB) -----------------------------------------
 # Plain SQL over the input tables stating what each job returns; the tests
 # compare the jobs with it.
 

@@ -20,7 +20,7 @@ def lookback_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental.lookback_window(read_table(spark, tables_dir, "load_runs"))
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------
+# -- expected results in SQL (DuckDB) -----------------------------------------
 # Plain SQL over the input tables stating what each job returns; the tests
 # compare the jobs with it.
 

@@ -165,7 +165,7 @@ def lookback_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental.lookback_readings(silver, F.lit(since).cast("date"))
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------
+# -- expected results in SQL (DuckDB) -----------------------------------------
 # Plain SQL over the input tables stating what each job returns; the tests
 # compare the jobs with it.
 

@@ -1,6 +1,6 @@
-"""DuckDB fragments shared by the reference SQL of the jobs.
+"""DuckDB fragments shared by the result SQL of the jobs.
 
-The reference SQL states, in plain SQL over the input tables, what each job
+The result SQL states, in plain SQL over the input tables, what each job
 returns. Tests run it with DuckDB and compare it with the Spark job. The
 fragments mirror the strict parsers in ``gaugekit.functions``; timestamps
 are returned as UTC wall-clock values.

@@ -192,7 +192,7 @@ def failed_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.failed_fetches(_fetches(spark, tables_dir))
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------
+# -- expected results in SQL (DuckDB) -----------------------------------------
 # Plain SQL over the input tables stating what each job returns; the tests
 # compare the jobs with it. Surrogate ids are open by design, so only
 # results that do not depend on them are stated.

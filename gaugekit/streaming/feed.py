@@ -155,7 +155,7 @@ def stream_daily_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(run_daily_counts_stream(spark, landing, root))
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------
+# -- expected results in SQL (DuckDB) -----------------------------------------
 # Final results after the whole feed has streamed.
 
 STREAM_FLATLINE_ALERTS_SQL = q.flat_alerts(feed_jobs.DEDUP_LATEST_INGEST_SQL)

@@ -95,7 +95,7 @@ def refine_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_silver(spark, layout.silver)
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------
+# -- expected results in SQL (DuckDB) -----------------------------------------
 # After the whole table has streamed, silver equals the ordered replay of
 # every landed date.
 

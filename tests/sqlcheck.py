@@ -1,4 +1,4 @@
-"""Compare a Spark job with its reference SQL run by DuckDB."""
+"""Compare a Spark job with the SQL statement of its result, run by DuckDB."""
 
 from __future__ import annotations
 
