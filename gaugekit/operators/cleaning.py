@@ -114,6 +114,26 @@ def dedup_latest_ingest(readings: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) ->
 DEDUP_COLUMNS = ["station_id", "measure_id", "date_time", "value", "quality", "ingest_date"]
 
 
+def latest_valid(typed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """Valid rows of a typed feed, newest delivery per key, in one window pass.
+
+    Equal to ``dedup_latest_ingest(split_valid(typed))``. The validity test
+    is applied after the ranking window, where Spark cannot push it down
+    into the scan, so the strict time parser runs once per row instead of
+    once in a filter and again in the projection. Invalid rows are ranked
+    among themselves and dropped; the partial group limit before the shuffle
+    keeps at most one of them per key and task.
+    """
+    flagged = typed.withColumn("_valid", is_valid())
+    keys = [*spec.key, spec.time]
+    order = []
+    if "ingest_date" in typed.columns:
+        order.append(F.col("ingest_date").desc_nulls_last())
+    order.append(F.col(spec.value).isNull().asc())
+    ranked = _first_per_key(flagged, keys, order + _tiebreak(flagged))
+    return ranked.where(F.col("_valid")).drop("_valid", "raw_date_time")
+
+
 def measured_good(silver: DataFrame, qualities: tuple[str, ...] = ("Good",)) -> DataFrame:
     """Measured (not imputed) readings whose quality is exactly one given."""
     return silver.where(~F.col("is_imputed") & F.col("quality").isin(*qualities))

@@ -22,8 +22,7 @@ def typed_feed(spark: SparkSession, tables_dir: str, keep_raw_time: bool = False
 
 def refine_feed(feed: DataFrame) -> DataFrame:
     """Cast, keep valid rows, resolve revisions and fill short gaps."""
-    valid = cleaning.split_valid(cleaning.conform_schema(spread(feed)))
-    latest = cleaning.dedup_latest_ingest(valid).select(*DEDUP_COLUMNS)
+    latest = cleaning.latest_valid(cleaning.conform_schema(spread(feed))).select(*DEDUP_COLUMNS)
     return sequence.interpolate_gaps(latest.drop("ingest_date")).select(*SILVER_COLUMNS)
 
 
@@ -57,8 +56,7 @@ def dedup_prefer_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_latest_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One reading per station and time, the newest delivery first."""
-    valid = cleaning.split_valid(typed_feed(spark, tables_dir))
-    return cleaning.dedup_latest_ingest(valid).select(*DEDUP_COLUMNS)
+    return cleaning.latest_valid(typed_feed(spark, tables_dir)).select(*DEDUP_COLUMNS)
 
 
 def interpolate_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

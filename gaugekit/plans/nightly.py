@@ -91,8 +91,7 @@ def quarantine_rows(typed: DataFrame) -> DataFrame:
 
 def clean_batch(typed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     """Valid rows, newest delivery per key, short gaps filled within the batch."""
-    valid = cleaning.split_valid(typed)
-    latest = cleaning.dedup_latest_ingest(valid, spec).select(*DEDUP_COLUMNS)
+    latest = cleaning.latest_valid(typed, spec).select(*DEDUP_COLUMNS)
     return sequence.interpolate_gaps(latest.drop("ingest_date"), spec).select(*SILVER_COLUMNS)
 
 
@@ -104,8 +103,7 @@ def clean_batches(typed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFram
     wins, as if the dates had been upserted one after another in order.
     """
     per_date = SeriesSpec(**{**spec.__dict__, "key": ("ingest_date", *spec.key)})
-    valid = cleaning.split_valid(typed)
-    latest = cleaning.dedup_latest_ingest(valid, per_date).select(*DEDUP_COLUMNS)
+    latest = cleaning.latest_valid(typed, per_date).select(*DEDUP_COLUMNS)
     filled = sequence.interpolate_gaps(latest, per_date)
     w = Window.partitionBy(*spec.key, spec.time).orderBy(F.col("ingest_date").desc())
     newest = filled.withColumn("_r", F.row_number().over(w)).where("_r = 1")
@@ -200,7 +198,7 @@ def run_nightly(spark: SparkSession, layout: Layout, run_date: str | dt.date | N
     return state
 
 
-def backfill(spark: SparkSession, layout: Layout, dates_per_job: int = 31,
+def backfill(spark: SparkSession, layout: Layout, dates_per_job: int = 92,
              spec: SeriesSpec = DEFAULT_SPEC) -> None:
     """Replay every landed ingest date in ascending order.
 

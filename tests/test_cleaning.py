@@ -110,3 +110,24 @@ def test_provenance_filter(spark):
     )
     assert [r.date_time for r in cleaning.measured_good(df).collect()] == [slot(0)]
     assert [r.date_time for r in cleaning.imputed_only(df).collect()] == [slot(1)]
+
+
+def test_latest_valid_equals_split_then_dedup(spark):
+    d1, d2 = dt.date(2026, 7, 1), dt.date(2026, 7, 2)
+    feed = spark.createDataFrame(
+        [
+            (1, 0, d1, "a", "m", "2026-07-01T00:00:00Z", "1.0", "Unchecked"),
+            (2, 0, d2, "a", "m", "2026-07-01T00:00:00Z", None, "Good"),
+            (2, 1, d2, "a", "m", "bad", "3.0", "Good"),
+            (3, 0, d2, None, "m", "2026-07-01T00:15:00Z", "4.0", "Good"),
+            (3, 1, d1, "b", "m", "2026-07-01 00:15:00", "5.0", None),
+            (3, 1, d1, "b", "m", "2026-07-01 00:15:00", "5.0", None),
+        ],
+        "payload_id bigint, item_pos int, ingest_date date, station_id string, measure_id string, "
+        "date_time string, value string, quality string",
+    )
+    typed = cleaning.conform_schema(feed, keep_raw_time=True)
+    cols = cleaning.DEDUP_COLUMNS
+    one = sorted(cleaning.latest_valid(typed).select(*cols).collect())
+    two = sorted(cleaning.dedup_latest_ingest(cleaning.split_valid(typed)).select(*cols).collect())
+    assert one == two and len(one) == 2
