@@ -120,13 +120,14 @@ def latest_valid(typed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame
     Equal to ``dedup_latest_ingest(split_valid(typed))``. The validity test
     is applied after the ranking window, where Spark cannot push it down
     into the scan, so the strict time parser runs once per row instead of
-    once in a filter and again in the projection. Invalid rows are ranked
-    among themselves and dropped; the partial group limit before the shuffle
-    keeps at most one of them per key and task.
+    once in a filter and again in the projection. Valid rows rank first, so
+    an invalid row wins only in a group without valid rows and is then
+    dropped; the partial group limit before the shuffle keeps at most one
+    such row per key and task.
     """
     flagged = typed.withColumn("_valid", is_valid())
     keys = [*spec.key, spec.time]
-    order = []
+    order = [F.col("_valid").desc()]
     if "ingest_date" in typed.columns:
         order.append(F.col("ingest_date").desc_nulls_last())
     order.append(F.col(spec.value).isNull().asc())

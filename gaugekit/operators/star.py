@@ -192,45 +192,52 @@ def fact_of(star: DataFrame) -> DataFrame:
 def check_constraints(stations: DataFrame, measures: DataFrame, fact: DataFrame) -> DataFrame:
     """Violations of the star's key, unique, not-null and reference rules.
 
-    Every rule is a conditional count or a keyed aggregate; orphans are
-    found with anti joins. All 14 rules always appear.
+    One aggregate per table counts its key, uniqueness and not-null rules
+    (a repeated key counts every row beyond the first: non-null rows minus
+    distinct non-null values); orphans are found with two anti joins. All
+    13 rules always appear.
     """
 
-    def beyond_first(df: DataFrame, col: str, skip_nulls: bool) -> DataFrame:
-        src = df.where(F.col(col).isNotNull()) if skip_nulls else df
-        return src.groupBy(col).count().agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("v"))
-
-    def nulls(df: DataFrame, col: str) -> DataFrame:
-        return df.agg(F.count_if(F.col(col).isNull()).alias("v"))
-
-    def pk(df: DataFrame, col: str) -> DataFrame:
-        dup = beyond_first(df, col, skip_nulls=True)
-        return dup.unionByName(nulls(df, col)).agg(F.sum("v").alias("v"))
-
-    def orphans(child: DataFrame, parent: DataFrame, col: str) -> DataFrame:
-        present = child.where(F.col(col).isNotNull()).select(col)
-        return present.join(parent.select(col), on=col, how="left_anti").agg(F.count(F.lit(1)).alias("v"))
-
-    rules = [
-        ("pk_dim_stations", pk(stations, "station_id")),
-        ("pk_dim_measures", pk(measures, "parameter_id")),
-        ("pk_fact_readings", pk(fact, "fact_id")),
-        ("unique_measure_notation", beyond_first(measures, "measure_notation", skip_nulls=True)),
-        ("not_null_station_name", nulls(stations, "station_name")),
-        ("not_null_date_opened", nulls(stations, "date_opened")),
-        ("not_null_status", nulls(stations, "status")),
-        ("not_null_parameter", nulls(measures, "parameter")),
-        ("not_null_fact_station_id", nulls(fact, "station_id")),
-        ("not_null_fact_parameter_id", nulls(fact, "parameter_id")),
-        ("not_null_measured_timestamp", nulls(fact, "measured_timestamp")),
-        ("fk_fact_station", orphans(fact, stations, "station_id")),
-        ("fk_fact_parameter", orphans(fact, measures, "parameter_id")),
-    ]
-    out = None
-    for name, df in rules:
-        row = df.select(F.lit(name).alias("rule"), F.col("v").cast("bigint").alias("violations"))
-        out = row if out is None else out.unionByName(row)
-    return out
+    def nulls(col: str):
+        return F.count_if(F.col(col).isNull())
+
+    def beyond_first(col: str):
+        return F.count(col) - F.count_distinct(col)
+
+    def melt(agg: DataFrame) -> DataFrame:
+        cells = [F.struct(F.lit(c).alias("rule"), F.col(c).cast("bigint").alias("violations")) for c in agg.columns]
+        return agg.select(F.explode(F.array(*cells)).alias("r")).select("r.*")
+
+    station_rules = stations.agg(
+        (nulls("station_id") + beyond_first("station_id")).alias("pk_dim_stations"),
+        nulls("station_name").alias("not_null_station_name"),
+        nulls("date_opened").alias("not_null_date_opened"),
+        nulls("status").alias("not_null_status"),
+    )
+    measure_rules = measures.agg(
+        (nulls("parameter_id") + beyond_first("parameter_id")).alias("pk_dim_measures"),
+        beyond_first("measure_notation").alias("unique_measure_notation"),
+        nulls("parameter").alias("not_null_parameter"),
+    )
+    fact_rules = fact.agg(
+        (nulls("fact_id") + beyond_first("fact_id")).alias("pk_fact_readings"),
+        nulls("station_id").alias("not_null_fact_station_id"),
+        nulls("parameter_id").alias("not_null_fact_parameter_id"),
+        nulls("measured_timestamp").alias("not_null_measured_timestamp"),
+    )
+
+    def orphans(parent: DataFrame, col: str, rule: str) -> DataFrame:
+        present = fact.where(F.col(col).isNotNull()).select(col)
+        missing = present.join(parent.select(col), on=col, how="left_anti")
+        return missing.agg(F.lit(rule).alias("rule"), F.count(F.lit(1)).cast("bigint").alias("violations"))
+
+    return (
+        melt(station_rules)
+        .unionByName(melt(measure_rules))
+        .unionByName(melt(fact_rules))
+        .unionByName(orphans(stations, "station_id", "fk_fact_station"))
+        .unionByName(orphans(measures, "parameter_id", "fk_fact_parameter"))
+    )
 
 
 def surrogate_key_report(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:

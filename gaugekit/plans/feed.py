@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugekit.operators import cleaning, sequence, summaries
 from gaugekit.operators.cleaning import DEDUP_COLUMNS, TYPED_COLUMNS
+from gaugekit.settings import SeriesSpec
 from gaugekit.plans import sql_parts as q
 from gaugekit.sources.schemas import SILVER_COLUMNS
 from gaugekit.sources.tables import read_table, spread
@@ -103,6 +104,35 @@ def newest_feed_batch(feed: DataFrame) -> DataFrame:
 
 
 
+# -- series per measure -------------------------------------------------------
+# Stored silver keeps one row per station and time, so a station's level and
+# flow overwrite each other there. These jobs refine the flat feed with the
+# measure as the series key, so each measure is cleaned, filled and checked
+# on its own.
+
+BY_MEASURE = SeriesSpec(key=("measure_id",))
+
+
+def refine_feed_by_measure(feed: DataFrame, spec: SeriesSpec = BY_MEASURE) -> DataFrame:
+    """Valid readings with a measure, newest delivery per measure and time, filled."""
+    typed = cleaning.conform_schema(spread(feed))
+    measured = typed.where(F.col("measure_id").isNotNull())
+    latest = cleaning.latest_valid(measured, spec).select(*DEDUP_COLUMNS)
+    return sequence.interpolate_gaps(latest.drop("ingest_date"), spec).select(*SILVER_COLUMNS)
+
+
+def measure_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily statistics and completeness per measure rather than per station."""
+    refined = refine_feed_by_measure(_feed(spark, tables_dir))
+    return summaries.daily_summary(refined, BY_MEASURE)
+
+
+def measure_flatline_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stuck-sensor alerts per measure on the refined feed."""
+    refined = refine_feed_by_measure(_feed(spark, tables_dir))
+    return sequence.flatline_alerts(refined, BY_MEASURE).select("measure_id", "window_end", "stuck_value")
+
+
 # -- expected results in SQL (DuckDB) -----------------------------------------
 # Plain SQL over the input tables stating what each job returns; the tests
 # compare the jobs with it.
@@ -161,3 +191,17 @@ BEYOND_LOOKBACK_ROWS_SQL = (
     "CAST(date_diff('day', CAST(date_time AS DATE), ingest_date) AS INT) AS lag_days "
     f"FROM ({_VALID}) WHERE date_diff('day', CAST(date_time AS DATE), ingest_date) > 35"
 )
+
+_BY_MEASURE_LATEST = (
+    f"SELECT station_id, measure_id, date_time, value, quality, ingest_date FROM ({_VALID}) "
+    "WHERE measure_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY measure_id, date_time "
+    f"ORDER BY {q.LATEST_ORDER}) = 1"
+)
+_BY_MEASURE_FILLED = q.interpolated(_BY_MEASURE_LATEST, keys="measure_id")
+MEASURE_DAILY_SUMMARY_SQL = (
+    "SELECT measure_id, CAST(date_time AS DATE) AS date, min(value) AS min_value, "
+    "max(value) AS max_value, avg(value) AS mean_value, count(value) AS reading_count, "
+    f"count_if(is_imputed) AS imputed_count, {q.half_up('count(value)', '96', 3)} AS completeness "
+    f"FROM ({_BY_MEASURE_FILLED}) GROUP BY 1, 2"
+)
+MEASURE_FLATLINE_ALERTS_SQL = q.flat_alerts(_BY_MEASURE_FILLED, key="measure_id")

@@ -130,12 +130,12 @@ SILVER = (
 )
 
 
-def flat_alerts(source: str) -> str:
-    """Readings ending 24 equal non-NULL readings of their station."""
-    w = "PARTITION BY station_id ORDER BY date_time ROWS BETWEEN 23 PRECEDING AND CURRENT ROW"
+def flat_alerts(source: str, key: str = "station_id") -> str:
+    """Readings ending 24 equal non-NULL readings of their series."""
+    w = f"PARTITION BY {key} ORDER BY date_time ROWS BETWEEN 23 PRECEDING AND CURRENT ROW"
     return (
-        "SELECT station_id, date_time AS window_end, value AS stuck_value FROM ("
-        f"SELECT station_id, date_time, value, count(*) OVER ({w}) AS n, min(value) OVER ({w}) AS lo, "
+        f"SELECT {key}, date_time AS window_end, value AS stuck_value FROM ("
+        f"SELECT {key}, date_time, value, count(*) OVER ({w}) AS n, min(value) OVER ({w}) AS lo, "
         f"max(value) OVER ({w}) AS hi, count_if(isnan(value)) OVER ({w}) AS nans "
         f"FROM ({source}) WHERE value IS NOT NULL) WHERE n = 24 AND lo = hi AND nans = 0"
     )

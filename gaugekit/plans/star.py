@@ -44,17 +44,22 @@ def _usable(spark: SparkSession, tables_dir: str, targets: str = ops.DEFAULT_TAR
 def build_star(spark: SparkSession, tables_dir: str, targets: str = ops.DEFAULT_TARGETS) -> Star:
     """Catalogue and latest fetches into dimensions and keyed facts.
 
-    The enriched readings are written once to the run's folder, so both
-    dimensions and the fact are derived from the same stored rows.
+    The enriched readings, both dimensions and the keyed rows are each
+    written once to the run's folder, so the checks and the load read
+    stored rows instead of repeating the key assignment.
     """
     usable = _usable(spark, tables_dir, targets)
     readings = ops.project_readings(_fetches(spark, tables_dir))
-    path = new_run_folder(spark, "star-build") + "/enriched"
-    ops.enrich_readings(usable, readings, keep_lineage=True).write.mode("overwrite").parquet(path)
-    enriched = spark.read.parquet(path)
-    stations = ops.dim_stations(enriched)
-    measures = ops.dim_measures(enriched)
-    return Star(stations, measures, ops.star_rows(enriched, stations, measures))
+    root = new_run_folder(spark, "star-build")
+
+    def staged(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
+    enriched = staged(ops.enrich_readings(usable, readings, keep_lineage=True), "enriched")
+    stations = staged(ops.dim_stations(enriched), "dim_stations")
+    measures = staged(ops.dim_measures(enriched), "dim_measures")
+    return Star(stations, measures, staged(ops.star_rows(enriched, stations, measures), "star_rows"))
 
 
 def load_star(spark: SparkSession, star: Star, root: str) -> dict[str, int]:

@@ -131,3 +131,20 @@ def test_latest_valid_equals_split_then_dedup(spark):
     one = sorted(cleaning.latest_valid(typed).select(*cols).collect())
     two = sorted(cleaning.dedup_latest_ingest(cleaning.split_valid(typed)).select(*cols).collect())
     assert one == two and len(one) == 2
+
+
+def test_latest_valid_with_a_key_that_omits_the_station(spark):
+    from gaugekit.settings import SeriesSpec
+
+    d1, d2 = dt.date(2026, 7, 1), dt.date(2026, 7, 2)
+    feed = spark.createDataFrame(
+        [
+            (1, 0, d1, "a", "m", "2026-07-01T00:00:00Z", "1.0", "Unchecked"),
+            (2, 0, d2, None, "m", "2026-07-01T00:00:00Z", "2.0", "Good"),
+        ],
+        "payload_id bigint, item_pos int, ingest_date date, station_id string, measure_id string, "
+        "date_time string, value string, quality string",
+    )
+    typed = cleaning.conform_schema(feed)
+    rows = cleaning.latest_valid(typed, SeriesSpec(key=("measure_id",))).collect()
+    assert [(r.station_id, r.value) for r in rows] == [("a", 1.0)]
