@@ -23,20 +23,22 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str] | None = None) -
 
 
 def compare_replay(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Row counts of two merge results and their multiset difference."""
+    """Row counts of two merge results and their multiset difference.
+
+    The three counts come from one aggregate over a labelled union, so no
+    join of single-row results is needed.
+    """
     differing = first.exceptAll(second).unionByName(second.exceptAll(first))
-    a = first.agg(F.count(F.lit(1)).alias("rows_after_first"))
-    b = second.agg(F.count(F.lit(1)).alias("rows_after_second"))
-    d = differing.agg(F.count(F.lit(1)).alias("rows_differing"))
-    return side_by_side(a, b, d)
-
-
-def side_by_side(*aggs: DataFrame) -> DataFrame:
-    """Glue single-row aggregates side by side through a constant key."""
-    out = aggs[0].withColumn("_k", F.lit(1))
-    for other in aggs[1:]:
-        out = out.join(other.withColumn("_k", F.lit(1)), on="_k", how="inner")
-    return out.drop("_k")
+    tagged = (
+        first.select(F.lit("first").alias("_part"))
+        .unionByName(second.select(F.lit("second").alias("_part")))
+        .unionByName(differing.select(F.lit("differing").alias("_part")))
+    )
+    return tagged.agg(
+        F.count_if(F.col("_part") == "first").alias("rows_after_first"),
+        F.count_if(F.col("_part") == "second").alias("rows_after_second"),
+        F.count_if(F.col("_part") == "differing").alias("rows_differing"),
+    )
 
 
 def watermark(silver: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:

@@ -350,13 +350,15 @@ def run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     sinks.create_silver(read_table(spark, tables_dir, "silver_readings"), layout.silver)
     counts = refine_feed_into(spark, layout, read_table(spark, tables_dir, "raw_readings"))
     silver = sinks.read_silver(spark, layout.silver)
-    stored = silver.agg(F.count(F.lit(1)).alias("stored_rows"))
-    alerts = sequence.flatline_alerts(silver).agg(F.count(F.lit(1)).alias("alert_rows"))
-    stage_counts = spark.createDataFrame(
-        [tuple(int(counts[k]) for k in ("raw_rows", "valid_rows", "quarantined_rows", "deduplicated_rows", "imputed_rows"))],
-        "raw_rows bigint, valid_rows bigint, quarantined_rows bigint, deduplicated_rows bigint, imputed_rows bigint",
+    counts["stored_rows"] = silver.count()
+    counts["alert_rows"] = sequence.flatline_alerts(silver).count()
+    names = [
+        "raw_rows", "valid_rows", "quarantined_rows", "deduplicated_rows",
+        "imputed_rows", "stored_rows", "alert_rows",
+    ]
+    return spark.createDataFrame(
+        [tuple(int(counts[k]) for k in names)], ", ".join(f"{k} bigint" for k in names)
     )
-    return incremental.side_by_side(stage_counts, stored, alerts)
 
 
 def upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
