@@ -281,7 +281,7 @@ def gold_refresh_touched_days(spark: SparkSession, tables_dir: str) -> DataFrame
     """Nightly run that refreshes gold only on the days its batch touched."""
     layout = _prepare(spark, tables_dir, "gold-refresh")
     silver = sinks.read_silver(spark, layout.silver)
-    summaries.daily_summary(silver).select(*GOLD_COLUMNS).write.partitionBy("date").parquet(layout.gold)
+    sinks.write_gold_by_day(summaries.daily_summary(silver).select(*GOLD_COLUMNS), layout.gold)
     state = refine_step(spark, layout, run_date="")
     if state.batch_path:
         refresh_gold_days(spark, layout, state.batch_path)

@@ -137,6 +137,14 @@ def write_gold(gold: DataFrame, path: str) -> None:
     gold.write.mode("overwrite").parquet(path)
 
 
+def write_gold_by_day(gold: DataFrame, path: str) -> None:
+    """Replace the whole gold table, partitioned by day for later day refreshes."""
+    days = gold.select("date").distinct().count()
+    spread_by_partition(gold, "date", days, None, ("station_id",)).write.mode("overwrite").partitionBy(
+        "date"
+    ).parquet(path)
+
+
 def publish_gold_days(spark: SparkSession, gold_rows: DataFrame, path: str, staging: str) -> None:
     """Replace only the gold partitions (days) present in ``gold_rows``."""
     days = gold_rows.select("date").distinct().count()

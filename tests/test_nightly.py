@@ -115,7 +115,7 @@ def test_backfill_equals_runs_in_order(spark, layout):
 def test_gold_refresh_touches_only_batch_days(spark, layout):
     nightly.run_nightly(spark, layout, "2026-07-02")
     gold = summaries.daily_summary(sinks.read_silver(spark, layout.silver))
-    gold.write.mode("overwrite").partitionBy("date").parquet(layout.gold)
+    sinks.write_gold_by_day(gold, layout.gold)
     state = nightly.refine_step(spark, layout, "2026-07-03")
     nightly.refresh_gold_days(spark, layout, state.batch_path)
     got = sorted(spark.read.parquet(layout.gold).select(*gold.columns).collect())
