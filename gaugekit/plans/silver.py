@@ -12,7 +12,7 @@ from gaugekit.settings import DEFAULT_SPEC
 from gaugekit.sources import sinks
 from gaugekit.sources.schemas import SILVER_COLUMNS
 from gaugekit.sources.tables import read_table
-from gaugekit.sources.workspace import new_run_folder
+from gaugekit.sources.workspace import new_run_folder, path_exists
 
 ALERT_COLUMNS = ["station_id", "window_end", "stuck_value"]
 
@@ -165,6 +165,27 @@ def lookback_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental.lookback_readings(silver, F.lit(since).cast("date"))
 
 
+def silver_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the stored silver table on a first run, then scan it.
+
+    Silver is written partitioned by UTC reading date, which later upserts
+    use to rewrite only the days a batch touches.
+    """
+    path = new_run_folder(spark, "silver-table") + "/silver"
+    if not path_exists(spark, path):
+        sinks.create_silver(_silver(spark, tables_dir), path)
+    return sinks.read_silver(spark, path)
+
+
+def gold_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the daily summary twice to one path; the second replaces the first."""
+    gold = summaries.daily_summary(_silver(spark, tables_dir))
+    path = new_run_folder(spark, "gold-sink") + "/gold"
+    sinks.write_gold(gold, path)
+    sinks.write_gold(gold, path)
+    return spark.read.parquet(path)
+
+
 # -- expected results in SQL (DuckDB) -----------------------------------------
 # Plain SQL over the input tables stating what each job returns; the tests
 # compare the jobs with it.
@@ -271,3 +292,5 @@ LOOKBACK_READINGS_SQL = (
     "count(*) > 5000 AS truncated, min(date_time) AS first_time, "
     "max(CASE WHEN rn <= 5000 THEN date_time END) AS last_returned_time FROM w GROUP BY 1"
 )
+SILVER_TABLE_SQL = _S
+GOLD_SINK_SQL = q.daily(_S)

@@ -197,6 +197,18 @@ def failed_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.failed_fetches(_fetches(spark, tables_dir))
 
 
+def star_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gated full refresh, then the fact table as stored.
+
+    When a rule fails nothing is written and the result is empty.
+    """
+    star = build_star(spark, tables_dir)
+    root = new_run_folder(spark, "star") + "/star"
+    if load_star(spark, star, root):
+        return spark.read.parquet(f"{root}/fact_readings")
+    return spark.createDataFrame([], star.fact.schema)
+
+
 # -- expected results in SQL (DuckDB) -----------------------------------------
 # Plain SQL over the input tables stating what each job returns; the tests
 # compare the jobs with it. Surrogate ids are open by design, so only
