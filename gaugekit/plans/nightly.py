@@ -33,7 +33,7 @@ from gaugekit.plans.feed import SPLIT_QUARANTINED_SQL as _FEED_REJECTED
 from gaugekit.plans.feed import SPLIT_VALID_SQL as _FEED_VALID
 from gaugekit.settings import DEFAULT_SPEC, SeriesSpec
 from gaugekit.sources import bronze, sinks
-from gaugekit.sources.schemas import GOLD_COLUMNS, QUARANTINE_COLUMNS, SILVER_COLUMNS
+from gaugekit.sources.schemas import GOLD, GOLD_COLUMNS, QUARANTINE_COLUMNS, SILVER_COLUMNS
 from gaugekit.sources.tables import read_table, spread
 from gaugekit.sources.workspace import new_run_folder, path_exists, remove_own_folder
 
@@ -239,7 +239,7 @@ def refresh_gold_days(spark: SparkSession, layout: Layout, batch_path: str,
         pairs.withColumnRenamed("date", sinks.DAY_COLUMN), on=[*spec.key, sinks.DAY_COLUMN], how="left_semi"
     ).select(*SILVER_COLUMNS)
     fresh = summaries.daily_summary(touched, spec).select(*GOLD_COLUMNS)
-    old = spark.read.parquet(layout.gold).where(F.col("date").isin(days)).select(*GOLD_COLUMNS)
+    old = spark.read.schema(GOLD).parquet(layout.gold).where(F.col("date").isin(days)).select(*GOLD_COLUMNS)
     kept = old.join(pairs, on=[*spec.key, "date"], how="left_anti")
     sinks.publish_gold_days(spark, kept.unionByName(fresh), layout.gold, layout.staging("gold"))
 
@@ -285,7 +285,7 @@ def gold_refresh_touched_days(spark: SparkSession, tables_dir: str) -> DataFrame
     state = refine_step(spark, layout, run_date="")
     if state.batch_path:
         refresh_gold_days(spark, layout, state.batch_path)
-    return spark.read.parquet(layout.gold).select(*GOLD_COLUMNS)
+    return spark.read.schema(GOLD).parquet(layout.gold).select(*GOLD_COLUMNS)
 
 
 def quarantine_sink(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,6 +62,18 @@ SILVER = T.StructType(
 )
 SILVER_COLUMNS = [f.name for f in SILVER.fields]
 
+GOLD = T.StructType(
+    [
+        T.StructField("station_id", T.StringType()),
+        T.StructField("min_value", T.DoubleType()),
+        T.StructField("max_value", T.DoubleType()),
+        T.StructField("mean_value", T.DoubleType()),
+        T.StructField("reading_count", T.LongType()),
+        T.StructField("imputed_count", T.LongType()),
+        T.StructField("completeness", T.DoubleType()),
+        T.StructField("date", T.DateType()),
+    ]
+)
 GOLD_COLUMNS = [
     "station_id",
     "date",

@@ -13,6 +13,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gaugekit.functions import utc_date
 from gaugekit.sources.schemas import MARK, SILVER, SILVER_COLUMNS
@@ -24,6 +25,7 @@ from gaugekit.sources.workspace import (
 )
 
 DAY_COLUMN = "reading_date"
+STORED_SILVER = T.StructType([*SILVER.fields, T.StructField(DAY_COLUMN, T.DateType())])
 
 # Target rows per written file; a day with more rows is split into several
 # files written by separate tasks.
@@ -98,12 +100,15 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """Stored silver with the declared column order; empty if absent."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], SILVER)
-    return spark.read.parquet(path).select(*SILVER_COLUMNS)
+    return read_silver_days(spark, path).select(*SILVER_COLUMNS)
 
 
 def read_silver_days(spark: SparkSession, path: str) -> DataFrame:
-    """Stored silver with its day partition column, for pruned reads."""
-    return spark.read.parquet(path)
+    """Stored silver with its day partition column, for pruned reads.
+
+    The schema is declared, so a table that holds no rows yet still scans.
+    """
+    return spark.read.schema(STORED_SILVER).parquet(path)
 
 
 def publish_days(spark: SparkSession, rows: DataFrame, path: str, staging: str,

@@ -53,3 +53,39 @@ def test_lookback_readings_flag_the_cap(spark):
     m1 = got["m1"]
     assert (m1.rows_in_window, m1.rows_returned, m1.truncated, m1.last_returned_time) == (5, 3, True, slot(2))
     assert got["m2"].truncated is False
+
+
+def test_no_alert_gives_no_context(spark):
+    from gaugekit.operators import sequence
+    from gaugekit.plans.silver import context_of, earliest_alert_of
+
+    silver = spark.createDataFrame([("a", "m", slot(i), float(i), "Good", False) for i in range(30)], SILVER)
+    alerts = sequence.flatline_alerts(silver)
+    assert alerts.count() == 0
+    assert context_of(silver, earliest_alert_of(alerts)).count() == 0
+
+
+def test_context_is_seven_hours_of_the_alerting_station(spark):
+    from gaugekit.operators import sequence
+    from gaugekit.plans.silver import context_of, earliest_alert_of
+
+    rows = [("a", "m", slot(i), 5.0, "Good", False) for i in range(40)]
+    rows += [("b", "m", slot(i), float(i), "Good", False) for i in range(40)]
+    silver = spark.createDataFrame(rows, SILVER)
+    earliest = earliest_alert_of(sequence.flatline_alerts(silver)).first()
+    assert (earliest.station_id, earliest.window_end) == ("a", slot(23))
+    ctx = context_of(silver, earliest_alert_of(sequence.flatline_alerts(silver))).collect()
+    assert {r.station_id for r in ctx} == {"a"}
+    assert sorted(r.date_time for r in ctx) == [slot(i) for i in range(23 - 28, 24) if i >= 0]
+
+
+def test_empty_silver_leaves_the_mark(spark):
+    from gaugekit.plans import nightly
+    from gaugekit.sources import sinks
+    from gaugekit.sources.workspace import new_run_folder
+
+    layout = nightly.Layout(new_run_folder(spark, "test-empty-mark"))
+    sinks.write_mark(spark, layout.mark, "2026-07-01T00:00:00Z")
+    sinks.create_silver(spark.createDataFrame([], SILVER), layout.silver)
+    nightly.publish_step(spark, layout)
+    assert sinks.read_mark(spark, layout.mark) == "2026-07-01T00:00:00Z"

@@ -115,3 +115,22 @@ def test_star_query_joins_both_dimensions(spark):
     stations, measures, rows, _ = build(spark, [("2024-01-01T10:00:00Z", 8.5, "Checked")])
     out = star.star_query(star.fact_of(rows), stations, measures).first()
     assert (out.station_name, out.parameter, out.unit, out.measured_value) == ("Station One", "level", "m", 8.5)
+
+
+def test_no_readings_give_three_empty_tables(spark):
+    from gaugekit.plans.star import Star, load_star
+    from gaugekit.sources.workspace import new_run_folder
+
+    cat = catalogue(spark, [(M + "x-level", "level", "n1", "m", "900"), (M + "y-flow", "flow", "n2", "m3/s", "900")])
+    fetches = spark.createDataFrame([(1, M + "x-level", dt.datetime(2024, 1, 1), 503, None)], FETCHES)
+    usable = star.usable_measures(star.filter_parameters(star.flatten_measures(cat), "level,flow"))
+    assert usable.count() == 2
+    enriched = star.enrich_readings(usable, star.project_readings(fetches), keep_lineage=True)
+    stations, measures = star.dim_stations(enriched), star.dim_measures(enriched)
+    rows = star.star_rows(enriched, stations, measures)
+    assert (stations.count(), measures.count(), rows.count()) == (0, 0, 0)
+    checks = star.check_constraints(stations, measures, star.fact_of(rows)).collect()
+    assert len(checks) == 13 and all(r.violations == 0 for r in checks)
+    root = new_run_folder(spark, "test-empty-star")
+    written = load_star(spark, Star(stations, measures, rows), root)
+    assert written == {"dim_stations": 0, "dim_measures": 0, "fact_readings": 0}
