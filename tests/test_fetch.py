@@ -2,7 +2,6 @@
 
 import datetime as dt
 import json
-import os
 
 from gaugekit.plans import landing
 from gaugekit.sources import fetch

@@ -6,7 +6,6 @@ Catalogue entries and fetch responses here are made up for the test.
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from gaugekit.operators import star
 
