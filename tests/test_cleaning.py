@@ -1,4 +1,7 @@
-"""Casting, quarantine and the two deduplication policies."""
+"""Casting, quarantine and the two deduplication policies.
+
+The feed rows below, with their bad times and junk values, are made up for the test.
+"""
 
 import datetime as dt
 

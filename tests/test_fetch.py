@@ -1,4 +1,7 @@
-"""Fetching bodies on executors from file URLs and landing them unchanged."""
+"""Fetching bodies on executors from file URLs and landing them unchanged.
+
+The response body and URLs below are made up for the test.
+"""
 
 import datetime as dt
 import json

@@ -1,4 +1,7 @@
-"""Strict parsers, text cleaning, quality codes and station keys."""
+"""Strict parsers, text cleaning, quality codes and station keys.
+
+The texts and URLs below, malformed ones included, are made up for the test.
+"""
 
 import datetime as dt
 

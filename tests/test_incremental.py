@@ -1,4 +1,7 @@
-"""Upserts, replay, marks and the re-fetch window."""
+"""Upserts, replay, marks and the re-fetch window.
+
+The stored and batch readings below are made up for the test.
+"""
 
 import datetime as dt
 

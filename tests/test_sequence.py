@@ -2,7 +2,8 @@
 
 The Spark operators split each series into time buckets; these tests use
 very small buckets so that fills, runs and gaps cross bucket edges often,
-and compare with a plain sequential implementation.
+and compare with a plain sequential implementation. All series are made up
+for the test.
 """
 
 import datetime as dt

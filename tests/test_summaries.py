@@ -1,4 +1,7 @@
-"""Daily summaries, completeness rounding and run-log outcomes."""
+"""Daily summaries, completeness rounding and run-log outcomes.
+
+The readings and run-log rows below are made up for the test.
+"""
 
 import datetime as dt
 
