@@ -123,7 +123,7 @@ def merge_into_silver(spark: SparkSession, layout: Layout, batch_path: str) -> N
     days = sorted(r["d"] for r in per_day if r["d"] is not None)
     if not days:
         return
-    stored_days = sinks.read_silver_days(spark, layout.silver).where(F.col(sinks.DAY_COLUMN).isin(days))
+    stored_days = sinks.read_silver_for_days(spark, layout.silver, days)
     stored = stored_days.select(*SILVER_COLUMNS)
     stored_rows = stored_days.count()
     merged = incremental.upsert(stored, batch)
@@ -234,7 +234,7 @@ def refresh_gold_days(spark: SparkSession, layout: Layout, batch_path: str,
     days = touched_days(batch)
     if not days:
         return
-    silver = sinks.read_silver_days(spark, layout.silver).where(F.col(sinks.DAY_COLUMN).isin(days))
+    silver = sinks.read_silver_for_days(spark, layout.silver, days)
     touched = silver.join(
         pairs.withColumnRenamed("date", sinks.DAY_COLUMN), on=[*spec.key, sinks.DAY_COLUMN], how="left_semi"
     ).select(*SILVER_COLUMNS)

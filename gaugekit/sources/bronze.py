@@ -79,12 +79,6 @@ def resolve_run_date(payloads: DataFrame, run_date: str | dt.date | None) -> dt.
     return row[0] if row else None
 
 
-def landed_dates(payloads: DataFrame) -> list[dt.date]:
-    """Distinct landed ingest dates in ascending order (one row per day)."""
-    rows = payloads.select("ingest_date").distinct().orderBy("ingest_date").collect()
-    return [r[0] for r in rows if r[0] is not None]
-
-
 def partition_dates(spark: SparkSession, root: str) -> list[dt.date]:
     """Ingest dates that have a folder under ``root``, from the listing alone.
 

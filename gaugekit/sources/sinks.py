@@ -111,6 +111,41 @@ def read_silver_days(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED_SILVER).parquet(path)
 
 
+def partition_days(spark: SparkSession, path: str, column: str = DAY_COLUMN) -> set:
+    """Dates that have a ``column=YYYY-MM-DD`` folder under ``path`` (one listing)."""
+    import datetime as dt
+
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return set()
+    found = set()
+    prefix = f"{column}="
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            try:
+                found.add(dt.date.fromisoformat(name[len(prefix):]))
+            except ValueError:
+                continue
+    return found
+
+
+def read_silver_for_days(spark: SparkSession, path: str, days) -> DataFrame:
+    """Stored silver of the given days only, listing just their folders.
+
+    Scanning the whole table would list every day folder it holds, which
+    grows with its history; this lists the table root once and reads only
+    the folders of the requested days.
+    """
+    present = partition_days(spark, path)
+    folders = [f"{path}/{DAY_COLUMN}={d.isoformat()}" for d in sorted(days) if d in present]
+    if not folders:
+        return spark.createDataFrame([], STORED_SILVER)
+    return spark.read.schema(STORED_SILVER).option("basePath", path).parquet(*folders)
+
+
 def publish_days(spark: SparkSession, rows: DataFrame, path: str, staging: str,
                  days: int | None = None, row_count: int | None = None) -> None:
     """Replace the day partitions present in ``rows`` inside ``path``.
