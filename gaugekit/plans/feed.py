@@ -97,13 +97,6 @@ def approx_distinct_reporting(spark: SparkSession, tables_dir: str) -> DataFrame
     return summaries.approx_distinct_reporting(_feed(spark, tables_dir)).select("ingest_date", "rows", "stations")
 
 
-def newest_feed_batch(feed: DataFrame) -> DataFrame:
-    """The rows of the newest ingest date, as one night's delivery."""
-    newest = feed.agg(F.max("ingest_date")).first()[0]
-    return feed.where(F.col("ingest_date") == F.lit(newest))
-
-
-
 # -- series per measure -------------------------------------------------------
 # Stored silver keeps one row per station and time, so a station's level and
 # flow overwrite each other there. These jobs refine the flat feed with the
