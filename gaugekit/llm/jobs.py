@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugekit.llm import decontamination, packing, quality, toxicity
+from gaugekit.llm import decontamination, html_extraction, packing, quality, toxicity
 from gaugekit.sources.tables import read_table
 
 
@@ -38,3 +38,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each benchmark item found in each document, one row for a pair; clean documents have none."""
     return decontamination.find_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_extraction.extract_main_text(read_table(spark, tables_dir, "pages"))

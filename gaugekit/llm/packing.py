@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +25,7 @@ from gaugekit.llm.storage import materialize
 #: Pieces packed together by one task.
 BLOCK_PIECES = 20_000
 #: Distinct words whose ids a worker remembers.
-WORD_CACHE = 400_000
+WORD_CACHE = 1_500_000
 
 PIECES_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -62,23 +63,24 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
-
-    def _bytes(self, parts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch(parts, add_special_tokens=False)]
-
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        if not text:
-            return b""
-        first, *rest = (_WORD_BREAK.split(text) if _UNEVEN_SPACE.search(text) else text.split(" "))
-        if new := {w for w in rest if w not in self._known}:
-            if len(self._known) + len(new) > WORD_CACHE:
-                self._known.clear()
-                new = set(rest)
-            ordered = list(new)
-            self._known.update(zip(ordered, self._bytes([" " + w for w in ordered]), strict=True))
-        return self._bytes([first])[0] + b"".join(map(self._known.__getitem__, rest))
+        self._inner: dict[str, bytes] = {}
+        self._first: dict[str, bytes] = {}
+
+    def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
+        new = [w for w in words if w not in known]
+        if len(known) + len(new) > WORD_CACHE:
+            known.clear()
+            new = list(words)
+        if new:
+            found = self._tokenizer.encode_batch_fast([before + w for w in new], add_special_tokens=False)
+            known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found, strict=True))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        parts = [_WORD_BREAK.split(t) if _UNEVEN_SPACE.search(t) else t.split(" ") for t in texts]
+        self._learn(self._first, {p[0] for p in parts}, "")
+        self._learn(self._inner, {w for p in parts for w in p[1:]}, " ")
+        return [self._first[p[0]] + b"".join([self._inner[w] for w in p[1:]]) for p in parts]
 
 
 _encoders: dict[int, WordEncoder] = {}
@@ -107,8 +109,9 @@ def tokenize(docs: DataFrame, tokenizer_json: str, tokens: int = 2048, end_id: i
             for at in range(0, batch.num_rows, 500):
                 rows = []
                 part = batch.slice(at, 500)
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    ids = encoder.encode(text or "") + end
+                encoded = encoder.encode([t or "" for t in part.column(1).to_pylist()])
+                for doc_id, ids in zip(part.column(0).to_pylist(), encoded, strict=True):
+                    ids += end
                     n = len(ids) // 4
                     cuts = [0, *range(n % tokens or tokens, n + 1, tokens)]
                     rows += [(doc_id, k, a, b - a, ids[4 * a : 4 * b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
