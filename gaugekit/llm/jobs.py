@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugekit.llm import decontamination, html_extraction, packing, quality, toxicity
+from gaugekit.llm import decontamination, html_extraction, near_duplicates, packing, quality, toxicity
 from gaugekit.sources.tables import read_table
 
 
@@ -43,3 +43,8 @@ def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return html_extraction.extract_main_text(read_table(spark, tables_dir, "pages"))
+
+
+def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
