@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugekit.llm import decontamination, html_extraction, near_duplicates, packing, quality, toxicity
+from gaugekit.llm import decontamination, html_extraction, line_dedup, near_duplicates, packing, quality, toxicity
 from gaugekit.sources.tables import read_table
 
 
@@ -48,3 +48,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without the lines that an earlier document, or itself further up, has."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs)
