@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugekit.llm import decontamination, html_extraction, line_dedup, near_duplicates, packing, quality, toxicity
+from gaugekit.llm import class_language_model, decontamination, html_extraction, line_dedup, near_duplicates, packing, quality, toxicity
 from gaugekit.sources.tables import read_table
 
 
@@ -54,3 +54,8 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     """Every document's text without the lines that an earlier document, or itself further up, has."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document's text is under a class-based language model of the corpus."""
+    return class_language_model.score_texts(read_table(spark, tables_dir, "documents"))
