@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugekit.llm import class_language_model, decontamination, html_extraction, line_dedup, near_duplicates, packing, quality, toxicity
+from gaugekit.llm import class_language_model, decontamination, html_extraction, line_dedup, near_duplicates, packing, quality, toxicity, vector_search
 from gaugekit.sources.tables import read_table
 
 
@@ -59,3 +59,8 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document's text is under a class-based language model of the corpus."""
     return class_language_model.score_texts(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return vector_search.nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
