@@ -82,7 +82,7 @@ class CentroidGraph:
         n, rows = len(self.centres), np.arange(len(x))[:, None]
         entries = np.unique(np.linspace(0, n - 1, min(n, _BEAM)).astype(np.int64))
         found = np.tile(entries, (len(x), 1))
-        distance = _distances(x, self.centres[entries])
+        distance = ((self.centres[found] - x[:, None, :]) ** 2).sum(2)
         done = np.zeros_like(found, bool)
         while True:
             open_distance = np.where(done, np.inf, distance)
@@ -94,7 +94,7 @@ class CentroidGraph:
             far = ((self.centres[more] - x[:, None, :]) ** 2).sum(2)
             found, distance = np.hstack([found, more]), np.hstack([distance, far])
             done = np.hstack([done, np.zeros_like(more, bool)])
-            order = np.lexsort((~done, found), axis=1)
+            order = np.lexsort((~done, distance, found), axis=1)
             found, distance, done = found[rows, order], distance[rows, order], done[rows, order]
             distance[:, 1:][found[:, 1:] == found[:, :-1]] = np.inf
             order = np.argsort(distance, 1, kind="stable")[:, :_BEAM]
