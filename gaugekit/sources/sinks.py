@@ -30,8 +30,6 @@ STORED_SILVER = T.StructType([*SILVER.fields, T.StructField(DAY_COLUMN, T.DateTy
 # Target rows per written file; a day with more rows is split into several
 # files written by separate tasks.
 ROWS_PER_FILE = 2_000_000
-# Upper bound on tasks for one partitioned write.
-MAX_WRITE_TASKS = 4096
 
 
 def spread_by_partition(df: DataFrame, part_col: str, parts: int, rows: int | None,
@@ -40,14 +38,14 @@ def spread_by_partition(df: DataFrame, part_col: str, parts: int, rows: int | No
 
     ``parts`` is the number of partition values (days) and ``rows`` the row
     count when known. Rows of a partition value are salted by a hash of the
-    series key into as many files as its size needs. The task count is
-    explicit, at most two per core, so small writes are neither coalesced
-    into one task that creates every folder in turn nor spread over more
-    tasks than the cluster runs at once.
+    series key into as many files as its size needs. Small days share tasks,
+    two per core; beyond that the task count follows the rows, without an
+    upper limit, so the size of a task does not grow with the data.
     """
     files = max(1, math.ceil((rows or 0) / (max(parts, 1) * ROWS_PER_FILE)))
     slots = 2 * df.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(max(parts, 1) * files, MAX_WRITE_TASKS, slots))
+    by_rows = math.ceil((rows or 0) / ROWS_PER_FILE)
+    tasks = max(1, min(max(parts, 1) * files, max(slots, by_rows)))
     salt = F.pmod(F.xxhash64(*salt_cols), F.lit(files)) if files > 1 else F.lit(0)
     return df.withColumn("_file", salt).repartition(tasks, part_col, "_file").drop("_file")
 

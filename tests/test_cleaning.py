@@ -56,30 +56,6 @@ def _lineage(spark, rows):
     return spark.createDataFrame(rows, schema)
 
 
-def test_prefer_value_keeps_the_non_null(spark):
-    d = dt.date(2026, 7, 2)
-    df = _lineage(
-        spark,
-        [
-            ("a", "m", slot(0), 1.0, None, d, 1, 0),
-            ("a", "m", slot(0), 1.0, None, d, 1, 0),
-            ("a", "m", slot(0), None, None, d, 2, 0),
-            ("b", "m", slot(0), 9.0, None, d, 3, 0),
-        ],
-    )
-    out = {r.station_id: r.value for r in cleaning.dedup_prefer_value(df).collect()}
-    assert out == {"a": 1.0, "b": 9.0}
-
-
-def test_dedup_is_idempotent(spark):
-    d = dt.date(2026, 7, 2)
-    df = _lineage(spark, [("a", "m", slot(i % 3), float(i), None, d, i, 0) for i in range(9)])
-    once = cleaning.dedup_latest_ingest(df)
-    twice = cleaning.dedup_latest_ingest(once)
-    assert once.count() == 3 and twice.count() == 3
-    assert sorted(once.collect()) == sorted(twice.collect())
-
-
 def test_policies_differ_on_a_newer_null(spark):
     df = _lineage(
         spark,

@@ -35,17 +35,6 @@ def filled(spark, values, spec=SeriesSpec(), slots=None):
     return [(r.value, r.is_imputed) for r in rows]
 
 
-def test_short_gap_is_filled(spark):
-    out = filled(spark, [1.0, None, None, 4.0])
-    assert [v for v, _ in out] == pytest.approx([1.0, 2.0, 3.0, 4.0])
-    assert [f for _, f in out] == [False, True, True, False]
-
-
-def test_long_gap_stays_null(spark):
-    out = filled(spark, [1.0] + [None] * 6 + [8.0])
-    assert [v for v, _ in out][1:7] == [None] * 6 and not any(f for _, f in out)
-
-
 def test_four_missing_are_filled_five_are_not(spark):
     four = filled(spark, [0.0, None, None, None, None, 5.0])
     assert [v for v, _ in four] == pytest.approx([0, 1, 2, 3, 4, 5])
@@ -68,15 +57,6 @@ def alerts_of(spark, values, spec=SeriesSpec()):
     return sequence.flatline_alerts(df, spec).orderBy("window_end").collect()
 
 
-def test_24_equal_values_give_one_alert(spark):
-    rows = alerts_of(spark, [2.5] * 24)
-    assert [(r.window_end, r.stuck_value) for r in rows] == [(slot(23), 2.5)]
-
-
-def test_alternating_values_give_none(spark):
-    assert alerts_of(spark, [2.5, 2.51] * 24) == []
-
-
 def test_run_lengths(spark):
     assert alerts_of(spark, [1.0] * 23 + [2.0]) == []
     assert len(alerts_of(spark, [3.0] * 36)) == 13

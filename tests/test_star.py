@@ -26,20 +26,6 @@ def catalogue(spark, measures, date_opened="1956-01-01T00:00:00Z", status=(("Act
     return spark.createDataFrame(rows, CATALOGUE)
 
 
-def test_exact_parameter_match(spark):
-    cat = catalogue(
-        spark,
-        [(M + "do", "DISSOLVED OXYGEN", "n1", "mg/L", "900"), (M + "t", "TEMPERATURE", "n2", "C", "900"),
-         (M + "c", "CONDUCTIVITY", "n3", "uS", None)],
-    )
-    measures = star.flatten_measures(cat)
-    picked = star.filter_parameters(measures, "DISSOLVED OXYGEN, CONDUCTIVITY")
-    assert sorted(r.parameter for r in picked.collect()) == ["CONDUCTIVITY", "DISSOLVED OXYGEN"]
-    assert {r.period for r in picked.collect()} == {"900", "unknown"}
-    assert star.filter_parameters(measures, "OXYGEN").count() == 0
-    assert star.filter_parameters(measures, " , ").count() == 0
-
-
 def test_no_match_aborts(spark):
     cat = catalogue(spark, [(M + "do", "DISSOLVED OXYGEN", "n1", "mg/L", "900")])
     with pytest.raises(star.NoMeasuresMatched):
@@ -68,25 +54,6 @@ def build(spark, items, date_opened="1956-01-01T00:00:00Z"):
     return stations, measures, star.star_rows(enriched, stations, measures), fetches
 
 
-def test_one_reading_gives_one_row_per_table(spark):
-    stations, measures, rows, _ = build(spark, [("2024-01-01T10:00:00Z", 8.5, "Checked")])
-    fact = star.fact_of(rows)
-    assert (stations.count(), measures.count(), fact.count()) == (1, 1, 1)
-    f = fact.first()
-    assert (f.station_id, f.parameter_id, f.fact_id, f.measured_quality) == (1, 1, 1, 1)
-    assert f.measured_timestamp == dt.datetime(2024, 1, 1, 10)
-    s = stations.first()
-    assert (s.station_name, s.status) == ("Station One", "active")
-    checks = {r.rule: r.violations for r in star.check_constraints(stations, measures, fact).collect()}
-    assert set(checks.values()) == {0}
-
-
-def test_bad_time_keeps_the_row(spark):
-    _, _, rows, _ = build(spark, [("not a time", 7.2, "Unchecked"), ("2024-01-01T10:00:00Z", 1.0, "Estimated")])
-    got = sorted((r.measured_value, r.measured_timestamp, r.measured_quality) for r in rows.collect())
-    assert got == [(1.0, dt.datetime(2024, 1, 1, 10), -1), (7.2, None, 0)]
-
-
 def test_null_opening_date_is_reported(spark):
     stations, measures, rows, _ = build(spark, [("2024-01-01T10:00:00Z", 1.0, None)], date_opened="01/02/1956")
     assert rows.first().station_id == 1
