@@ -170,8 +170,9 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 7) -> ToxicityModel:
                 chosen += [(i, k) for k in {int(tops[i]), *drawn}]
         rng.shuffle(chosen)
         share_toxic = np.mean([toxic[i] for i, _ in chosen])
-        for start in range(0, len(chosen), 256):
-            part = chosen[start : start + 256]
+        size = min(256, max(16, len(chosen) // 32))
+        for start in range(0, len(chosen), size):
+            part = chosen[start : start + size]
             marked, words = sample.take(part)
             starts, counts_w, found = _ngrams(marked)
             word_of = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(marked) - 1))
