@@ -174,7 +174,7 @@ def refine_step(spark: SparkSession, layout: Layout, run_date: str | dt.date | N
         return RunState(None, None)
     payloads = bronze.scan_payloads(spark, layout.bronze).where(F.col("ingest_date") == F.lit(day))
     typed = stage(typed_batch(payloads), layout.staging("typed"))
-    sinks.write_quarantine(quarantine_rows(typed), layout.quarantine)
+    sinks.write_quarantine(quarantine_rows(typed), layout.quarantine, [day])
     batch_path = layout.staging("batch")
     clean_batch(typed, spec).write.mode("overwrite").parquet(batch_path)
     merge_into_silver(spark, layout, batch_path)
@@ -212,7 +212,7 @@ def backfill(spark: SparkSession, layout: Layout, dates_per_job: int = 92,
         group = dates[start:start + dates_per_job]
         payloads = bronze.scan_payloads(spark, layout.bronze).where(F.col("ingest_date").isin(group))
         typed = stage(typed_batch(payloads), layout.staging("typed"))
-        sinks.write_quarantine(quarantine_rows(typed), layout.quarantine)
+        sinks.write_quarantine(quarantine_rows(typed), layout.quarantine, group)
         batch_path = layout.staging("batch")
         clean_batches(typed, spec).write.mode("overwrite").parquet(batch_path)
         merge_into_silver(spark, layout, batch_path)
@@ -295,8 +295,8 @@ def quarantine_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     day = bronze.partition_dates(spark, layout.bronze)[-1]
     payloads = bronze.scan_payloads(spark, layout.bronze).where(F.col("ingest_date") == F.lit(day))
     rejected = quarantine_rows(typed_batch(payloads))
-    sinks.write_quarantine(rejected, layout.quarantine)
-    sinks.write_quarantine(rejected, layout.quarantine)
+    sinks.write_quarantine(rejected, layout.quarantine, [day])
+    sinks.write_quarantine(rejected, layout.quarantine, [day])
     stored = sinks.read_quarantine(spark, layout.quarantine)
     if stored is None:
         return spark.createDataFrame([], rejected.schema)

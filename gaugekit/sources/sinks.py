@@ -8,8 +8,10 @@ days present and never reads and overwrites the same files at once.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,13 +52,17 @@ def spread_by_partition(df: DataFrame, part_col: str, parts: int, rows: int | No
     return df.withColumn("_file", salt).repartition(tasks, part_col, "_file").drop("_file")
 
 
-def write_quarantine(rejected: DataFrame, path: str) -> bool:
-    """Replace the quarantine partitions of the ingest dates present.
+def write_quarantine(rejected: DataFrame, path: str, run_dates: Iterable[dt.date] = ()) -> bool:
+    """Replace the quarantine partitions of a run's ingest dates.
 
-    A rerun of the same date replaces its rows instead of appending them.
-    Nothing is written when there are no rejected rows. Returns whether
-    anything was written.
+    A rerun of a date replaces its rows instead of appending them. Each of
+    ``run_dates`` gets a row without a reason, so that a date that has no
+    rejected rows any more is replaced too; :func:`read_quarantine` leaves
+    these rows out. Returns whether anything was written.
     """
+    spark = rejected.sparkSession
+    if days := [(day,) for day in run_dates]:
+        rejected = rejected.unionByName(spark.createDataFrame(days, "ingest_date date"), allowMissingColumns=True)
     dates = rejected.groupBy("ingest_date").count().collect()
     if not dates:
         return False
@@ -74,7 +80,7 @@ def write_quarantine(rejected: DataFrame, path: str) -> bool:
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame | None:
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).where(F.col("reason").isNotNull())
 
 
 def _with_day(readings: DataFrame) -> DataFrame:

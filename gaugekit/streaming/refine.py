@@ -37,7 +37,7 @@ def apply_dates(spark: SparkSession, layout: nightly.Layout, dates: list[dt.date
         return
     payloads = bronze.scan_payloads(spark, layout.bronze).where(F.col("ingest_date").isin(dates))
     typed = nightly.stage(nightly.typed_batch(payloads), layout.staging("typed"))
-    sinks.write_quarantine(nightly.quarantine_rows(typed), layout.quarantine)
+    sinks.write_quarantine(nightly.quarantine_rows(typed), layout.quarantine, dates)
     batch_path = layout.staging("batch")
     nightly.clean_batches(typed, spec).write.mode("overwrite").parquet(batch_path)
     nightly.merge_into_silver(spark, layout, batch_path)

@@ -132,3 +132,12 @@ def test_quarantine_rewrite_replaces(spark, layout):
     assert sinks.read_quarantine(spark, path).count() == 2
     assert not sinks.write_quarantine(rejected.where(F.lit(False)), layout.root + "/empty")
     assert sinks.read_quarantine(spark, layout.root + "/empty") is None
+
+
+def test_clean_rerun_of_a_date_empties_its_quarantine(spark, layout):
+    rejected = nightly.quarantine_rows(nightly.typed_batch(bronze.scan_payloads(spark, layout.bronze)))
+    days = [r.ingest_date for r in rejected.select("ingest_date").distinct().collect()]
+    sinks.write_quarantine(rejected, layout.quarantine, days)
+    assert sinks.read_quarantine(spark, layout.quarantine).count() == 2
+    sinks.write_quarantine(rejected.where(F.lit(False)), layout.quarantine, days)
+    assert sinks.read_quarantine(spark, layout.quarantine).count() == 0
