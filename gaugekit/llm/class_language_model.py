@@ -125,8 +125,8 @@ def exchange_clusters(counts: np.ndarray, classes: int, sweeps: int = SWEEPS) ->
     order = np.argsort(-counts.sum(1), kind="stable")
     of = np.empty(n, np.int64)
     of[order] = np.arange(n) % classes
-    member = np.eye(classes)[of]
-    table = member.T @ counts @ member
+    member = np.eye(classes, dtype=counts.dtype)[of]
+    table = (member.T @ counts @ member).astype(float)
     for _ in range(sweeps):
         moved = 0
         for item in order:
@@ -185,6 +185,7 @@ def fit(training: DataFrame, counts: DataFrame) -> ClassModel:
     follow = np.zeros((_ITEMS, _ITEMS), np.float32)
     code = pairs["pair"].to_numpy(np.int64)
     follow[code // _ITEMS, code % _ITEMS] = pairs["n"].to_numpy()
+    del pairs, code
     classes = exchange_clusters(follow, CLASSES)
     member = np.eye(CLASSES, dtype=np.float32)[classes]
     table = (member.T @ (follow @ member)).astype(float)
