@@ -18,14 +18,13 @@ def components(links: DataFrame) -> DataFrame:
     labels = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("a"), F.min("b")).alias("component")), "labels")
     while True:
         around = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("component").alias("near"))
-        lower = labels.join(around, labels["node"] == around["a"]).select("node", F.least("component", "near").alias("component"))
+        lower = labels.join(around, labels["node"] == around["a"]).select("node", F.col("component").alias("old"), F.least("component", "near").alias("component"))
         own = labels.select(F.col("node").alias("label"), F.col("component").alias("further"))
-        jumped = lower.join(own, lower["component"] == own["label"]).select("node", F.least("component", "further").alias("component"))
+        jumped = lower.join(own, lower["component"] == own["label"]).select("node", "old", F.least("component", "further").alias("component"))
         after = materialize(jumped, "labels")
-        before = labels.withColumnRenamed("component", "old")
-        changed = after.join(before, "node").filter(F.col("old") != F.col("component")).limit(1).count()
+        settled = after.filter("old <> component").isEmpty()
         discard(labels)
         labels = after
-        if not changed:
+        if settled:
             discard(both)
-            return labels
+            return labels.select("node", "component")

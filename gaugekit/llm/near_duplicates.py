@@ -3,9 +3,9 @@
 A document is its five-word shingles weighted by TF-IDF. Improved consistent weighted sampling draws
 samples such that two documents share one with a probability equal to their weighted Jaccard
 similarity. Samples are banded; documents that agree on a band are candidates. Exact copies are set
-aside first. In each round every candidate is compared with one leader of its bucket, so a bucket
-gives as many pairs as rows and never all pairs; buckets whose documents are not yet in one group
-get another leader in the next round, until a round finds no new link. Every link is confirmed by
+aside first. In each round every candidate is compared with a few leaders of its bucket, so the pairs
+of a bucket grow with its rows and not with their square; documents that are not yet in one group
+meet other leaders in the next round, until a round finds no new link. Every link is confirmed by
 the exact weighted Jaccard similarity.
 """
 
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugekit.llm import text_arrays as ta
@@ -35,6 +35,10 @@ PRIOR_DOCUMENTS = 1_000
 #: Pairs whose samples agree on less than this share are not worth an exact comparison.
 LEAST_AGREEMENT = 0.5
 
+#: Documents of a bucket that all others in it are compared with in one round. Buckets of up to one
+#: more are compared in full.
+LEADERS = 16
+
 _SKETCH_BITS = 16
 _SKETCH_ROWS = 2
 _SEEDS = ta.mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -121,6 +125,11 @@ def samples(hashes: np.ndarray, weights: np.ndarray, bounds: np.ndarray) -> np.n
     return out
 
 
+def _short(drawn: np.ndarray) -> np.ndarray:
+    """One byte of each sample: equal samples stay equal, and others rarely become so."""
+    return (drawn.view(np.uint32) * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8)
+
+
 def _signatures(docs: DataFrame, weights: Weights) -> DataFrame:
     """doc_id, digest of the text, samples, and band keys (none for a text without words)."""
 
@@ -137,7 +146,7 @@ def _signatures(docs: DataFrame, weights: Weights) -> DataFrame:
                     [
                         batch.column(0).slice(start, len(texts)),
                         pa.array([hashlib.blake2b(t.encode(), digest_size=16).digest() for t in texts]),
-                        pa.array([d.tobytes() for d in drawn]),
+                        pa.array([d.tobytes() for d in _short(drawn)]),
                         pa.array(bands, pa.list_(pa.int64())),
                     ],
                     names=["doc_id", "digest", "samples", "bands"],
@@ -173,16 +182,21 @@ def weighted_jaccard(a: bytes, b: bytes) -> float:
 
 
 def _keep_pairs(pairs: DataFrame, kind: str, test) -> DataFrame:
-    """Pairs (a, b) for which test(x, y) holds; x and y are columns of the given kind."""
+    """Pairs (a, b) that test(xs, ys) marks; xs and ys are arrays of the given kind."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = [test(x.as_buffer(), y.as_buffer()) for x, y in zip(batch.column(2), batch.column(3), strict=True)]
-            yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
+            if batch.num_rows:
+                yield batch.select([0, 1]).filter(pa.array(test(batch.column(2), batch.column(3)), pa.bool_()))
 
     return pairs.select("a", "b", f"{kind}_a", f"{kind}_b").mapInArrow(run, "a long, b long")
 
 
+def _agree(xs: pa.Array, ys: pa.Array) -> np.ndarray:
+    left, right = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, BANDS * ROWS) for x in (xs, ys))
+    return (left == right).mean(1) >= LEAST_AGREEMENT
+
+
 def _with_both(pairs: DataFrame, table: DataFrame, kind: str) -> DataFrame:
     for end in ("a", "b"):
         pairs = pairs.join(table.select(F.col("doc_id").alias(end), F.col(kind).alias(f"{kind}_{end}")), end)
@@ -210,34 +224,29 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     wanted = rows.select("doc_id").distinct()
     sets = materialize(_shingle_sets(texts.join(wanted, "doc_id", "left_semi"), weights), "shingles")
 
-    def agree(x, y) -> bool:
-        return np.mean(np.frombuffer(x, np.uint32) == np.frombuffer(y, np.uint32)) >= LEAST_AGREEMENT
-
-    def alike(x, y) -> bool:
-        return weighted_jaccard(x, y) >= similarity
+    def alike(xs: pa.Array, ys: pa.Array) -> list[bool]:
+        return [weighted_jaccard(x.as_buffer(), y.as_buffer()) >= similarity for x, y in zip(xs, ys, strict=True)]
 
-    copies = members.filter("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     links, groups, turn = None, None, 0
     while True:
         told = rows.withColumn("group", F.col("doc_id")) if groups is None else (
             rows.join(groups, rows["doc_id"] == groups["node"], "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("group"))
         )
-        order = F.struct(F.xxhash64(F.lit(turn), "doc_id").alias("order"), F.col("doc_id").alias("leader"), F.col("group").alias("leading"))
-        leaders = told.groupBy("bucket").agg(F.min(order).alias("l")).select("bucket", "l.leader", "l.leading")
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64(F.lit(turn), "doc_id"), "doc_id"))
+        leaders = told.withColumn("place", place).filter(F.col("place") <= LEADERS).select("bucket", F.col("doc_id").alias("leader"), F.col("group").alias("leading"))
         pairs = told.join(leaders, "bucket").filter("group <> leading").select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
-        near = _keep_pairs(_with_both(pairs.distinct(), signed, "samples"), "samples", agree)
+        near = _keep_pairs(_with_both(pairs.distinct(), signed, "samples"), "samples", _agree)
         found = materialize(_keep_pairs(_with_both(near, sets, "items"), "items", alike), "links")
-        if not found.limit(1).count():
+        if found.isEmpty():
             break
         links = found if links is None else links.unionAll(found)
         groups = components(links)
         turn += 1
     discard(sets)
     discard(rows)
-    links = copies if links is None else links.unionAll(copies)
-    whole = components(links)
-    ids = members.select("doc_id").distinct()
-    return ids.join(whole, ids["doc_id"] == whole["node"], "left").select("doc_id", F.coalesce("component", "doc_id").alias("group_id"))
+    if groups is None:
+        return members.select("doc_id", F.col("first").alias("group_id"))
+    return members.join(groups, members["first"] == groups["node"], "left").select("doc_id", F.coalesce("component", "first").alias("group_id"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
