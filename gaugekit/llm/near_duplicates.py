@@ -219,8 +219,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     members = materialize(signed.select("doc_id", "digest").join(first, "digest").select("doc_id", "first").distinct(), "members")
     originals = signed.join(members.filter("doc_id = first").select("doc_id"), "doc_id", "left_semi")
     rows = originals.select(F.explode("bands").alias("bucket"), "doc_id").distinct()
-    shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
-    rows = materialize(rows.join(shared, "bucket", "left_semi"), "buckets")
+    shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    rows = materialize(rows.join(shared, "bucket"), "buckets")
     wanted = rows.select("doc_id").distinct()
     sets = materialize(_shingle_sets(texts.join(wanted, "doc_id", "left_semi"), weights), "shingles")
 
@@ -242,6 +242,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
         links = found if links is None else links.unionAll(found)
         groups = components(links)
         turn += 1
+        if turn == 1:  # smaller buckets have been compared in full
+            large = materialize(rows.filter(F.col("n") > LEADERS + 1), "buckets")
+            needed = materialize(sets.join(large.select("doc_id").distinct(), "doc_id", "left_semi"), "shingles")
+            discard(rows)
+            discard(sets)
+            rows, sets = large, needed
+            if rows.isEmpty():
+                break
     discard(sets)
     discard(rows)
     if groups is None:
