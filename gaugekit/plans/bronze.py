@@ -40,8 +40,11 @@ def bronze_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bronze_partition_scan(spark: SparkSession, tables_dir: str, run_date: str = "") -> DataFrame:
     """Scan only one run's ingest-date folder; empty means the newest."""
-    root = _landed(spark, tables_dir, "bronze-partition-scan")
-    day = bronze.partition_dates(spark, root)[-1] if not run_date else run_date
+    root = new_run_folder(spark, "bronze-partition-scan") + "/bronze/readings"
+    payloads = _payloads(spark, tables_dir)
+    wanted = payloads.where(F.col("ingest_date") == F.lit(run_date).cast("date")) if run_date else bronze.newest_payloads(payloads)
+    bronze.land_payloads(wanted, root)
+    day = run_date or bronze.partition_dates(spark, root)[-1]
     return _scan_summary(bronze.scan_partition(spark, root, day))
 
 

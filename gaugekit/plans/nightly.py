@@ -35,7 +35,7 @@ from gaugekit.settings import DEFAULT_SPEC, SeriesSpec
 from gaugekit.sources import bronze, sinks
 from gaugekit.sources.schemas import GOLD, GOLD_COLUMNS, QUARANTINE_COLUMNS, SILVER_COLUMNS
 from gaugekit.sources.tables import read_table, spread
-from gaugekit.sources.workspace import new_run_folder, path_exists
+from gaugekit.sources.workspace import new_run_folder, path_exists, remove_own_folder
 
 
 @dataclass(frozen=True)
@@ -115,22 +115,16 @@ def clean_batches(typed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFram
 
 def merge_into_silver(spark: SparkSession, layout: Layout, batch_path: str) -> None:
     """Upsert a staged batch into silver, rewriting only the touched days."""
+    sinks.finish_publish(spark, layout.silver)
     batch = spark.read.parquet(batch_path).select(*SILVER_COLUMNS)
     if not path_exists(spark, layout.silver):
         sinks.create_silver(batch, layout.silver)
         return
-    per_day = batch.groupBy(utc_date(F.col("date_time")).alias("d")).count().collect()
-    days = sorted(r["d"] for r in per_day if r["d"] is not None)
+    days = touched_days(batch)
     if not days:
         return
-    stored_days = sinks.read_silver_for_days(spark, layout.silver, days)
-    stored = stored_days.select(*SILVER_COLUMNS)
-    stored_rows = stored_days.count()
-    merged = incremental.upsert(stored, batch)
-    sinks.publish_days(
-        spark, merged, layout.silver, layout.staging("merge"),
-        days=len(days), row_count=stored_rows + sum(r["count"] for r in per_day),
-    )
+    stored = sinks.read_silver_for_days(spark, layout.silver, days).select(*SILVER_COLUMNS)
+    sinks.publish_days(incremental.upsert(stored, batch), layout.silver, layout.staging("merge"))
 
 
 def touched_days(batch: DataFrame) -> list[dt.date]:
@@ -173,16 +167,18 @@ def refine_step(spark: SparkSession, layout: Layout, run_date: str | dt.date | N
     if day is None:
         return RunState(None, None)
     payloads = bronze.scan_payloads(spark, layout.bronze).where(F.col("ingest_date") == F.lit(day))
-    typed = stage(typed_batch(payloads), layout.staging("typed"))
+    typed_path, batch_path = layout.staging("typed"), layout.staging("batch")
+    typed = stage(typed_batch(payloads), typed_path)
     sinks.write_quarantine(quarantine_rows(typed), layout.quarantine, [day])
-    batch_path = layout.staging("batch")
     clean_batch(typed, spec).write.mode("overwrite").parquet(batch_path)
+    remove_own_folder(spark, typed_path)
     merge_into_silver(spark, layout, batch_path)
     return RunState(day, batch_path)
 
 
 def publish_step(spark: SparkSession, layout: Layout, spec: SeriesSpec = DEFAULT_SPEC) -> None:
     """Alerts and gold from all of silver, then the mark, strictly last."""
+    sinks.finish_publish(spark, layout.silver)
     silver = sinks.read_silver(spark, layout.silver)
     sequence.flatline_alerts(silver, spec).drop("run_start").write.mode("overwrite").parquet(layout.alerts)
     sinks.write_gold(summaries.daily_summary(silver, spec), layout.gold)
@@ -211,11 +207,13 @@ def backfill(spark: SparkSession, layout: Layout, dates_per_job: int = 92,
     for start in range(0, len(dates), max(1, dates_per_job)):
         group = dates[start:start + dates_per_job]
         payloads = bronze.scan_payloads(spark, layout.bronze).where(F.col("ingest_date").isin(group))
-        typed = stage(typed_batch(payloads), layout.staging("typed"))
+        typed_path, batch_path = layout.staging("typed"), layout.staging("batch")
+        typed = stage(typed_batch(payloads), typed_path)
         sinks.write_quarantine(quarantine_rows(typed), layout.quarantine, group)
-        batch_path = layout.staging("batch")
         clean_batches(typed, spec).write.mode("overwrite").parquet(batch_path)
         merge_into_silver(spark, layout, batch_path)
+        remove_own_folder(spark, typed_path)
+        remove_own_folder(spark, batch_path)
         newest = incremental.watermark(sinks.read_silver(spark, layout.silver), spec).first()
         if newest is not None:
             sinks.write_mark(spark, layout.mark, newest["last_loaded"])
@@ -229,6 +227,7 @@ def refresh_gold_days(spark: SparkSession, layout: Layout, batch_path: str,
     untouched rows plus recomputed touched pairs and published with dynamic
     partition overwrite. Other days are not rewritten.
     """
+    sinks.finish_publish(spark, layout.gold)
     batch = spark.read.parquet(batch_path)
     pairs = batch.select(*spec.key, utc_date(F.col(spec.time)).alias("date")).distinct()
     days = touched_days(batch)
@@ -241,16 +240,17 @@ def refresh_gold_days(spark: SparkSession, layout: Layout, batch_path: str,
     fresh = summaries.daily_summary(touched, spec).select(*GOLD_COLUMNS)
     old = spark.read.schema(GOLD).parquet(layout.gold).where(F.col("date").isin(days)).select(*GOLD_COLUMNS)
     kept = old.join(pairs, on=[*spec.key, "date"], how="left_anti")
-    sinks.publish_gold_days(spark, kept.unionByName(fresh), layout.gold, layout.staging("gold"))
+    sinks.publish(kept.unionByName(fresh), layout.gold, layout.staging("gold"), "date")
 
 
 # -- jobs over the input tables ----------------------------------------------
 
 
-def _prepare(spark: SparkSession, tables_dir: str, purpose: str) -> Layout:
-    """A fresh deployment holding the landed payloads and the stored silver."""
+def _prepare(spark: SparkSession, tables_dir: str, purpose: str, every_date: bool = False) -> Layout:
+    """A fresh deployment holding the stored silver and the payloads of the newest night, or of all."""
     layout = new_layout(spark, purpose)
-    bronze.land_payloads(read_table(spark, tables_dir, "gauge_payloads"), layout.bronze)
+    payloads = read_table(spark, tables_dir, "gauge_payloads")
+    bronze.land_payloads(payloads if every_date else bronze.newest_payloads(payloads), layout.bronze)
     sinks.create_silver(read_table(spark, tables_dir, "silver_readings"), layout.silver)
     return layout
 
@@ -272,7 +272,7 @@ def refine_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refine_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed date replayed in order over the stored silver."""
-    layout = _prepare(spark, tables_dir, "refine-backfill")
+    layout = _prepare(spark, tables_dir, "refine-backfill", every_date=True)
     backfill(spark, layout)
     return sinks.read_silver(spark, layout.silver)
 
@@ -291,7 +291,7 @@ def gold_refresh_touched_days(spark: SparkSession, tables_dir: str) -> DataFrame
 def quarantine_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest date's rejected rows, written twice, read back once."""
     layout = new_layout(spark, "quarantine")
-    bronze.land_payloads(read_table(spark, tables_dir, "gauge_payloads"), layout.bronze)
+    bronze.land_payloads(bronze.newest_payloads(read_table(spark, tables_dir, "gauge_payloads")), layout.bronze)
     day = bronze.partition_dates(spark, layout.bronze)[-1]
     payloads = bronze.scan_payloads(spark, layout.bronze).where(F.col("ingest_date") == F.lit(day))
     rejected = quarantine_rows(typed_batch(payloads))

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugekit.settings import DEFAULT_SPEC
 from gaugekit.sources.schemas import BRONZE_TEXT
 from gaugekit.sources.tables import use_utc
 
@@ -26,12 +27,13 @@ def land_payloads(payloads: DataFrame, root: str) -> None:
     Landing a table again replaces the files of each ingest date it holds
     and leaves other dates alone.
     """
-    from gaugekit.sources.sinks import spread_by_partition
+    from gaugekit.sources.sinks import partition_sizes, spread_by_partition
 
-    dates = payloads.groupBy("ingest_date").count().collect()
+    # Sized by readings: a payload holds up to the fetch cap.
+    sizes = {day: n * DEFAULT_SPEC.fetch_cap for day, n in partition_sizes(payloads, "ingest_date").items()}
     rows = payloads.select("payload_id", "source_file", "fetched_at", "items", "ingest_date")
     (
-        spread_by_partition(rows, "ingest_date", len(dates), None, ("payload_id",))
+        spread_by_partition(rows, "ingest_date", sizes, ("payload_id",))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", 1)
@@ -42,6 +44,12 @@ def land_payloads(payloads: DataFrame, root: str) -> None:
     )
 
 
+def newest_payloads(payloads: DataFrame) -> DataFrame:
+    """Payloads of the newest ingest date; the date is a filter that the scan can use."""
+    newest = payloads.agg(F.max("ingest_date")).first()[0]
+    return payloads.where(F.col("ingest_date") == F.lit(newest))
+
+
 def scan_payloads(spark: SparkSession, root: str) -> DataFrame:
     """All landed payloads with text leaves; ingest_date from the folder."""
     use_utc(spark)
@@ -106,12 +114,11 @@ def land_feed(feed: DataFrame, root: str) -> None:
     This is the layout a delivery landing zone has, and what the streaming
     jobs read: each ingest date's files appear together.
     """
-    from gaugekit.sources.sinks import spread_by_partition
+    from gaugekit.sources.sinks import partition_sizes, spread_by_partition
 
-    dates = feed.groupBy("ingest_date").count().collect()
-    rows = sum(r["count"] for r in dates)
+    sizes = partition_sizes(feed, "ingest_date")
     (
-        spread_by_partition(feed, "ingest_date", len(dates), rows, ("payload_id", "item_pos"))
+        spread_by_partition(feed, "ingest_date", sizes, ("payload_id", "item_pos"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ingest_date")

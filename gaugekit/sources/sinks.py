@@ -34,24 +34,82 @@ STORED_SILVER = T.StructType([*SILVER.fields, T.StructField(DAY_COLUMN, T.DateTy
 ROWS_PER_FILE = 2_000_000
 
 
-def spread_by_partition(df: DataFrame, part_col: str, parts: int, rows: int | None,
+def partition_sizes(df: DataFrame, part_col: str) -> dict:
+    """Rows of each partition value (a day); one row per value reaches the driver."""
+    return {r[0]: r[1] for r in df.groupBy(part_col).count().collect()}
+
+
+def spread_by_partition(df: DataFrame, part_col: str, sizes: dict,
                         salt_cols: tuple[str, ...] = ("station_id", "date_time")) -> DataFrame:
     """Arrange rows so each partition value is written by its own task(s).
 
-    ``parts`` is the number of partition values (days) and ``rows`` the row
-    count when known. Rows of a partition value are salted by a hash of the
-    series key into as many files as its size needs. Small days share tasks,
-    two per core; beyond that the task count follows the rows, without an
-    upper limit, so the size of a task does not grow with the data.
+    ``sizes`` holds the rows of each partition value. A value with more than
+    ROWS_PER_FILE rows is salted by a hash of the series key into as many
+    files as its own size needs, however small the others are. Small values
+    share tasks, two per core; beyond that the task count follows the rows,
+    without an upper limit, so the size of a task does not grow with the data.
     """
-    files = max(1, math.ceil((rows or 0) / (max(parts, 1) * ROWS_PER_FILE)))
+    files = {value: math.ceil(n / ROWS_PER_FILE) for value, n in sizes.items()}
     slots = 2 * df.sparkSession.sparkContext.defaultParallelism
-    by_rows = math.ceil((rows or 0) / ROWS_PER_FILE)
-    tasks = max(1, min(max(parts, 1) * files, max(slots, by_rows)))
-    salt = F.pmod(F.xxhash64(*salt_cols), F.lit(files)) if files > 1 else F.lit(0)
+    tasks = max(1, min(sum(files.values()), max(slots, 2 * math.ceil(sum(sizes.values()) / ROWS_PER_FILE))))
+    large = [F.lit(x) for value, n in files.items() if n > 1 and value is not None for x in (value, n)]
+    salt = F.lit(0)
+    if large:
+        salt = F.pmod(F.xxhash64(*salt_cols), F.coalesce(F.create_map(*large)[F.col(part_col)], F.lit(1)))
     return df.withColumn("_file", salt).repartition(tasks, part_col, "_file").drop("_file")
 
 
+def publish(rows: DataFrame, path: str, staging: str, part_col: str | None = None) -> None:
+    """Replace a stored table, or only its partitions that ``rows`` holds, so that a stop loses nothing.
+
+    ``rows`` may be derived from ``path`` itself. It is first written to
+    ``staging``, a new folder of this run; then a note beside the table names
+    that copy for as long as the table is being replaced. After a stop in
+    between, :func:`finish_publish` completes the replacement from the copy.
+    """
+    spark = rows.sparkSession
+    rows.write.mode("overwrite").parquet(staging)
+    note = {"staging": staging, "part_col": part_col, "schema": rows.schema.jsonValue()}
+    write_text_file(spark, _note(path), json.dumps(note))
+    _replace(spark, path, **note)
+    write_text_file(spark, _note(path), "")
+    remove_own_folder(spark, staging)
+
+
+def finish_publish(spark: SparkSession, path: str) -> None:
+    """Complete a replacement of ``path`` that an earlier run was stopped in.
+
+    Every job that changes a table calls this before it reads it. A note that
+    was itself cut off dates from before the table was touched and is ignored.
+    """
+    try:
+        note = json.loads(read_text_file(spark, _note(path)) or "null")
+    except ValueError:
+        return
+    if note:
+        _replace(spark, path, **note)
+        write_text_file(spark, _note(path), "")
+
+
+def _note(path: str) -> str:
+    return f"{path.rstrip('/')}.replacing.json"
+
+
+def _replace(spark: SparkSession, path: str, staging: str, part_col: str | None, schema: dict) -> None:
+    staged = spark.read.schema(T.StructType.fromJson(schema)).parquet(staging)
+    if part_col is None:
+        staged.write.mode("overwrite").parquet(path)
+    elif sizes := partition_sizes(staged, part_col):
+        salt_cols = tuple(c for c in staged.columns if c != part_col)
+        (
+            spread_by_partition(staged, part_col, sizes, salt_cols)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(part_col)
+            .parquet(path)
+        )
+
+
 def write_quarantine(rejected: DataFrame, path: str, run_dates: Iterable[dt.date] = ()) -> bool:
     """Replace the quarantine partitions of a run's ingest dates.
 
@@ -63,12 +121,11 @@ def write_quarantine(rejected: DataFrame, path: str, run_dates: Iterable[dt.date
     spark = rejected.sparkSession
     if days := [(day,) for day in run_dates]:
         rejected = rejected.unionByName(spark.createDataFrame(days, "ingest_date date"), allowMissingColumns=True)
-    dates = rejected.groupBy("ingest_date").count().collect()
-    if not dates:
+    sizes = partition_sizes(rejected, "ingest_date")
+    if not sizes:
         return False
-    rows = sum(r["count"] for r in dates)
     (
-        spread_by_partition(rejected, "ingest_date", len(dates), rows, ("payload_id", "item_pos"))
+        spread_by_partition(rejected, "ingest_date", sizes, ("payload_id", "item_pos"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ingest_date")
@@ -90,10 +147,8 @@ def _with_day(readings: DataFrame) -> DataFrame:
 def create_silver(readings: DataFrame, path: str) -> None:
     """Write a whole silver table, partitioned by the UTC reading date."""
     dated = _with_day(readings)
-    days = dated.groupBy(DAY_COLUMN).count().collect()
-    rows = sum(r["count"] for r in days)
     (
-        spread_by_partition(dated, DAY_COLUMN, len(days), rows)
+        spread_by_partition(dated, DAY_COLUMN, partition_sizes(dated, DAY_COLUMN))
         .write.mode("overwrite")
         .partitionBy(DAY_COLUMN)
         .parquet(path)
@@ -150,30 +205,9 @@ def read_silver_for_days(spark: SparkSession, path: str, days) -> DataFrame:
     return spark.read.schema(STORED_SILVER).option("basePath", path).parquet(*folders)
 
 
-def publish_days(spark: SparkSession, rows: DataFrame, path: str, staging: str,
-                 days: int | None = None, row_count: int | None = None) -> None:
-    """Replace the day partitions present in ``rows`` inside ``path``.
-
-    ``rows`` may be derived from ``path`` itself; it is first materialised
-    in ``staging`` (a folder this run owns), then copied over with dynamic
-    partition overwrite, and the staging folder is removed afterwards.
-    ``days`` and ``row_count`` size the write when the caller knows them.
-    """
-    (
-        spread_by_partition(_with_day(rows), DAY_COLUMN, days or 0, row_count)
-        .write.mode("overwrite")
-        .partitionBy(DAY_COLUMN)
-        .parquet(staging)
-    )
-    staged = spark.read.parquet(staging)
-    (
-        spread_by_partition(staged, DAY_COLUMN, days or 0, row_count)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY_COLUMN)
-        .parquet(path)
-    )
-    remove_own_folder(spark, staging)
+def publish_days(rows: DataFrame, path: str, staging: str) -> None:
+    """Replace the day partitions of silver that ``rows`` holds."""
+    publish(_with_day(rows), path, staging, DAY_COLUMN)
 
 
 def write_gold(gold: DataFrame, path: str) -> None:
@@ -183,26 +217,8 @@ def write_gold(gold: DataFrame, path: str) -> None:
 
 def write_gold_by_day(gold: DataFrame, path: str) -> None:
     """Replace the whole gold table, partitioned by day for later day refreshes."""
-    days = gold.select("date").distinct().count()
-    spread_by_partition(gold, "date", days, None, ("station_id",)).write.mode("overwrite").partitionBy(
-        "date"
-    ).parquet(path)
-
-
-def publish_gold_days(spark: SparkSession, gold_rows: DataFrame, path: str, staging: str) -> None:
-    """Replace only the gold partitions (days) present in ``gold_rows``."""
-    days = gold_rows.select("date").distinct().count()
-    spread_by_partition(gold_rows, "date", days, None, ("station_id",)).write.mode(
-        "overwrite"
-    ).partitionBy("date").parquet(staging)
-    (
-        spread_by_partition(spark.read.parquet(staging), "date", days, None, ("station_id",))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(path)
-    )
-    remove_own_folder(spark, staging)
+    sized = spread_by_partition(gold, "date", partition_sizes(gold, "date"), ("station_id",))
+    sized.write.mode("overwrite").partitionBy("date").parquet(path)
 
 
 def write_mark(spark: SparkSession, path: str, last_loaded: str) -> None:

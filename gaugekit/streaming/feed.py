@@ -39,30 +39,15 @@ def merge_resolved(spark: SparkSession, resolved_path: str, valid: DataFrame, st
     days the new rows touch are rewritten.
     """
     day = sinks.DAY_COLUMN
-    fresh = valid.select(*RESOLVED_COLUMNS).withColumn(day, utc_date(F.col("date_time")))
-    fresh.write.mode("overwrite").parquet(staging + "/in")
-    fresh = spark.read.parquet(staging + "/in")
-    if not path_exists(spark, resolved_path):
-        best = cleaning.dedup_latest_ingest(fresh, spec)
-        days = fresh.select(day).distinct().count()
-        sinks.spread_by_partition(best, day, days, None).write.mode("overwrite").partitionBy(day).parquet(
-            resolved_path
-        )
-        remove_own_folder(spark, staging)
-        return
-    days = [r[0] for r in fresh.select(day).distinct().collect()]
-    stored = spark.read.parquet(resolved_path).where(F.col(day).isin(days)).select(*RESOLVED_COLUMNS, day)
-    best = cleaning.dedup_latest_ingest(stored.unionByName(fresh), spec)
-    sinks.spread_by_partition(best, day, len(days), None).write.mode("overwrite").partitionBy(day).parquet(
-        staging + "/out"
-    )
-    (
-        sinks.spread_by_partition(spark.read.parquet(staging + "/out"), day, len(days), None)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day)
-        .parquet(resolved_path)
-    )
+    sinks.finish_publish(spark, resolved_path)
+    rows = valid.select(*RESOLVED_COLUMNS).withColumn(day, utc_date(F.col("date_time")))
+    rows.write.mode("overwrite").parquet(staging + "/in")
+    rows = spark.read.schema(rows.schema).parquet(staging + "/in")
+    if path_exists(spark, resolved_path):
+        days = [r[0] for r in rows.select(day).distinct().collect()]
+        stored = spark.read.schema(rows.schema).parquet(resolved_path).where(F.col(day).isin(days))
+        rows = stored.unionByName(rows)
+    sinks.publish(cleaning.dedup_latest_ingest(rows, spec), resolved_path, staging + "/out", day)
     remove_own_folder(spark, staging)
 
 
@@ -114,8 +99,8 @@ def run_daily_counts_stream(spark: SparkSession, landing: str, root: str,
     table = f"{root}/daily_row_counts"
 
     def handle(changed: DataFrame, epoch_id: int) -> None:
+        sinks.finish_publish(spark, table)
         changed = changed.select("date", "rows", "late_rows")
-        staging = f"{root}/_staging/epoch-{epoch_id}"
         if path_exists(spark, table):
             stored = spark.read.parquet(table)
             touched = changed.select(F.col("date").alias("_d"))
@@ -123,9 +108,7 @@ def run_daily_counts_stream(spark: SparkSession, landing: str, root: str,
             merged = kept.unionByName(changed)
         else:
             merged = changed
-        merged.write.mode("overwrite").parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").parquet(table)
-        remove_own_folder(spark, staging)
+        sinks.publish(merged, table, f"{root}/_staging/epoch-{epoch_id}")
 
     query = (
         daily_counts_stream(_feed_stream(spark, landing), spec)

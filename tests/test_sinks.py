@@ -5,6 +5,9 @@ The readings below are made up for the test.
 
 import datetime as dt
 import os
+import shutil
+
+import pytest
 
 from gaugekit.sources import sinks
 from gaugekit.sources.tables import spread
@@ -50,3 +53,38 @@ def test_spread_gives_small_inputs_one_partition_per_core(spark):
     wide = spark.range(0, 1000, numPartitions=cores + 3)
     assert spread(wide).rdd.getNumPartitions() == cores + 3
     assert sorted(r.value for r in spread(df).select("value").collect()) == [float(i) for i in range(100)]
+
+
+def test_one_large_day_among_small_ones_is_split(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_FILE", 50)
+    df = spark.createDataFrame(rows(1, 400) + rows(12, 1)[1:], SILVER)
+    path = new_run_folder(spark, "test-hot-day") + "/silver"
+    sinks.create_silver(df, path)
+    folder = path.removeprefix("file:")
+    count = {d: len([f for f in os.listdir(f"{folder}/{d}") if f.endswith(".parquet")]) for d in os.listdir(folder) if "=" in d}
+    assert count.pop(f"{sinks.DAY_COLUMN}=2026-07-01") >= 3
+    assert set(count.values()) == {1}
+
+
+@pytest.mark.parametrize("note_cut_off", [False, True])
+def test_a_stopped_publish_loses_no_rows(spark, monkeypatch, note_cut_off):
+    root = new_run_folder(spark, "test-stop")
+    path, folder = root + "/silver", root.removeprefix("file:") + "/silver"
+    stored = spark.createDataFrame(rows(3, 10), SILVER)
+    sinks.create_silver(stored, path)
+
+    def stop(*args, **kwargs):
+        if not note_cut_off:
+            shutil.rmtree(f"{folder}/{sinks.DAY_COLUMN}=2026-07-02")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(sinks, "_replace", stop)
+        day = sinks.read_silver_for_days(spark, path, [dt.date(2026, 7, 2)]).select(*stored.columns)
+        with pytest.raises(RuntimeError):
+            sinks.publish_days(day, path, root + "/staging")
+    if note_cut_off:
+        sinks.write_text_file(spark, sinks._note(path), '{"staging": "')
+    sinks.finish_publish(spark, path)
+    sinks.finish_publish(spark, path)
+    assert sorted(sinks.read_silver(spark, path).collect()) == sorted(stored.collect())
