@@ -38,6 +38,9 @@ LEAST_AGREEMENT = 0.5
 #: Documents of a bucket that all others in it are compared with in one round. Buckets of up to one
 #: more are compared in full.
 LEADERS = 16
+#: Leaders of larger buckets in the first round. They join most copies of one text, and later rounds
+#: compare only documents that are still apart.
+FIRST_LEADERS = 4
 
 _SKETCH_BITS = 16
 _SKETCH_ROWS = 2
@@ -233,16 +236,16 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
             rows.join(groups, rows["doc_id"] == groups["node"], "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("group"))
         )
         place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64(F.lit(turn), "doc_id"), "doc_id"))
-        leaders = told.withColumn("place", place).filter(F.col("place") <= LEADERS).select("bucket", F.col("doc_id").alias("leader"), F.col("group").alias("leading"))
+        most = F.when(F.col("n") > LEADERS + 1, FIRST_LEADERS).otherwise(LEADERS) if turn == 0 else F.lit(LEADERS)
+        leaders = told.withColumn("place", place).filter((F.col("place") <= LEADERS) & (F.col("place") <= most)).select("bucket", F.col("doc_id").alias("leader"), F.col("group").alias("leading"))
         pairs = told.join(leaders, "bucket").filter("group <> leading").select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
         near = _keep_pairs(_with_both(pairs.distinct(), signed, "samples"), "samples", _agree)
         found = materialize(_keep_pairs(_with_both(near, sets, "items"), "items", alike), "links")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionAll(found)
-        groups = components(links)
-        turn += 1
-        if turn == 1:  # smaller buckets have been compared in full
+        linked = not found.isEmpty()
+        if linked:
+            links = found if links is None else links.unionAll(found)
+            groups = components(links)
+        if turn == 0:  # smaller buckets have been compared in full
             large = materialize(rows.filter(F.col("n") > LEADERS + 1), "buckets")
             needed = materialize(sets.join(large.select("doc_id").distinct(), "doc_id", "left_semi"), "shingles")
             discard(rows)
@@ -250,6 +253,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
             rows, sets = large, needed
             if rows.isEmpty():
                 break
+        elif not linked:
+            break
+        turn += 1
     discard(sets)
     discard(rows)
     if groups is None:
