@@ -3,10 +3,11 @@
 A document is its five-word shingles weighted by TF-IDF. Improved consistent weighted sampling draws
 samples such that two documents share one with a probability equal to their weighted Jaccard
 similarity. Samples are banded; documents that agree on a band are candidates. Exact copies are set
-aside first. In each round every candidate is compared with a few leaders of its bucket, so the pairs
-of a bucket grow with its rows and not with their square; documents that are not yet in one group
-meet other leaders in the next round, until a round finds no new link. Every link is confirmed by
-the exact weighted Jaccard similarity.
+aside first. Small buckets are compared in full. In larger ones every document first meets a few
+leaders, which joins most copies of one text. What is then still apart is split by rare shingles: two
+documents can only be alike if they share one of their rarest, so a passage that many texts have in
+common does not bring them together. Within these parts all pairs from different groups are compared.
+Every link is confirmed by the exact weighted Jaccard similarity.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugekit.llm import text_arrays as ta
@@ -35,11 +36,10 @@ PRIOR_DOCUMENTS = 1_000
 #: Pairs whose samples agree on less than this share are not worth an exact comparison.
 LEAST_AGREEMENT = 0.5
 
-#: Documents of a bucket that all others in it are compared with in one round. Buckets of up to one
-#: more are compared in full.
+#: Documents of a bucket that all others in it are compared with at first. Buckets of up to one more
+#: are compared in full at once.
 LEADERS = 16
-#: Leaders of larger buckets in the first round. They join most copies of one text, and later rounds
-#: compare only documents that are still apart.
+#: The same for larger buckets of documents that share a band.
 FIRST_LEADERS = 4
 
 _SKETCH_BITS = 16
@@ -92,12 +92,17 @@ class Weights:
 
     def __init__(self, sketch: np.ndarray, documents: int):
         total = documents + PRIOR_DOCUMENTS
+        self._documents = sketch
         self._idf = (1 - np.log(np.maximum(sketch / total, COMMON_SHARE))).astype(np.float32)
 
     def __call__(self, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         idf = np.maximum.reduce([row[cells] for row, cells in zip(self._idf, _cells(hashes), strict=True)])
         return idf * (1 + np.log(counts)).astype(np.float32)
 
+    def documents(self, hashes: np.ndarray) -> np.ndarray:
+        """About how many documents have each shingle, and never fewer than do."""
+        return np.minimum.reduce([row[cells] for row, cells in zip(self._documents, _cells(hashes), strict=True)])
+
 
 def _uniform(bits: np.ndarray) -> np.ndarray:
     """Low 24 bits as a number between 0 and 1, neither included."""
@@ -184,6 +189,36 @@ def weighted_jaccard(a: bytes, b: bytes) -> float:
     return float(shared / (left["weight"].sum(dtype=np.float64) + right["weight"].sum(dtype=np.float64) - shared))
 
 
+def _rare_shingles(docs: DataFrame, weights: Weights, similarity: float) -> DataFrame:
+    """bucket, doc_id, total weight and core for the rarest shingles of each document.
+
+    Alike documents share at least `similarity` of the heavier one's weight and 2 * similarity /
+    (1 + similarity) of the lighter one's. Their rarest common shingle has all that at or after it in
+    the order of rarity, so it is among the heavier one's rows and among the lighter one's core rows.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, texts in ta.text_slices(batch, "text"):
+                hashes, counts, bounds = _counted(texts)
+                owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
+                order = np.lexsort((hashes, weights.documents(hashes), owners))
+                own = weights(hashes, counts).astype(np.float16).astype(float)[order]
+                before = np.concatenate([[0], np.cumsum(own)])
+                total = (before[bounds[1:]] - before[bounds[:-1]])[owners]
+                rest = (before[bounds[1:]][owners] - before[:-1]) / total + 1e-6
+                rare = np.flatnonzero(rest >= similarity)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(hashes[order][rare].view(np.int64)), batch.column(0).slice(start, len(texts)).take(pa.array(owners[rare])),
+                        pa.array(total[rare]), pa.array(rest[rare] >= 2 * similarity / (1 + similarity)),
+                    ],
+                    names=["bucket", "doc_id", "weight", "core"],
+                )
+
+    return docs.mapInArrow(run, "bucket long, doc_id long, weight double, core boolean")
+
+
 def _keep_pairs(pairs: DataFrame, kind: str, test) -> DataFrame:
     """Pairs (a, b) that test(xs, ys) marks; xs and ys are arrays of the given kind."""
 
@@ -206,6 +241,44 @@ def _with_both(pairs: DataFrame, table: DataFrame, kind: str) -> DataFrame:
     return pairs
 
 
+def _grouped(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """rows with the group that each document is in so far."""
+    if groups is None:
+        return rows.withColumn("group", F.col("doc_id"))
+    return rows.join(groups, rows["doc_id"] == groups["node"], "left").select(*rows.columns, F.coalesce("component", "doc_id").alias("group"))
+
+
+def _undecided(rows: DataFrame, possible: Column | None = None) -> DataFrame:
+    """Rows of buckets with documents of several groups, and n, the bucket's rows; possible is an aggregate that must hold."""
+    several = F.min("group") < F.max("group")
+    found = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), (several if possible is None else several & possible).alias("open"))
+    return rows.drop("n").join(found.filter("open").drop("open"), "bucket")
+
+
+def _leaders(rows: DataFrame, of_large: int) -> DataFrame:
+    """So many rows of each large bucket, and all but one at most of the others."""
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    most = F.when(F.col("n") > LEADERS + 1, of_large).otherwise(LEADERS)
+    return rows.withColumn("place", place).filter((F.col("place") <= LEADERS) & (F.col("place") <= most)).drop("place")
+
+
+def _outside_largest_group(rows: DataFrame) -> DataFrame:
+    """Rows that are not in the largest group of their bucket. Any two from different groups include one."""
+    sizes = rows.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("size"))
+    largest = sizes.groupBy("bucket").agg(F.max_by("group", F.struct("size", "group")).alias("largest"))
+    return rows.join(largest, "bucket").filter("group <> largest").drop("largest")
+
+
+def _pairs(rows: DataFrame, leaders: DataFrame, possible: str = "true") -> DataFrame:
+    """Pairs (a, b) of a row and a leader of its bucket that are in different groups."""
+    leading = leaders.select("bucket", *(F.col(c).alias(f"leading_{c}") for c in leaders.columns if c != "bucket"))
+    met = rows.join(leading, "bucket").filter("group <> leading_group").filter(possible)
+    return met.select(F.least("doc_id", "leading_doc_id").alias("a"), F.greatest("doc_id", "leading_doc_id").alias("b")).distinct()
+
+
+_LIGHTER_IS_CORE = "if(weight <= leading_weight, core, leading_core)"
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """doc_id and group_id, the smallest doc_id of its group, for every document.
 
@@ -230,32 +303,29 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     def alike(xs: pa.Array, ys: pa.Array) -> list[bool]:
         return [weighted_jaccard(x.as_buffer(), y.as_buffer()) >= similarity for x, y in zip(xs, ys, strict=True)]
 
-    links, groups, turn = None, None, 0
-    while True:
-        told = rows.withColumn("group", F.col("doc_id")) if groups is None else (
-            rows.join(groups, rows["doc_id"] == groups["node"], "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("group"))
-        )
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64(F.lit(turn), "doc_id"), "doc_id"))
-        most = F.when(F.col("n") > LEADERS + 1, FIRST_LEADERS).otherwise(LEADERS) if turn == 0 else F.lit(LEADERS)
-        leaders = told.withColumn("place", place).filter((F.col("place") <= LEADERS) & (F.col("place") <= most)).select("bucket", F.col("doc_id").alias("leader"), F.col("group").alias("leading"))
-        pairs = told.join(leaders, "bucket").filter("group <> leading").select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
-        near = _keep_pairs(_with_both(pairs.distinct(), signed, "samples"), "samples", _agree)
+    links, groups = None, None
+
+    def link(pairs: DataFrame) -> None:
+        nonlocal links, groups
+        near = _keep_pairs(_with_both(pairs, signed, "samples"), "samples", _agree)
         found = materialize(_keep_pairs(_with_both(near, sets, "items"), "items", alike), "links")
-        linked = not found.isEmpty()
-        if linked:
+        if not found.isEmpty():
             links = found if links is None else links.unionAll(found)
             groups = components(links)
-        if turn == 0:  # smaller buckets have been compared in full
-            large = materialize(rows.filter(F.col("n") > LEADERS + 1), "buckets")
-            needed = materialize(sets.join(large.select("doc_id").distinct(), "doc_id", "left_semi"), "shingles")
-            discard(rows)
-            discard(sets)
-            rows, sets = large, needed
-            if rows.isEmpty():
-                break
-        elif not linked:
-            break
-        turn += 1
+
+    told = _grouped(rows, None)
+    link(_pairs(told, _leaders(told, FIRST_LEADERS)))
+    apart = _undecided(_grouped(rows.filter(F.col("n") > LEADERS + 1), groups)).select("doc_id").distinct()
+    rare = materialize(_rare_shingles(texts.join(apart, "doc_id", "left_semi"), weights, similarity), "rare")
+    parts = materialize(_undecided(_grouped(rare, groups), F.max("core")), "parts")
+    discard(rare)
+    if not parts.isEmpty():
+        link(_pairs(parts, _leaders(parts, LEADERS), _LIGHTER_IS_CORE))
+        rest = materialize(_undecided(_grouped(parts.filter(F.col("n") > LEADERS + 1).drop("group"), groups), F.max("core")), "parts")
+        if not rest.isEmpty():
+            link(_pairs(rest, _outside_largest_group(rest), _LIGHTER_IS_CORE))
+        discard(rest)
+    discard(parts)
     discard(sets)
     discard(rows)
     if groups is None:

@@ -86,6 +86,14 @@ def test_near_duplicates_share_a_group(spark):
     assert groups == {5: 3, 3: 3, 8: 3, 9: 9, 10: 10, 11: 10}
 
 
+def test_near_duplicates_are_found_among_many_texts_on_one_template(spark):
+    template = prose(20, 352)
+    texts = {i: f"{template} {prose(100 + i, 48)}" for i in range(200)}
+    texts |= {1_000 + i: " ".join([*texts[i].split()[:367], prose(900 + i, 33)]) for i in range(40)}
+    groups = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(docs(spark, *texts.items())).collect()}
+    assert groups == {i: i % 1_000 for i in texts}
+
+
 def test_benchmark_item_is_found_inside_a_text(spark):
     item = prose(11, 30)
     items = spark.createDataFrame([(1, item), (2, prose(12, 25)), (3, ""), (4, None)], "item_id long, text string")
