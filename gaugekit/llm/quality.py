@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugekit.llm import text_arrays as ta
-from gaugekit.llm.labels import in_fold, labelled_sample
+from gaugekit.llm.labels import in_fold, labelled_sample, usable_labels
 
 #: Labelled documents of each class that training uses at most.
 SAMPLE_PER_CLASS = 5_000
@@ -101,24 +101,29 @@ class QualityModel:
     constants: np.ndarray
 
 
-def train(values: np.ndarray, good: np.ndarray) -> QualityModel:
-    """Fit both classes. One without examples takes the other's place, so all documents then score 0.5."""
+def train(values: np.ndarray, good: np.ndarray, sizes: np.ndarray | None = None) -> QualityModel:
+    """Fit both classes. One without examples takes the other's place, so all documents then score 0.5.
+
+    sizes: how many documents each class has, if values are only a sample of them.
+    """
     size = len(FEATURES)
     if not len(values):
         values, good = np.zeros((1, size)), np.zeros(1, int)
     centre, scale = values.mean(0), values.std(0) + 1e-3
     x = (values - centre) / scale
     groups = [x[good == k] if (good == k).any() else x for k in (0, 1)]
+    if sizes is None or len(np.unique(good)) < 2:
+        sizes = [len(g) for g in groups]
     own = [np.cov(g.T, bias=True) if len(g) > 1 else np.eye(size) for g in groups]
     pooled = sum(len(g) * c for g, c in zip(groups, own, strict=True)) / sum(map(len, groups))
     means, factors, constants = [], [], []
-    for group, cov in zip(groups, own, strict=True):
+    for group, cov, n in zip(groups, own, sizes, strict=True):
         cov = (1 - POOLING) * cov + POOLING * pooled
         cov = (1 - DIAGONAL) * cov + DIAGONAL * (np.diag(np.diag(cov)) + 0.1 * np.eye(size))
         factor = np.linalg.cholesky(cov)
         means.append(group.mean(0))
         factors.append(np.linalg.inv(factor))
-        constants.append(np.log(len(group)) - np.log(np.diag(factor)).sum())
+        constants.append(np.log(n) - np.log(np.diag(factor)).sum())
     return QualityModel(centre, scale, np.array(means), np.array(factors), np.array(constants))
 
 
@@ -132,7 +137,7 @@ def predict(values: np.ndarray, model: QualityModel) -> np.ndarray:
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: int = SAMPLE_PER_CLASS) -> QualityModel:
     """Train on at most per_class labelled documents of each class, none of them held out.
 
-    Only statistics reach the driver; texts are read by the executors.
+    How likely each class is beforehand comes from all labels and not from the sample. Only statistics reach the driver; texts are read by the executors.
     """
     schema = "label int, " + ", ".join(f"{f} double" for f in FEATURES)
 
@@ -143,7 +148,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", per_
                 yield pa.RecordBatch.from_arrays([label_part, *map(pa.array, statistics(texts).T)], names=["label", *FEATURES])
 
     rows = labelled_sample(docs, labels, label, per_class).mapInArrow(run, schema).toPandas().sort_values(["label", *FEATURES])
-    return train(rows[list(FEATURES)].to_numpy(), rows["label"].to_numpy())
+    sizes = dict(usable_labels(labels, label).groupBy("label").count().collect())
+    return train(rows[list(FEATURES)].to_numpy(), rows["label"].to_numpy(), np.array([sizes.get(k, 0) for k in (0, 1)]))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:

@@ -1,6 +1,7 @@
 """Text operators on small tables. All texts, pages and turns here are made up for the tests."""
 
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -125,6 +126,15 @@ def test_classifiers_tell_made_up_classes_apart():
     assert (scores[:40] > 0.5).all() and (scores[40:80] < 0.5).all() and 0 <= scores[80] <= 1
 
 
+def test_quality_prior_counts_all_labels_and_not_the_sample(spark):
+    table = docs(spark, *((i, prose(i, 40)) for i in range(80)))
+    labels = spark.createDataFrame([(i, int(i % 8 > 0)) for i in range(80)], "doc_id long, quality int")
+    model = quality.fit_quality(table, labels, per_class=5)
+    n = [sum(zlib.crc32(str(i).encode()) % 3 != 1 for i in range(80) if (i % 8 > 0) == k) for k in (False, True)]
+    prior = [c - np.log(np.diag(f)).sum() for c, f in zip(model.constants, model.factors, strict=True)]
+    assert np.exp(prior[1] - prior[0]) == pytest.approx(n[1] / n[0])
+
+
 def test_main_text_leaves_out_what_surrounds_it():
     model = html_extraction.train(sample_pages.labelled_pages())
     page = "<body><nav><a href=/>Home</a></nav><article><h1>A &amp; B</h1><p>One\n two <b>three</b></p></article><div class=comments><p>Nice words</p></div><footer>End</foo"
