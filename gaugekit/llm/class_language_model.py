@@ -2,10 +2,10 @@
 
 Exchange clustering puts words into classes so that a class says most about the next one. A word's
 probability is that of its class after the class before, times that of the word within its class.
-Clustered are the most frequent words, and groups of all others by their ending, so every word has a
-class, also an unseen one. Within its group a rare word has its own smoothed count over the whole
-training corpus. Counts of rare words are looked up in a join; only tables of a fixed largest size
-are sent to the tasks.
+Clustered are the most frequent words, and groups of all others by their ending. Then every other
+word of the training texts gets the class that fits the classes around it best; only unseen words
+keep that of their ending. Classes and counts of rare words are looked up in a join; only tables of
+a fixed largest size are sent to the tasks.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ CLUSTERED_WORDS = 2_500
 ENDING_GROUPS = 500
 CLASSES = 64
 SWEEPS = 5
-#: Words whose counts every task holds; the others are joined.
+#: Words whose classes and counts every task holds; the others are joined.
 HELD_WORDS = 300_000
 
 _END = CLUSTERED_WORDS + ENDING_GROUPS
@@ -52,40 +52,38 @@ def tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
-    """hash, ending group and count of every distinct word."""
+    """hash and count of every distinct word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
-            for _, part in ta.text_slices(batch, "text"):
-                hashes, groups, _ = tokens(part)
-                distinct, at, n = np.unique(hashes, return_index=True, return_counts=True)
-                parts.append((distinct, groups[at], n))
-            hashes, groups, n = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.empty(0, np.uint64),) * 3
-            distinct, at, place = np.unique(hashes, return_index=True, return_inverse=True)
-            total = np.bincount(place, n, len(distinct)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(groups[at].astype(np.int32)), pa.array(total)], names=["hash", "ending", "n"])
+            found = [tokens(part)[0] for _, part in ta.text_slices(batch, "text")]
+            distinct, n = np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(n.astype(np.int64))], names=["hash", "n"])
 
-    found = texts.mapInArrow(run, "hash long, ending int, n long")
-    return found.groupBy("hash").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
+    return texts.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
-@dataclass
 class _Lexicon:
-    """Sorted hashes of the held words with their counts, and the item number of the clustered ones (else -1)."""
+    """Words that every task holds, each with a number (its item or class) and its count."""
 
-    hashes: np.ndarray
-    counts: np.ndarray
-    items: np.ndarray
+    def __init__(self, hashes: np.ndarray, numbers: np.ndarray, counts: np.ndarray):
+        order = np.argsort(hashes.view(np.uint64))
+        self.hashes, self.numbers, self.counts = hashes.view(np.uint64)[order], numbers[order], counts[order]
 
-    def find(self, hashes: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's item, and its count, which is -1 if it is not held."""
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Number and count of each word, both -1 if it is not held."""
         if not len(self.hashes):
-            return CLUSTERED_WORDS + groups, np.full(len(hashes), -1, np.int64)
+            return np.full(len(hashes), -1), np.full(len(hashes), -1)
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         held = self.hashes[at] == hashes
-        item = np.where(held, self.items[at], -1)
-        return np.where(item >= 0, item, CLUSTERED_WORDS + groups), np.where(held, self.counts[at], -1)
+        return np.where(held, self.numbers[at], -1), np.where(held, self.counts[at], -1)
+
+
+def _items(texts: list[str], lexicon: _Lexicon) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and item of each word, and the texts' bounds."""
+    hashes, groups, bounds = tokens(texts)
+    items = lexicon.find(hashes)[0]
+    return hashes, np.where(items >= 0, items, CLUSTERED_WORDS + groups), bounds
 
 
 def _with_ends(items: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,8 +101,8 @@ def _pair_counts(texts: DataFrame, lexicon: _Lexicon) -> DataFrame:
         for batch in batches:
             parts = []
             for _, part in ta.text_slices(batch, "text"):
-                hashes, groups, bounds = tokens(part)
-                items, _ = _with_ends(lexicon.find(hashes, groups)[0], bounds)
+                _, items, bounds = _items(part, lexicon)
+                items, _ = _with_ends(items, bounds)
                 parts.append(np.concatenate([[_END], items[:-1]]) * _ITEMS + items)
             pairs, n = np.unique(np.concatenate(parts), return_counts=True) if parts else (np.empty(0, np.int64),) * 2
             yield pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int64)), pa.array(n.astype(np.int64))], names=["pair", "n"])
@@ -158,28 +156,71 @@ def exchange_clusters(counts: np.ndarray, classes: int, sweeps: int = SWEEPS) ->
     return of
 
 
+def _fitting_classes(training: DataFrame, lexicon: _Lexicon, classes: np.ndarray, table: np.ndarray) -> DataFrame:
+    """hash, n and class of every word that is not clustered: the class most likely between its neighbours' classes.
+
+    classes has that of each item, and table[a, b] is how often class b follows class a.
+    """
+
+    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, part in ta.text_slices(batch, "text"):
+                hashes, items, bounds = _items(part, lexicon)
+                every, ends = _with_ends(items, bounds)
+                of = classes[every]
+                place = np.delete(np.arange(len(every)), ends)
+                pair = np.where(place > 0, of[place - 1], classes[_END]) * CLASSES + of[place + 1]
+                rest = items >= CLUSTERED_WORDS
+                order = np.lexsort((pair[rest], hashes[rest]))
+                h, p = hashes[rest][order], pair[rest][order]
+                first = np.flatnonzero(np.concatenate([[True], (h[1:] != h[:-1]) | (p[1:] != p[:-1])])) if len(h) else np.empty(0, np.int64)
+                n = np.diff(first, append=len(h))
+                yield pa.RecordBatch.from_arrays([pa.array(h[first].view(np.int64)), pa.array(p[first].astype(np.int32)), pa.array(n.astype(np.int64))], names=["hash", "pair", "n"])
+
+    follows = np.log(_follows(table))
+    size = np.log(table.sum(0) + 0.5)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(1)
+            owner, cells = lists.value_parent_indices().to_numpy(), lists.flatten()
+            pair, n = (cells.field(k).to_numpy() for k in (0, 1))
+            before, after = (np.bincount(owner * CLASSES + c, n, len(lists) * CLASSES).reshape(-1, CLASSES) for c in (pair // CLASSES, pair % CLASSES))
+            total = before.sum(1)
+            best = (before @ follows + after @ follows.T - total[:, None] * size).argmax(1)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(total.astype(np.int64)), pa.array(best.astype(np.int32))], names=["hash", "n", "class"])
+
+    pairs = training.mapInArrow(around, "hash long, pair int, n long").groupBy("hash", "pair").agg(F.sum("n").alias("n"))
+    return pairs.groupBy("hash").agg(F.collect_list(F.struct("pair", "n")).alias("around")).mapInArrow(choose, "hash long, n long, class int")
+
+
+def _follows(table: np.ndarray) -> np.ndarray:
+    """Smoothed probability of each class after each other one."""
+    share = (table.sum(0) + 0.5) / (table.sum() + 0.5 * CLASSES)
+    return (table + 5 * share) / (table.sum(1, keepdims=True) + 5)
+
+
 @dataclass
-class ClassModel:
-    """log10 of: class after class, item within its class, and the size of each ending group's counts."""
+class WordClasses:
+    """Held words with their classes, all words that are not clustered, and what the score of a word needs of its class."""
 
     lexicon: _Lexicon
-    classes: np.ndarray
-    follows: np.ndarray
-    within: np.ndarray
-    group_total: np.ndarray
+    words: DataFrame
+    endings: np.ndarray
+    end: int
+    #: log10 of each class's count and of that of all words, both with room for unseen ones.
+    class_total: np.ndarray
     base_total: float
     end_count: int
     train_tokens: int
 
 
-def fit(training: DataFrame, counts: DataFrame) -> ClassModel:
-    """Train on the texts of `training`, whose word counts are `counts`."""
-    held = counts.orderBy(F.desc("n"), "hash").limit(HELD_WORDS).toPandas()
-    order = np.argsort(held["hash"].to_numpy(np.int64).view(np.uint64))
-    rank = np.arange(len(held))[order]
-    lexicon = _Lexicon(
-        held["hash"].to_numpy(np.int64).view(np.uint64)[order], held["n"].to_numpy(np.int64)[order], np.where(rank < CLUSTERED_WORDS, rank, -1)
-    )
+def fit(training: DataFrame) -> WordClasses:
+    """Put the words of the training texts into classes."""
+    counts = materialize(_word_counts(training), "words")
+    top = counts.orderBy(F.desc("n"), "hash").limit(CLUSTERED_WORDS).toPandas()
+    top_hashes, top_counts = top["hash"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
+    lexicon = _Lexicon(top_hashes, np.arange(len(top)), top_counts)
     texts = training.count()
     pairs = _pair_counts(training, lexicon).toPandas()
     follow = np.zeros((_ITEMS, _ITEMS), np.float32)
@@ -188,59 +229,101 @@ def fit(training: DataFrame, counts: DataFrame) -> ClassModel:
     del pairs, code
     classes = exchange_clusters(follow, CLASSES)
     member = np.eye(CLASSES, dtype=np.float32)[classes]
-    table = (member.T @ (follow @ member)).astype(float)
-    items = follow.sum(0, dtype=np.float64)
-    share = (table.sum(0) + 0.5) / (table.sum() + 0.5 * CLASSES)
-    follows = (table + 5 * share) / (table.sum(1, keepdims=True) + 5)
-    within = (items + 0.5) / (np.bincount(classes, items, CLASSES) + 0.5 * np.bincount(classes, minlength=CLASSES))[classes]
-    by_group = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas()
-    group = np.zeros((2, ENDING_GROUPS))
-    group[:, by_group["ending"].to_numpy(int)] = by_group[["n", "words"]].to_numpy(float).T
-    top = held.head(CLUSTERED_WORDS)
-    group[0] -= np.bincount(top["ending"].to_numpy(int), top["n"].to_numpy(float), ENDING_GROUPS)
-    group[1] -= np.bincount(top["ending"].to_numpy(int), minlength=ENDING_GROUPS)
-    tokens_all, distinct = int(by_group["n"].sum()) + texts, int(by_group["words"].sum()) + (texts > 0)
-    return ClassModel(
-        lexicon, classes, np.log10(follows), np.log10(within), np.log10(group[0] + 0.5 * (group[1] + 1)),
-        float(np.log10(tokens_all + 0.5 * (distinct + 1))), texts, tokens_all,
-    )
+    words = materialize(_fitting_classes(training, lexicon, classes, (member.T @ (follow @ member)).astype(float)), "words")
+    held = words.orderBy(F.desc("n"), "hash").limit(HELD_WORDS - CLUSTERED_WORDS).toPandas()
+    lexicon = _Lexicon(*(np.concatenate([a, held[c].to_numpy(np.int64)]) for a, c in ((top_hashes, "hash"), (classes[: len(top)], "class"), (top_counts, "n"))))
+    endings, end = classes[CLUSTERED_WORDS:_END], int(classes[_END])
+    total = np.bincount(classes[: len(top)], top_counts + 0.5, CLASSES) + 0.5 * np.bincount(endings, minlength=CLASSES)
+    total[end] += texts + 0.5
+    for of, n, distinct in words.groupBy("class").agg(F.sum("n"), F.count(F.lit(1))).collect():
+        total[of] += n + 0.5 * distinct
+    everything = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    tokens_all, distinct = everything[0] + texts, everything[1] + (texts > 0)
+    return WordClasses(lexicon, words, endings, end, np.log10(np.maximum(total, 0.5)), float(np.log10(tokens_all + 0.5 * (distinct + 1))), texts, tokens_all)
+
+
+_RARE = 128
+
 
+def _encoded(docs: DataFrame, model: WordClasses) -> DataFrame:
+    """The classes of each text's words and its end, what held words add to its score, and its other words in order.
 
-def _known_parts(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """Of each text, what held words give, and its other words with their numbers of times."""
+    Those have the class of their ending for now, plus _RARE.
+    """
+    lexicon, endings, end, end_count = model.lexicon, model.endings, model.end, model.end_count
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in ta.text_slices(batch, "text"):
                 hashes, groups, bounds = tokens(texts)
-                items, counts = model.lexicon.find(hashes, groups)
-                every, ends = _with_ends(items, bounds)
-                classes = model.classes[every]
-                before = np.concatenate([[model.classes[_END]], classes[:-1]])
-                score = np.add.reduceat(model.follows[before, classes] + model.within[every], np.concatenate([[0], ends[:-1] + 1]))
-                owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
+                of, counts = lexicon.find(hashes)
                 held = counts >= 0
-                own = np.where(held, np.log10(np.maximum(counts, 0) + 0.5), 0)
-                grouped = items >= CLUSTERED_WORDS
-                score += np.bincount(owner, np.where(grouped, own - model.group_total[groups], 0), len(texts))
-                n = np.diff(bounds) + 1
-                base = np.bincount(owner, own, len(texts)) + np.log10(model.end_count + 0.5) - n * model.base_total
-                known = np.bincount(owner[held], minlength=len(texts)) + (model.end_count > 0)
-                rare = ~held
-                order = np.lexsort((hashes[rare], owner[rare]))
-                h, o = hashes[rare][order], owner[rare][order]
-                first = np.flatnonzero(np.concatenate([[True], (h[1:] != h[:-1]) | (o[1:] != o[:-1])])) if len(h) else np.empty(0, np.int64)
-                offsets = pa.array(np.searchsorted(o[first], np.arange(len(texts) + 1)).astype(np.int32))
-                times = np.diff(first, append=len(h)).astype(np.int32)
+                owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
+                own = np.bincount(owner, np.where(held, np.log10(np.maximum(counts, 0) + 0.5), 0), len(texts)) + np.log10(end_count + 0.5)
+                known = np.bincount(owner[held], minlength=len(texts)) + (end_count > 0)
+                every, ends = _with_ends(np.where(held, of, endings[groups] + _RARE), bounds)
+                every[ends] = end
+                every = every.astype(np.uint8)
+                rare = np.concatenate([[0], np.cumsum(~held)])[bounds].astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).slice(start, len(texts)), pa.array(n.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(base), pa.array(score),
-                        pa.ListArray.from_arrays(offsets, pa.array(h[first].view(np.int64))), pa.ListArray.from_arrays(offsets, pa.array(times)),
+                        batch.column(0).slice(start, len(texts)), pa.array(known.astype(np.int64)), pa.array(own),
+                        pa.array([every[a:b].tobytes() for a, b in zip(np.concatenate([[0], ends[:-1] + 1]), ends + 1, strict=True)], pa.binary()),
+                        pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[~held].view(np.int64))),
                     ],
-                    names=["doc_id", "n_tokens", "n_held", "base_part", "score_part", "rare", "times"],
+                    names=["doc_id", "n_held", "own", "classes", "rare"],
                 )
 
-    return docs.mapInArrow(run, "doc_id long, n_tokens long, n_held long, base_part double, score_part double, rare array<long>, times array<int>")
+    return docs.mapInArrow(run, "doc_id long, n_held long, own double, classes binary, rare array<long>")
+
+
+def _class_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Class before * CLASSES + class of every word and end, and where each text begins. A text begins after an end."""
+    texts = [np.frombuffer(x.as_buffer(), np.uint8) for x in batch.column("classes")]
+    of = np.concatenate(texts).astype(np.int64)
+    return np.concatenate([of[-1:], of[:-1]]) * CLASSES + of, np.cumsum([0, *map(len, texts[:-1])])
+
+
+def _with_rare_classes(parts: DataFrame, words: DataFrame) -> DataFrame:
+    """parts with the classes and counts of rare words, as far as the training texts have them."""
+    rare = parts.select("row", F.posexplode("rare").alias("place", "hash")).join(words, "hash", "left").groupBy("row").agg(
+        F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_own"),
+        F.count("n").alias("n_rare"),
+        F.collect_list(F.when(F.col("n").isNotNull(), F.struct("place", "class"))).alias("found"),
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for classes, found in zip(batch.column("classes"), batch.column("found"), strict=True):
+                of = np.frombuffer(classes.as_buffer(), np.uint8).copy()
+                if found.is_valid and len(found.values):
+                    place, known = (found.values.field(k).to_numpy() for k in (0, 1))
+                    of[np.flatnonzero(of >= _RARE)[place]] = known
+                out.append((of % _RARE).tobytes())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(out, pa.binary())], names=["doc_id", "n_known", "own", "classes"])
+
+    joined = parts.join(rare, "row", "left").select(
+        "doc_id", (F.col("n_held") + F.coalesce("n_rare", F.lit(0))).alias("n_known"), (F.col("own") + F.coalesce("rare_own", F.lit(0.0))).alias("own"), "classes", "found"
+    )
+    return joined.mapInArrow(run, "doc_id long, n_known long, own double, classes binary")
+
+
+def _class_table(encoded: DataFrame) -> np.ndarray:
+    """How often each class follows each other one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                total += np.bincount(_class_pairs(batch)[0], minlength=len(total))
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["pair", "n"])
+
+    table = np.zeros(CLASSES * CLASSES)
+    for pair, n in encoded.select("classes").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect():
+        table[pair] = n
+    return table.reshape(CLASSES, CLASSES)
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -250,23 +333,26 @@ def score_texts(docs: DataFrame) -> DataFrame:
     an empty one still has its end. Repeated rows count and are scored each. perplexity is per token.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    training = texts.filter(~in_fold(F.col("doc_id"), FOLDS))
-    counts = materialize(_word_counts(training), "words")
-    model = fit(training, counts)
-    parts = materialize(_known_parts(texts, model).withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare = parts.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select("row", F.col("r.rare").alias("hash"), F.col("r.times").alias("times"))
-    looked_up = rare.join(counts.select("hash", "n"), "hash", "left").groupBy("row").agg(
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_part"),
-        F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("n_rare"),
-    )
-    rare_part = F.coalesce("rare_part", F.lit(0.0))
-    return parts.join(looked_up, "row", "left").select(
+    model = fit(texts.filter(~in_fold(F.col("doc_id"), FOLDS)))
+    parts = materialize(_encoded(texts, model).withColumn("row", F.monotonically_increasing_id()), "scores")
+    encoded = materialize(_with_rare_classes(parts, model.words), "scores")
+    steps = (np.log10(_follows(_class_table(encoded.filter(~in_fold(F.col("doc_id"), FOLDS))))) - model.class_total).ravel()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                pairs, starts = _class_pairs(batch)
+                n = np.diff(starts, append=len(pairs))
+                yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(n), pa.array(np.add.reduceat(steps[pairs], starts))], names=["doc_id", "n_known", "own", "n_tokens", "steps"])
+
+    score = F.col("own") + F.col("steps")
+    return encoded.mapInArrow(run, "doc_id long, n_known long, own double, n_tokens long, steps double").select(
         "doc_id",
         in_fold(F.col("doc_id"), FOLDS).alias("held_out"),
         "n_tokens",
-        (F.col("n_held") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+        "n_known",
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),
-        (F.col("base_part") + rare_part).alias("base_score"),
-        (F.col("score_part") + rare_part).alias("score"),
-        F.pow(F.lit(10.0), -(F.col("score_part") + rare_part) / F.col("n_tokens")).alias("perplexity"),
+        (F.col("own") - F.col("n_tokens") * F.lit(model.base_total)).alias("base_score"),
+        score.alias("score"),
+        F.pow(F.lit(10.0), -score / F.col("n_tokens")).alias("perplexity"),
     )

@@ -148,6 +148,17 @@ def test_language_model_beats_single_words(spark):
     assert next(r for r in scored if r.doc_id == 100).n_tokens == 1
 
 
+def test_rare_words_have_the_class_of_their_context_and_not_of_their_ending(spark):
+    first, second = ([f"{c}{i}ing" for i in range(100)] for c in "xy")
+    lines = [" ".join(f"filler{i}" for i in range(k, k + 100)) for k in range(0, 2_600, 100)] * 3
+    lines += [f"alpha {a} gamma beta {b} delta" for a, b in zip(first, second, strict=True)] * 2 + ["alpha gamma " * 20, "beta delta " * 20] * 50
+    held_out, training = ([i for i in range(2_000) if (zlib.crc32(str(i).encode()) % 5 == 1) == k] for k in (True, False))
+    usual, swapped = (" ".join(f"alpha {a} gamma beta {b} delta" for a, b in zip(x, y, strict=True)) for x, y in ((first, second), (second, first)))
+    table = docs(spark, *zip(training, lines, strict=False), (held_out[0], usual), (held_out[1], swapped))
+    scores = {r.doc_id: r.score for r in class_language_model.score_texts(table).filter("held_out").collect()}
+    assert scores[held_out[0]] > scores[held_out[1]] + 10
+
+
 def test_chat_round_trip_and_order(spark):
     text = "a <|end|> <\\|end|> </s>[INST] \\"
     turns = spark.createDataFrame([(1, 0, "user", text), (1, 1, "assistant", text), (2, 0, "assistant", None)], "conv_id long, turn long, role string, text string")
