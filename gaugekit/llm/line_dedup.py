@@ -1,7 +1,7 @@
 """Remove lines that an earlier document, or the same one, already has.
 
-Two lines are the same if their words differ by at most one inserted, deleted or replaced word; case
-and punctuation do not count. The earliest line stays. Equal lines are found by one hash. For the
+Two lines are the same if their words differ by at most one inserted, deleted or replaced word, or by
+one in twenty in long lines; case and punctuation do not count. The earliest line stays. Equal lines are found by one hash. For the
 others the deletion neighbourhood is joined: each line emits a hashed key for every variant with one
 word left out, and lines with an equal variant are neighbours. Keys name the place of the missing
 word, so the lines of a key are all one replacement apart, and each needs to be linked only to the
@@ -9,6 +9,9 @@ earliest. A variant that is itself a line gives the insertions and deletions.
 
 Only lines that share their first or last half with another line emit variants: one edit leaves one
 of the halves as it was, so no neighbour is missed.
+
+Long lines with several edits are found by their rarest five-word runs: so many that the allowed edits
+cannot change all of them. Lines that only have a common passage in them do not meet this way.
 """
 
 from __future__ import annotations
@@ -22,12 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from gaugekit.llm import text_arrays as ta
-from gaugekit.llm.storage import materialize
+from gaugekit.llm.near_duplicates import Weights, common_shingles
+from gaugekit.llm.storage import discard, materialize
 
 #: Shorter lines are left alone; they repeat by chance.
 LEAST_WORDS = 5
 #: From this length on, a line with one other word is the same line.
 LEAST_WORDS_EDITED = 10
+#: A long line may have one edit for so many words.
+WORDS_PER_EDIT = 20
 
 _BASE = 0xA0761D6478BD642F
 _INVERSE = np.uint64(pow(_BASE, -1, 1 << 64))
@@ -162,6 +168,101 @@ def _confirmed(pairs: DataFrame) -> DataFrame:
     return pairs.select("doc_id", "line", "words", "first_words").mapInArrow(run, "doc_id long, line int")
 
 
+def within_edits(a: np.ndarray, b: np.ndarray, most: int) -> bool:
+    """Whether at most so many inserted, deleted or replaced items turn a into b."""
+    goal = len(b) - len(a)
+    if abs(goal) > most:
+        return False
+    differ = {}
+
+    def slide(i: int, shift: int) -> int:
+        """The first place from i on where a differs from b shifted, or where one of them ends."""
+        if shift not in differ:
+            start, end = max(0, -shift), min(len(a), len(b) - shift)
+            differ[shift] = np.append(np.flatnonzero(a[start:end] != b[start + shift : end + shift]) + start, end)
+        at = differ[shift]
+        return int(at[min(np.searchsorted(at, i), len(at) - 1)])
+
+    reached = {0: slide(0, 0)}
+    for edits in range(most + 1):
+        if reached.get(goal, -1) >= len(a):
+            return True
+        further = {}
+        for shift in range(-edits - 1, edits + 2):
+            i = max(reached.get(shift, -2) + 1, reached.get(shift - 1, -1), reached.get(shift + 1, -2) + 1)
+            if i >= max(0, -shift) and min(len(a), len(b) - shift) >= max(0, -shift):
+                further[shift] = slide(min(i, len(a), len(b) - shift), shift)
+        reached = further
+    return False
+
+
+def _rarest_runs(hashes: np.ndarray, order: np.ndarray, edits: int) -> np.ndarray:
+    """The first runs in the given order that so many edits cannot all change, because more of them are disjoint."""
+    low, high = edits + 1, len(order)
+    while low < high:
+        middle, end, disjoint = (low + high) // 2, -1, 0
+        for place in np.sort(order[:middle]):
+            if place >= end:
+                end, disjoint = place + ta.SHINGLE_WORDS, disjoint + 1
+        low, high = (low, middle) if disjoint > edits else (middle + 1, high)
+    return np.unique(hashes[order[:low]])
+
+
+def _long_lines(texts: DataFrame, weights: Weights) -> DataFrame:
+    """doc_id, line, words and rarest runs of every line that may have more than one edit."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, part in ta.text_slices(batch, "text"):
+                ids = batch.column(0).slice(start, len(part)).to_pylist()
+                lines = [(i, k, x) for i, text in zip(ids, part, strict=True) for k, x in enumerate(text.split("\n")) if len(x) >= 4 * WORDS_PER_EDIT - 1]
+                found = ta.words([x for _, _, x in lines])
+                runs = ta.shingles(found)
+                common = weights.documents(runs.hashes)
+                rows = []
+                for at in np.flatnonzero(np.diff(found.bounds) >= 2 * WORDS_PER_EDIT):
+                    own = found.hashes[found.bounds[at] : found.bounds[at + 1]]
+                    inside = slice(runs.bounds[at], runs.bounds[at + 1])
+                    order = np.lexsort((runs.hashes[inside], common[inside]))
+                    rows.append((*lines[at][:2], own.tobytes(), _rarest_runs(runs.hashes[inside], order, len(own) // WORDS_PER_EDIT).view(np.int64)))
+                columns = list(zip(*rows, strict=True)) or [[], [], [], []]
+                kinds = (pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["doc_id", "line", "words", "runs"])
+
+    return texts.mapInArrow(run, "doc_id long, line int, words binary, runs array<long>")
+
+
+def _long_repeats(texts: DataFrame, first: DataFrame, known: DataFrame) -> DataFrame:
+    """Long lines that repeat an earlier one with several edits. first has the lines to compare, known those already found.
+
+    A line first meets the earliest one of each of its runs, which settles most copies; only the others meet all.
+    """
+    place = ["doc_id", "line"]
+    long = _long_lines(texts, Weights(*common_shingles(texts))).dropDuplicates(place).join(first.select("first.doc_id", "first.line"), place, "left_semi")
+    long = materialize(long, "lines")
+    keyed = materialize(long.select(*place, F.explode("runs").alias("run")), "runs")
+    earlier = long.select(F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"), F.col("words").alias("first_words"))
+
+    def same(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = ([np.frombuffer(w.as_buffer(), np.uint64) for w in pair] for pair in zip(batch.column(2), batch.column(3), strict=True))
+            yield batch.select([0, 1]).filter(pa.array([within_edits(a, b, min(len(a), len(b)) // WORDS_PER_EDIT) for a, b in pairs], pa.bool_()))
+
+    def confirmed(lines: DataFrame, others: DataFrame) -> DataFrame:
+        pairs = lines.join(others, "run").filter("struct(first_doc, first_line) < struct(doc_id, line)").drop("run").distinct()
+        pairs = pairs.join(long.select(*place, "words"), place).join(earlier, ["first_doc", "first_line"])
+        return materialize(pairs.select(*place, "words", "first_words").mapInArrow(same, "doc_id long, line int").distinct(), "lines")
+
+    open_lines = keyed.join(known, place, "left_anti")
+    earliest = keyed.groupBy("run").agg(F.min(F.struct(*place)).alias("f")).select("run", F.col("f.doc_id").alias("first_doc"), F.col("f.line").alias("first_line"))
+    near = confirmed(open_lines, earliest)
+    every = keyed.select("run", F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"))
+    rest = confirmed(open_lines.join(near, place, "left_anti"), every)
+    discard(keyed)
+    discard(long)
+    return near.unionAll(rest)
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """doc_id and line (its place from 0) of every line that repeats an earlier one.
 
@@ -192,7 +293,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     linked = linked.filter(F.col("first") < place).select("doc_id", "line", F.col("first.doc_id").alias("first_doc"), F.col("first.line").alias("first_line")).distinct()
     earlier = words.select(F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"), F.col("words").alias("first_words"))
     edited = _confirmed(linked.join(words, ["doc_id", "line"]).join(earlier, ["first_doc", "first_line"]))
-    return copies.unionAll(edited).distinct()
+    edited = materialize(edited.distinct(), "lines")
+    discard(keyed)
+    discard(words)
+    return copies.unionAll(edited).unionAll(_long_repeats(texts.filter("text IS NOT NULL"), first, edited)).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

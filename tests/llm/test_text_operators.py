@@ -78,6 +78,27 @@ def test_repeated_lines_match_pairwise_comparison(spark):
     assert {r.doc_id: r.text for r in kept.collect()} == {1: lines[0], 2: "\n".join(lines[4:]), 3: "short line", 4: None, None: lines[0]}
 
 
+def test_long_lines_may_have_an_edit_for_every_twenty_words(spark):
+    line = prose(30, 106).split()
+    two, five, six = (" ".join("changed" if i % (100 // n) == 7 and i < 100 // n * n else w for i, w in enumerate(line)) for n in (2, 5, 6))
+    shifted = " ".join([*line[:20], "new", *line[20:70], *line[71:]])
+    other = " ".join([*line[:50], prose(31, 56)])
+    table = docs(spark, *enumerate([" ".join(line), two, five, six, shifted, other]))
+    found = {r.doc_id for r in line_dedup.repeated_lines(table).collect()}
+    words = [text_arrays.words([t]).hashes for t in (" ".join(line), two, five, six, shifted, other)]
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    assert found == {i for i in range(6) if any(distance(words[i], words[j]) <= 5 for j in range(i))} >= {1, 2, 4}
+    assert all(line_dedup.within_edits(a, b, k) == (distance(a, b) <= k) for a in words for b in words for k in (0, 1, 2, 5, 7))
+
+
 def test_near_duplicates_share_a_group(spark):
     text = prose(9, 300)
     words = text.split()
