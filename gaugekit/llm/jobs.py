@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugekit.llm import class_language_model, decontamination, html_extraction, line_dedup, near_duplicates, packing, quality, toxicity, vector_search
+from gaugekit.llm import byte_pairs, class_language_model, decontamination, html_extraction, line_dedup, near_duplicates, packing, quality, toxicity, vector_codes, vector_search
 from gaugekit.sources.tables import read_table
 
 
@@ -64,3 +64,13 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return vector_search.nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as four bytes, with the error this makes."""
+    return vector_codes.coded_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many tokens each document has, with checksums of the tokens and of the text decoded from them."""
+    return byte_pairs.round_trip_digests(read_table(spark, tables_dir, "documents"), byte_pairs.read_ranks())
