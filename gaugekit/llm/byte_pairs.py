@@ -33,9 +33,9 @@ REMEMBERED_CHARS = 64
 #: Longer runs of bytes contract all pairs of the lowest rank at once instead of the leftmost.
 LONG_BYTES = 64
 #: Sizes of the tables given to one query, if texts and pieces are shorter than that.
-BATCH_CHARS = 4_000_000
-BATCH_BYTES = 1_500_000
-BATCH_TOKENS = 1_000_000
+BATCH_CHARS = 2_000_000
+BATCH_PIECE_CHARS = 250_000
+BATCH_TOKENS = 400_000
 
 #: A space between two words. The split pattern always starts a new piece there.
 _BREAK = re.compile(r"(?<=\S)(?= \S)")
@@ -47,12 +47,12 @@ WITH RECURSIVE tokens(step, run, pos, next_pos, token, next_token) AS (
     UNION ALL
     (
         WITH lowest AS (
-            SELECT run, min((merged::BIGINT << 43) | (pos << 8) | left_bytes) AS key
+            SELECT run, min((merged::BIGINT << 43) | (pos::BIGINT << 8) | left_bytes) AS key
             FROM tokens JOIN merges ON left_token = token AND right_token = next_token
             GROUP BY run
         ), pair AS (
-            SELECT run, (key >> 43)::INTEGER AS merged, (key >> 8) & 34359738367 AS left_pos,
-                ((key >> 8) & 34359738367) + (key & 255) AS right_pos
+            SELECT run, (key >> 43)::INTEGER AS merged, ((key >> 8) & 34359738367)::INTEGER AS left_pos,
+                (((key >> 8) & 34359738367) + (key & 255))::INTEGER AS right_pos
             FROM lowest
         ), pair_end AS (
             SELECT pair.*, next_pos AS after_pos, next_token AS after_token
@@ -128,11 +128,31 @@ def _last_pair(token: bytes, ranks: dict[bytes, int]) -> tuple[bytes, bytes]:
     return parts[0], parts[1]
 
 
-class BytePairs:
-    """Encodes and decodes in one process; ranks_file is the content of a file as read_ranks() returns it."""
+def _read(ranks_file: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks_file.splitlines() if line)}
+
+
+class _Queries:
+    """A small in-memory database of one worker, with one table that stays."""
+
+    def __init__(self, table: str, rows: pa.Table):
+        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "600MB", "temp_directory": ""})
+        self._db.register("given", rows)
+        self._db.execute(f"CREATE TABLE {table} AS FROM given")
+        self._db.unregister("given")
+
+    def ask(self, sql: str, table: str, rows: pa.Table) -> pa.Table:
+        self._db.register(table, rows)
+        found = self._db.sql(sql).to_arrow_table()
+        self._db.unregister(table)
+        return found
+
+
+class Encoder:
+    """Encodes texts in one process; ranks_file is the content of a file as read_ranks() returns it."""
 
     def __init__(self, ranks_file: bytes, pattern: str = SPLIT_PATTERN):
-        ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks_file.splitlines() if line)}
+        ranks = _read(ranks_file)
         self._find = regex.compile(pattern).findall
         self._byte_tokens = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
         self._joined = np.zeros((256, 256), bool)  # pairs of bytes that occur inside a token
@@ -141,25 +161,13 @@ class BytePairs:
             self._joined[b[:-1], b[1:]] = True
         self._known: dict[str, bytes] = {}
 
-        pairs = [(*_last_pair(token, ranks), rank) for token, rank in ranks.items() if len(token) > 1]
-        if max((len(a) for a, _, _ in pairs), default=0) > 255:
+        merges = [(ranks[a], ranks[b], rank, len(a)) for token, rank in ranks.items() if len(token) > 1 for a, b in [_last_pair(token, ranks)]]
+        columns = np.array(merges, np.int32).reshape(-1, 4).T
+        if columns[3].max(initial=0) > 255:
             raise ValueError("tokens may have 255 bytes before their last merge")
-        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "600MB", "temp_directory": ""})
-        self._fill("merges", left_token=[ranks[a] for a, _, _ in pairs], right_token=[ranks[b] for _, b, _ in pairs], merged=[r for _, _, r in pairs], left_bytes=[len(a) for a, _, _ in pairs])
-        self._fill("vocabulary", token=list(ranks.values()), bytes=[t.decode("latin-1") for t in ranks])
+        self._queries = _Queries("merges", pa.table(dict(zip(("left_token", "right_token", "merged", "left_bytes"), columns, strict=True))))
 
-    def _fill(self, name: str, **columns: list) -> None:
-        self._db.register("given", pa.table({k: pa.array(v, pa.string() if k == "bytes" else pa.int32()) for k, v in columns.items()}))
-        self._db.execute(f"CREATE TABLE {name} AS FROM given")
-        self._db.unregister("given")
-
-    def _ask(self, sql: str, table: str, rows: pa.Table) -> pa.Table:
-        self._db.register(table, rows)
-        found = self._db.sql(sql).to_arrow_table()
-        self._db.unregister(table)
-        return found
-
-    def _contract(self, pieces: list[bytes]) -> list[bytes]:
+    def contract(self, pieces: list[bytes]) -> list[bytes]:
         """Tokens of each piece, as little-endian unsigned 32-bit integers."""
         sizes = np.array([len(p) for p in pieces])
         starts = np.cumsum(sizes) - sizes
@@ -168,15 +176,16 @@ class BytePairs:
         first = np.ones(len(codes), bool)
         first[1:] = ~self._joined[codes[:-1], codes[1:]]
         first[starts] = True
-        run = np.cumsum(first) - 1
+        run = np.cumsum(first, dtype=np.int32) - 1
         token = self._byte_tokens[codes]
-        following = np.append(token[1:], -1)
+        following = np.append(token[1:], np.int32(-1))
         following[np.append(first[1:], True)] = -1
         long = (np.bincount(run) > LONG_BYTES)[run]
         found = []
         for sql, part in ((_CONTRACT_LEFTMOST, ~long), (_CONTRACT_ALL, long)):
             if part.any():
-                found.append(self._ask(sql, "start", pa.table({"run": run[part], "pos": np.flatnonzero(part), "token": token[part], "next_token": following[part]})))
+                start = pa.table({"run": run[part], "pos": np.flatnonzero(part).astype(np.int32), "token": token[part], "next_token": following[part]})
+                found.append(self._queries.ask(sql, "start", start))
         pos, token = (np.concatenate([t.column(c).to_numpy() for t in found]) for c in ("pos", "token"))
         order = np.argsort(pos)
         ids = token[order].astype("<u4").tobytes()
@@ -186,9 +195,9 @@ class BytePairs:
     def _learn(self, strings: Iterable[str]) -> None:
         parts = {s: [s] if s[:1] == " " and s[1:].isalpha() else self._find(s) for s in strings}
         new = [p for p in dict.fromkeys(p for found in parts.values() for p in found) if p not in self._known]
-        for group in _groups(new, [len(p) for p in new], BATCH_BYTES // 2):
-            self._known.update(zip(group, self._contract([p.encode() for p in group]), strict=True))
-        self._known.update((s, b"".join([self._known[p] for p in found])) for s, found in parts.items())
+        for group in _groups(new, [len(p) for p in new], BATCH_PIECE_CHARS):
+            self._known.update(zip(group, self.contract([p.encode() for p in group]), strict=True))
+        self._known.update((s, b"".join([self._known[p] for p in found])) for s, found in parts.items() if len(found) != 1)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Tokens of each text, as little-endian unsigned 32-bit integers."""
@@ -204,12 +213,21 @@ class BytePairs:
             self._known = {s: ids for s, ids in self._known.items() if len(s) <= REMEMBERED_CHARS}
         return encoded
 
+
+class Decoder:
+    """Decodes tokens in one process."""
+
+    def __init__(self, ranks_file: bytes):
+        ranks = _read(ranks_file)
+        vocabulary = {"token": pa.array(ranks.values(), pa.int32()), "bytes": pa.array([t.decode("latin-1") for t in ranks])}
+        self._queries = _Queries("vocabulary", pa.table(vocabulary))
+
     def decode(self, encoded: list[bytes]) -> list[bytes]:
         """The bytes that each row of tokens stands for. Tokens outside the vocabulary stand for none."""
-        sizes = np.array([len(ids) // 4 for ids in encoded])
-        token = np.frombuffer(b"".join(encoded), "<u4").astype(np.int64)
-        row = np.repeat(np.arange(len(sizes)), sizes)
-        found = self._ask(_DECODE, "tokens", pa.table({"row": row, "pos": np.arange(len(token)), "token": token}))
+        sizes = np.array([len(ids) // 4 for ids in encoded], np.int64)
+        token = np.frombuffer(b"".join(encoded), "<i4")
+        rows = pa.table({"row": np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), "pos": np.arange(len(token), dtype=np.int32), "token": token})
+        found = self._queries.ask(_DECODE, "tokens", rows)
         texts = dict(zip(found.column("row").to_pylist(), (t.encode("latin-1") for t in found.column("bytes").to_pylist()), strict=True))
         return [texts.get(i, b"") for i in range(len(encoded))]
 
@@ -226,10 +244,15 @@ def _groups(items: list, sizes: list[int], most: int) -> Iterator[list]:
         yield items[start:]
 
 
-@lru_cache(maxsize=2)
-def _coder(ranks_file: bytes, pattern: str) -> BytePairs:
+@lru_cache(maxsize=1)
+def _encoder(ranks_file: bytes, pattern: str) -> Encoder:
     """One for each worker process, kept from task to task."""
-    return BytePairs(ranks_file, pattern)
+    return Encoder(ranks_file, pattern)
+
+
+@lru_cache(maxsize=1)
+def _decoder(ranks_file: bytes) -> Decoder:
+    return Decoder(ranks_file)
 
 
 def encode(docs: DataFrame, ranks_file: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -241,7 +264,7 @@ def encode(docs: DataFrame, ranks_file: bytes, pattern: str = SPLIT_PATTERN) ->
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(ranks_file, pattern)
+        coder = _encoder(ranks_file, pattern)
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             at = 0
@@ -256,7 +279,7 @@ def decode(encoded: DataFrame, ranks_file: bytes) -> DataFrame:
     """doc_id, ids and bytes: what the ids of every row stand for. Null ids count as none."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(ranks_file, SPLIT_PATTERN)
+        coder = _decoder(ranks_file)
         for batch in batches:
             rows = [ids or b"" for ids in batch.column(1).to_pylist()]
             at = 0

@@ -27,17 +27,17 @@ def test_tokens_equal_the_library_and_decode_to_the_text(ranks_file, reference):
     rng = random.Random(5)
     texts = ["".join(rng.choices(STRINGS, k=rng.randrange(40))) for _ in range(2000)]
     texts += ["", "a" * 9001, " " * 3000 + "b", "".join(rng.choices("abcdefghij", k=2000))]  # long runs without any break
-    coder = byte_pairs.BytePairs(ranks_file)
+    coder = byte_pairs.Encoder(ranks_file)
     encoded = coder.encode(texts)
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [reference(t) for t in texts]
     assert coder.encode(texts) == encoded
-    assert coder.decode(encoded) == [t.encode() for t in texts]
+    assert byte_pairs.Decoder(ranks_file).decode(encoded) == [t.encode() for t in texts]
 
 
 def test_every_token_is_encoded_as_itself(ranks_file):
-    coder = byte_pairs.BytePairs(ranks_file, r"(?s:.+)")
+    coder = byte_pairs.Encoder(ranks_file)
     tokens = [(base64.b64decode(t), int(r)) for t, r in map(bytes.split, ranks_file.splitlines())]
-    assert coder._contract([t for t, _ in tokens]) == [np.array([r], "<u4").tobytes() for _, r in tokens]
+    assert coder.contract([t for t, _ in tokens]) == [np.array([r], "<u4").tobytes() for _, r in tokens]
 
 
 def test_documents_keep_their_rows(spark, ranks_file, reference):
