@@ -20,6 +20,7 @@ from functools import lru_cache
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Strings whose tokens a worker remembers, and the longest of them in characters.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 REMEMBERED_CHARS = 64
 #: Longer runs of bytes contract all pairs of the lowest rank at once instead of the leftmost.
 LONG_BYTES = 64
@@ -195,8 +196,8 @@ class Encoder:
     def _learn(self, strings: Iterable[str]) -> None:
         parts = {s: [s] if s[:1] == " " and s[1:].isalpha() else self._find(s) for s in strings}
         new = [p for p in dict.fromkeys(p for found in parts.values() for p in found) if p not in self._known]
-        for group in _groups(new, [len(p) for p in new], BATCH_PIECE_CHARS):
-            self._known.update(zip(group, self.contract([p.encode() for p in group]), strict=True))
+        for group in _groups([len(p) for p in new], BATCH_PIECE_CHARS):
+            self._known.update(zip(new[group], self.contract([p.encode() for p in new[group]]), strict=True))
         self._known.update((s, b"".join([self._known[p] for p in found])) for s, found in parts.items() if len(found) != 1)
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -232,16 +233,23 @@ class Decoder:
         return [texts.get(i, b"") for i in range(len(encoded))]
 
 
-def _groups(items: list, sizes: list[int], most: int) -> Iterator[list]:
+def _groups(sizes: list[int], most: int) -> Iterator[slice]:
     """Consecutive items of so much size together; a larger one comes alone."""
     start = size = 0
     for i, n in enumerate(sizes):
         if size and size + n > most:
-            yield items[start:i]
+            yield slice(start, i)
             start, size = i, 0
         size += n
-    if start < len(items):
-        yield items[start:]
+    if start < len(sizes):
+        yield slice(start, len(sizes))
+
+
+def _parts(batch: pa.RecordBatch, most: int) -> Iterator[tuple[pa.RecordBatch, list]]:
+    """Slices of a batch with the values of its second column, so many bytes at a time."""
+    for rows in _groups(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_pylist(), most):
+        part = batch.slice(rows.start, rows.stop - rows.start)
+        yield part, part.column(1).to_pylist()
 
 
 @lru_cache(maxsize=1)
@@ -266,11 +274,8 @@ def encode(docs: DataFrame, ranks_file: bytes, pattern: str = SPLIT_PATTERN) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _encoder(ranks_file, pattern)
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            at = 0
-            for group in _groups(texts, [len(t) for t in texts], BATCH_CHARS):
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(group)), pa.array(coder.encode(group), pa.binary())], names=["doc_id", "ids"])
-                at += len(group)
+            for part, texts in _parts(batch, BATCH_CHARS):
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(coder.encode([t or "" for t in texts]), pa.binary())], names=["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, ids binary")
 
@@ -281,12 +286,8 @@ def decode(encoded: DataFrame, ranks_file: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _decoder(ranks_file)
         for batch in batches:
-            rows = [ids or b"" for ids in batch.column(1).to_pylist()]
-            at = 0
-            for group in _groups(rows, [len(ids) // 4 for ids in rows], BATCH_TOKENS):
-                part = batch.slice(at, len(group))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(coder.decode(group), pa.binary())], names=["doc_id", "ids", "bytes"])
-                at += len(group)
+            for part, rows in _parts(batch, 4 * BATCH_TOKENS):
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(coder.decode([ids or b"" for ids in rows]), pa.binary())], names=["doc_id", "ids", "bytes"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, bytes binary")
 
