@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Strings whose tokens a worker remembers, and the longest of them in characters.
-REMEMBERED = 600_000
+REMEMBERED = 1_200_000
 REMEMBERED_CHARS = 64
 #: Longer runs of bytes contract all pairs of the lowest rank at once instead of the leftmost.
 LONG_BYTES = 64
@@ -263,37 +263,47 @@ def _decoder(ranks_file: bytes) -> Decoder:
     return Decoder(ranks_file)
 
 
-def encode(docs: DataFrame, ranks_file: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode(docs: DataFrame, ranks_file: bytes, pattern: str = SPLIT_PATTERN, decoded: bool = False) -> DataFrame:
     """doc_id and ids (little-endian unsigned 32-bit integers) of every row's whole text.
 
     Equal to applying the ranks to each match of the pattern on its own; strings that name special
     tokens are ordinary text. A null text counts as empty and gives no ids. Repeated rows stay, and
-    other columns of docs are not carried along.
+    other columns of docs are not carried along. With decoded, a column bytes holds what the ids stand
+    for, so that texts can be verified in the same pass, by the same workers.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _encoder(ranks_file, pattern)
+        encoder = _encoder(ranks_file, pattern)
         for batch in batches:
             for part, texts in _parts(batch, BATCH_CHARS):
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(coder.encode([t or "" for t in texts]), pa.binary())], names=["doc_id", "ids"])
+                ids = encoder.encode([t or "" for t in texts])
+                columns = {"doc_id": part.column(0), "ids": pa.array(ids, pa.binary())}
+                if decoded:
+                    columns["bytes"] = pa.array(_decode(ids, ranks_file), pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, ids binary")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, ids binary" + ", bytes binary" * decoded)
+
+
+def _decode(rows: list[bytes], ranks_file: bytes) -> list[bytes]:
+    decoder = _decoder(ranks_file)
+    return [text for group in _groups([len(ids) // 4 for ids in rows], BATCH_TOKENS) for text in decoder.decode(rows[group])]
 
 
 def decode(encoded: DataFrame, ranks_file: bytes) -> DataFrame:
     """doc_id, ids and bytes: what the ids of every row stand for. Null ids count as none."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _decoder(ranks_file)
         for batch in batches:
             for part, rows in _parts(batch, 4 * BATCH_TOKENS):
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(coder.decode([ids or b"" for ids in rows]), pa.binary())], names=["doc_id", "ids", "bytes"])
+                texts = _decode([ids or b"" for ids in rows], ranks_file)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], names=["doc_id", "ids", "bytes"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, bytes binary")
 
 
 def round_trip_digests(docs: DataFrame, ranks_file: bytes) -> DataFrame:
     """Number and checksum of each text's tokens, and the checksum of what they decode to."""
-    return decode(encode(docs, ranks_file), ranks_file).select(
+    return encode(docs, ranks_file, decoded=True).select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256")
     )

@@ -45,4 +45,5 @@ def test_documents_keep_their_rows(spark, ranks_file, reference):
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
     found = byte_pairs.decode(byte_pairs.encode(docs, ranks_file), ranks_file).collect()
     assert sorted((r["doc_id"], np.frombuffer(r["ids"], "<u4").tolist(), bytes(r["bytes"]).decode()) for r in found) == sorted((i, reference(t or ""), t or "") for i, t, _ in rows)
+    assert sorted(byte_pairs.encode(docs, ranks_file, decoded=True).collect()) == sorted(found)
     assert byte_pairs.round_trip_digests(docs.limit(0), ranks_file).collect() == []
