@@ -3,11 +3,11 @@
 A run has two steps so that a failure can never move the mark past data
 that is not stored:
 
-1. :func:`refine_step` reads one ingest date's payload folder, writes that
-   date's quarantine (replacing it) and upserts the cleaned batch into
-   silver, rewriting only the days the batch touches.
-2. :func:`publish_step` recomputes alerts and gold from all of silver and
-   stores the mark last.
+1. :func:`refine_step` reads one ingest date's payload folder and publishes
+   that date's quarantine together with silver, into which the cleaned batch
+   is upserted; only the days the batch touches are written.
+2. :func:`publish_step` recomputes alerts and gold from all of silver,
+   publishes both together and stores the mark last.
 
 Re-running a stopped or finished run is safe: quarantine is replaced per
 date, the upsert is idempotent and the mark comes from the data, never the
@@ -33,14 +33,15 @@ from gaugekit.plans.feed import SPLIT_QUARANTINED_SQL as _FEED_REJECTED
 from gaugekit.plans.feed import SPLIT_VALID_SQL as _FEED_VALID
 from gaugekit.settings import DEFAULT_SPEC, SeriesSpec
 from gaugekit.sources import bronze, sinks
-from gaugekit.sources.schemas import GOLD, GOLD_COLUMNS, QUARANTINE_COLUMNS, SILVER_COLUMNS
+from gaugekit.sources.schemas import GOLD, GOLD_COLUMNS, QUARANTINE_COLUMNS, SILVER, SILVER_COLUMNS
 from gaugekit.sources.tables import read_table, spread
-from gaugekit.sources.workspace import new_run_folder, path_exists, remove_own_folder
+from gaugekit.sources.versions import StoredTables
+from gaugekit.sources.workspace import new_run_folder, remove_own_folder
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Folders of one deployment: bronze, silver, quarantine, gold, alerts, mark."""
+    """Folders of one deployment: landed payloads, stored tables and the mark."""
 
     root: str
 
@@ -48,21 +49,9 @@ class Layout:
     def bronze(self) -> str:
         return f"{self.root}/bronze/readings"
 
-    @property
-    def silver(self) -> str:
-        return f"{self.root}/silver/readings"
-
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/silver/quarantine"
-
-    @property
-    def gold(self) -> str:
-        return f"{self.root}/gold/daily_station_summary"
-
-    @property
-    def alerts(self) -> str:
-        return f"{self.root}/gold/flatline_alerts"
+    def tables(self, spark: SparkSession) -> StoredTables:
+        """Silver, quarantine, gold and alerts."""
+        return StoredTables(spark, f"{self.root}/tables")
 
     @property
     def mark(self) -> str:
@@ -113,18 +102,16 @@ def clean_batches(typed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFram
 # -- silver merge ------------------------------------------------------------
 
 
+def store_silver(spark: SparkSession, layout: Layout, readings: DataFrame) -> None:
+    """Start a deployment from readings that are already clean."""
+    tables = layout.tables(spark)
+    tables.publish(sinks.silver_content(tables, readings.select(*SILVER_COLUMNS)))
+
+
 def merge_into_silver(spark: SparkSession, layout: Layout, batch_path: str) -> None:
     """Upsert a staged batch into silver, rewriting only the touched days."""
-    sinks.finish_publish(spark, layout.silver)
-    batch = spark.read.parquet(batch_path).select(*SILVER_COLUMNS)
-    if not path_exists(spark, layout.silver):
-        sinks.create_silver(batch, layout.silver)
-        return
-    days = touched_days(batch)
-    if not days:
-        return
-    stored = sinks.read_silver_for_days(spark, layout.silver, days).select(*SILVER_COLUMNS)
-    sinks.publish_days(incremental.upsert(stored, batch), layout.silver, layout.staging("merge"))
+    tables = layout.tables(spark)
+    tables.publish(sinks.silver_upsert(tables, spark.read.schema(SILVER).parquet(batch_path)))
 
 
 def touched_days(batch: DataFrame) -> list[dt.date]:
@@ -169,19 +156,21 @@ def refine_step(spark: SparkSession, layout: Layout, run_date: str | dt.date | N
     payloads = bronze.scan_payloads(spark, layout.bronze).where(F.col("ingest_date") == F.lit(day))
     typed_path, batch_path = layout.staging("typed"), layout.staging("batch")
     typed = stage(typed_batch(payloads), typed_path)
-    sinks.write_quarantine(quarantine_rows(typed), layout.quarantine, [day])
-    clean_batch(typed, spec).write.mode("overwrite").parquet(batch_path)
+    batch = stage(clean_batch(typed, spec), batch_path)
+    tables = layout.tables(spark)
+    tables.publish(sinks.quarantine_dates(tables, quarantine_rows(typed), [day]), sinks.silver_upsert(tables, batch))
     remove_own_folder(spark, typed_path)
-    merge_into_silver(spark, layout, batch_path)
     return RunState(day, batch_path)
 
 
 def publish_step(spark: SparkSession, layout: Layout, spec: SeriesSpec = DEFAULT_SPEC) -> None:
     """Alerts and gold from all of silver, then the mark, strictly last."""
-    sinks.finish_publish(spark, layout.silver)
-    silver = sinks.read_silver(spark, layout.silver)
-    sequence.flatline_alerts(silver, spec).drop("run_start").write.mode("overwrite").parquet(layout.alerts)
-    sinks.write_gold(summaries.daily_summary(silver, spec), layout.gold)
+    tables = layout.tables(spark)
+    silver = sinks.read_silver(tables)
+    tables.publish(
+        tables.write("alerts", sequence.flatline_alerts(silver, spec).drop("run_start")),
+        tables.write("gold", summaries.daily_summary(silver, spec)),
+    )
     newest = incremental.watermark(silver, spec).first()
     if newest is not None:
         sinks.write_mark(spark, layout.mark, newest["last_loaded"])
@@ -209,12 +198,12 @@ def backfill(spark: SparkSession, layout: Layout, dates_per_job: int = 92,
         payloads = bronze.scan_payloads(spark, layout.bronze).where(F.col("ingest_date").isin(group))
         typed_path, batch_path = layout.staging("typed"), layout.staging("batch")
         typed = stage(typed_batch(payloads), typed_path)
-        sinks.write_quarantine(quarantine_rows(typed), layout.quarantine, group)
-        clean_batches(typed, spec).write.mode("overwrite").parquet(batch_path)
-        merge_into_silver(spark, layout, batch_path)
+        batch = stage(clean_batches(typed, spec), batch_path)
+        tables = layout.tables(spark)
+        tables.publish(sinks.quarantine_dates(tables, quarantine_rows(typed), group), sinks.silver_upsert(tables, batch))
         remove_own_folder(spark, typed_path)
         remove_own_folder(spark, batch_path)
-        newest = incremental.watermark(sinks.read_silver(spark, layout.silver), spec).first()
+        newest = incremental.watermark(sinks.read_silver(layout.tables(spark)), spec).first()
         if newest is not None:
             sinks.write_mark(spark, layout.mark, newest["last_loaded"])
 
@@ -223,24 +212,18 @@ def refresh_gold_days(spark: SparkSession, layout: Layout, batch_path: str,
                       spec: SeriesSpec = DEFAULT_SPEC) -> None:
     """Recompute gold only for the (station, day) pairs a batch touched.
 
-    Gold is partitioned by day; each touched day is rebuilt from its stored
-    untouched rows plus recomputed touched pairs and published with dynamic
-    partition overwrite. Other days are not rewritten.
+    Gold is kept in parts by day; each touched day is rebuilt from its stored
+    untouched rows plus recomputed touched pairs. Other days are not rewritten.
     """
-    sinks.finish_publish(spark, layout.gold)
     batch = spark.read.parquet(batch_path)
     pairs = batch.select(*spec.key, utc_date(F.col(spec.time)).alias("date")).distinct()
     days = touched_days(batch)
-    if not days:
-        return
-    silver = sinks.read_silver_for_days(spark, layout.silver, days)
-    touched = silver.join(
-        pairs.withColumnRenamed("date", sinks.DAY_COLUMN), on=[*spec.key, sinks.DAY_COLUMN], how="left_semi"
-    ).select(*SILVER_COLUMNS)
+    tables = layout.tables(spark)
+    silver = sinks.read_silver(tables, days).withColumn("date", utc_date(F.col(spec.time)))
+    touched = silver.join(pairs, on=[*spec.key, "date"], how="left_semi").select(*SILVER_COLUMNS)
     fresh = summaries.daily_summary(touched, spec).select(*GOLD_COLUMNS)
-    old = spark.read.schema(GOLD).parquet(layout.gold).where(F.col("date").isin(days)).select(*GOLD_COLUMNS)
-    kept = old.join(pairs, on=[*spec.key, "date"], how="left_anti")
-    sinks.publish(kept.unionByName(fresh), layout.gold, layout.staging("gold"), "date")
+    kept = tables.read("gold", GOLD, parts=days).join(pairs, on=[*spec.key, "date"], how="left_anti")
+    tables.publish(tables.write_parts("gold", kept.select(*GOLD_COLUMNS).unionByName(fresh), "date", replaced=days))
 
 
 # -- jobs over the input tables ----------------------------------------------
@@ -251,7 +234,7 @@ def _prepare(spark: SparkSession, tables_dir: str, purpose: str, every_date: boo
     layout = new_layout(spark, purpose)
     payloads = read_table(spark, tables_dir, "gauge_payloads")
     bronze.land_payloads(payloads if every_date else bronze.newest_payloads(payloads), layout.bronze)
-    sinks.create_silver(read_table(spark, tables_dir, "silver_readings"), layout.silver)
+    store_silver(spark, layout, read_table(spark, tables_dir, "silver_readings"))
     return layout
 
 
@@ -259,7 +242,7 @@ def refine_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One nightly run for the newest landed date; returns the new silver."""
     layout = _prepare(spark, tables_dir, "refine-batch")
     run_nightly(spark, layout, run_date="")
-    return sinks.read_silver(spark, layout.silver)
+    return sinks.read_silver(layout.tables(spark))
 
 
 def refine_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,25 +250,25 @@ def refine_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = _prepare(spark, tables_dir, "refine-rerun")
     refine_step(spark, layout, run_date="")
     run_nightly(spark, layout, run_date="")
-    return sinks.read_silver(spark, layout.silver)
+    return sinks.read_silver(layout.tables(spark))
 
 
 def refine_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed date replayed in order over the stored silver."""
     layout = _prepare(spark, tables_dir, "refine-backfill", every_date=True)
     backfill(spark, layout)
-    return sinks.read_silver(spark, layout.silver)
+    return sinks.read_silver(layout.tables(spark))
 
 
 def gold_refresh_touched_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nightly run that refreshes gold only on the days its batch touched."""
     layout = _prepare(spark, tables_dir, "gold-refresh")
-    silver = sinks.read_silver(spark, layout.silver)
-    sinks.write_gold_by_day(summaries.daily_summary(silver).select(*GOLD_COLUMNS), layout.gold)
+    tables = layout.tables(spark)
+    tables.publish(tables.write_parts("gold", summaries.daily_summary(sinks.read_silver(tables)).select(*GOLD_COLUMNS), "date"))
     state = refine_step(spark, layout, run_date="")
     if state.batch_path:
         refresh_gold_days(spark, layout, state.batch_path)
-    return spark.read.schema(GOLD).parquet(layout.gold).select(*GOLD_COLUMNS)
+    return sinks.read_gold(tables)
 
 
 def quarantine_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,12 +278,10 @@ def quarantine_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     day = bronze.partition_dates(spark, layout.bronze)[-1]
     payloads = bronze.scan_payloads(spark, layout.bronze).where(F.col("ingest_date") == F.lit(day))
     rejected = quarantine_rows(typed_batch(payloads))
-    sinks.write_quarantine(rejected, layout.quarantine, [day])
-    sinks.write_quarantine(rejected, layout.quarantine, [day])
-    stored = sinks.read_quarantine(spark, layout.quarantine)
-    if stored is None:
-        return spark.createDataFrame([], rejected.schema)
-    return stored.select(*QUARANTINE_COLUMNS)
+    tables = layout.tables(spark)
+    for _ in range(2):
+        tables.publish(sinks.quarantine_dates(tables, rejected, [day]))
+    return sinks.read_quarantine(tables)
 
 
 # -- the flat feed as one batch ----------------------------------------------
@@ -324,7 +305,7 @@ def refine_feed_into(spark: SparkSession, layout: Layout, feed: DataFrame,
         F.count_if(~valid_col).alias("quarantined_rows"),
     )
     rejected = cleaning.split_quarantined(typed).select(*QUARANTINE_COLUMNS)
-    sinks.write_quarantine(rejected, layout.quarantine)
+    delivered = [r[0] for r in typed.select("ingest_date").distinct().collect()]
     batch_obs = Observation("batch")
     batch_path = layout.staging("batch")
     clean_batch(typed, spec).observe(
@@ -332,24 +313,26 @@ def refine_feed_into(spark: SparkSession, layout: Layout, feed: DataFrame,
         F.count(F.lit(1)).alias("deduplicated_rows"),
         F.count_if(F.col("is_imputed")).alias("imputed_rows"),
     ).write.mode("overwrite").parquet(batch_path)
-    merge_into_silver(spark, layout, batch_path)
+    tables = layout.tables(spark)
+    batch = spark.read.schema(SILVER).parquet(batch_path)
+    tables.publish(sinks.quarantine_dates(tables, rejected, delivered), sinks.silver_upsert(tables, batch))
     return {**typed_obs.get, **batch_obs.get}
 
 
 def feed_refine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole flat feed as one batch, upserted into the stored silver."""
     layout = new_layout(spark, "feed-refine")
-    sinks.create_silver(read_table(spark, tables_dir, "silver_readings"), layout.silver)
+    store_silver(spark, layout, read_table(spark, tables_dir, "silver_readings"))
     refine_feed_into(spark, layout, read_table(spark, tables_dir, "raw_readings"))
-    return sinks.read_silver(spark, layout.silver)
+    return sinks.read_silver(layout.tables(spark))
 
 
 def run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage counts of one flat-feed run, from raw rows to alerts."""
     layout = new_layout(spark, "run-audit")
-    sinks.create_silver(read_table(spark, tables_dir, "silver_readings"), layout.silver)
+    store_silver(spark, layout, read_table(spark, tables_dir, "silver_readings"))
     counts = refine_feed_into(spark, layout, read_table(spark, tables_dir, "raw_readings"))
-    silver = sinks.read_silver(spark, layout.silver)
+    silver = sinks.read_silver(layout.tables(spark))
     counts["stored_rows"] = silver.count()
     counts["alert_rows"] = sequence.flatline_alerts(silver).count()
     names = [
@@ -364,9 +347,9 @@ def run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the newest ingest date of the flat feed into stored silver."""
     layout = new_layout(spark, "upsert")
-    sinks.create_silver(read_table(spark, tables_dir, "silver_readings"), layout.silver)
+    store_silver(spark, layout, read_table(spark, tables_dir, "silver_readings"))
     _merge_newest_feed_date(spark, layout, tables_dir)
-    return sinks.read_silver(spark, layout.silver)
+    return sinks.read_silver(layout.tables(spark))
 
 
 def _merge_newest_feed_date(spark: SparkSession, layout: Layout, tables_dir: str) -> str:
@@ -382,13 +365,12 @@ def _merge_newest_feed_date(spark: SparkSession, layout: Layout, tables_dir: str
 def replay_idempotent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the same batch twice and compare the two stored results."""
     layout = new_layout(spark, "replay")
-    sinks.create_silver(read_table(spark, tables_dir, "silver_readings"), layout.silver)
+    store_silver(spark, layout, read_table(spark, tables_dir, "silver_readings"))
     batch_path = _merge_newest_feed_date(spark, layout, tables_dir)
-    first_path = layout.staging("after-first")
-    sinks.read_silver(spark, layout.silver).write.parquet(first_path)
+    tables = layout.tables(spark)
+    first = sinks.read_silver(tables)
     merge_into_silver(spark, layout, batch_path)
-    first = spark.read.parquet(first_path)
-    second = sinks.read_silver(spark, layout.silver)
+    second = sinks.read_silver(tables)
     return incremental.compare_replay(first, second)
 
 

@@ -12,7 +12,8 @@ from gaugekit.settings import DEFAULT_SPEC
 from gaugekit.sources import sinks
 from gaugekit.sources.schemas import SILVER_COLUMNS
 from gaugekit.sources.tables import read_table
-from gaugekit.sources.workspace import new_run_folder, path_exists
+from gaugekit.sources.versions import StoredTables
+from gaugekit.sources.workspace import new_run_folder
 
 ALERT_COLUMNS = ["station_id", "window_end", "stuck_value"]
 
@@ -28,10 +29,9 @@ def filter_by_provenance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the whole daily summary from silver and store it."""
-    gold = summaries.daily_summary(_silver(spark, tables_dir))
-    path = new_run_folder(spark, "gold") + "/gold"
-    sinks.write_gold(gold, path)
-    return spark.read.parquet(path)
+    tables = StoredTables(spark, new_run_folder(spark, "gold"))
+    tables.publish(tables.write("gold", summaries.daily_summary(_silver(spark, tables_dir))))
+    return sinks.read_gold(tables)
 
 
 def daily_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,22 +168,22 @@ def lookback_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create the stored silver table on a first run, then scan it.
 
-    Silver is written partitioned by UTC reading date, which later upserts
-    use to rewrite only the days a batch touches.
+    Silver is kept in parts by UTC reading date, so that later upserts write
+    only the days a batch touches.
     """
-    path = new_run_folder(spark, "silver-table") + "/silver"
-    if not path_exists(spark, path):
-        sinks.create_silver(_silver(spark, tables_dir), path)
-    return sinks.read_silver(spark, path)
+    tables = StoredTables(spark, new_run_folder(spark, "silver-table"))
+    if not tables.has("silver"):
+        tables.publish(sinks.silver_content(tables, _silver(spark, tables_dir)))
+    return sinks.read_silver(tables)
 
 
 def gold_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the daily summary twice to one path; the second replaces the first."""
+    """Store the daily summary twice; the second replaces the first."""
     gold = summaries.daily_summary(_silver(spark, tables_dir))
-    path = new_run_folder(spark, "gold-sink") + "/gold"
-    sinks.write_gold(gold, path)
-    sinks.write_gold(gold, path)
-    return spark.read.parquet(path)
+    tables = StoredTables(spark, new_run_folder(spark, "gold-sink"))
+    for _ in range(2):
+        tables.publish(tables.write("gold", gold))
+    return sinks.read_gold(tables)
 
 
 # -- expected results in SQL (DuckDB) -----------------------------------------

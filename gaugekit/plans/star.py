@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugekit.operators import star as ops
 from gaugekit.plans import sql_parts as q
 from gaugekit.sources.tables import read_table
+from gaugekit.sources.versions import StoredTables
 from gaugekit.sources.workspace import new_run_folder
 
 log = logging.getLogger(__name__)
@@ -41,6 +42,11 @@ def _usable(spark: SparkSession, tables_dir: str, targets: str = ops.DEFAULT_TAR
     return ops.usable_measures(ops.filter_parameters(measures, targets))
 
 
+def _enriched(spark: SparkSession, tables_dir: str, targets: str = ops.DEFAULT_TARGETS) -> DataFrame:
+    readings = ops.project_readings(_fetches(spark, tables_dir))
+    return ops.enrich_readings(_usable(spark, tables_dir, targets), readings, keep_lineage=True)
+
+
 def build_star(spark: SparkSession, tables_dir: str, targets: str = ops.DEFAULT_TARGETS) -> Star:
     """Catalogue and latest fetches into dimensions and keyed facts.
 
@@ -48,41 +54,37 @@ def build_star(spark: SparkSession, tables_dir: str, targets: str = ops.DEFAULT_
     written once to the run's folder, so the checks and the load read
     stored rows instead of repeating the key assignment.
     """
-    usable = _usable(spark, tables_dir, targets)
-    readings = ops.project_readings(_fetches(spark, tables_dir))
     root = new_run_folder(spark, "star-build")
 
     def staged(df: DataFrame, name: str) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{root}/{name}")
         return spark.read.parquet(f"{root}/{name}")
 
-    enriched = staged(ops.enrich_readings(usable, readings, keep_lineage=True), "enriched")
+    enriched = staged(_enriched(spark, tables_dir, targets), "enriched")
     stations = staged(ops.dim_stations(enriched), "dim_stations")
     measures = staged(ops.dim_measures(enriched), "dim_measures")
     return Star(stations, measures, staged(ops.star_rows(enriched, stations, measures), "star_rows"))
 
 
 def load_star(spark: SparkSession, star: Star, root: str) -> dict[str, int]:
-    """Gated full refresh: write the three tables only if every rule holds.
+    """Gated full refresh: replace the three tables together, and only if every rule holds.
 
-    Constraints are checked before any write; dimensions are written
-    before the fact. When blocked, nothing is written and stored tables
-    stay as they were. Returns the rows written per table (empty when
-    blocked).
+    Constraints are checked before any write, and all three tables become
+    visible at once, so readers never see new dimensions beside old facts.
+    When blocked, or when the load stops midway, the stored star stays as it
+    was. Returns the rows stored per table (empty when blocked).
     """
     checks = ops.check_constraints(star.stations, star.measures, star.fact).collect()
     failed = {r["rule"]: r["violations"] for r in checks if r["violations"]}
     if failed:
         log.warning("star load blocked by constraint violations: %s", failed)
         return {}
-    written = {}
-    for name, df in zip(STAR_TABLES, (star.stations, star.measures, star.fact)):
-        path = f"{root}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
-        stored.createOrReplaceTempView(name)
-        written[name] = stored.count()
-    return written
+    tables = StoredTables(spark, root)
+    contents = dict(zip(STAR_TABLES, (star.stations, star.measures, star.fact), strict=True))
+    stored = tables.publish(*(tables.write(name, df) for name, df in contents.items()))
+    for name, df in contents.items():
+        tables.read(name, df.schema, version=stored).createOrReplaceTempView(name)
+    return {name: stored.rows(name) for name in STAR_TABLES}
 
 
 def flatten_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,12 +121,12 @@ def enrich_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station dimension with dense ids."""
-    return build_star(spark, tables_dir).stations
+    return ops.dim_stations(_enriched(spark, tables_dir))
 
 
 def dim_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure dimension with dense ids."""
-    return build_star(spark, tables_dir).measures
+    return ops.dim_measures(_enriched(spark, tables_dir))
 
 
 def build_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,7 +207,7 @@ def star_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     star = build_star(spark, tables_dir)
     root = new_run_folder(spark, "star") + "/star"
     if load_star(spark, star, root):
-        return spark.read.parquet(f"{root}/fact_readings")
+        return StoredTables(spark, root).read("fact_readings", star.fact.schema)
     return spark.createDataFrame([], star.fact.schema)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gaugekit.settings import DEFAULT_SPEC
 from gaugekit.sources.schemas import BRONZE_TEXT
+from gaugekit.sources.sizing import partition_sizes, spread_by_partition
 from gaugekit.sources.tables import use_utc
 
 # Microsecond timestamps with an offset, used both ways so fetch times
@@ -27,8 +28,6 @@ def land_payloads(payloads: DataFrame, root: str) -> None:
     Landing a table again replaces the files of each ingest date it holds
     and leaves other dates alone.
     """
-    from gaugekit.sources.sinks import partition_sizes, spread_by_partition
-
     # Sized by readings: a payload holds up to the fetch cap.
     sizes = {day: n * DEFAULT_SPEC.fetch_cap for day, n in partition_sizes(payloads, "ingest_date").items()}
     rows = payloads.select("payload_id", "source_file", "fetched_at", "items", "ingest_date")
@@ -114,8 +113,6 @@ def land_feed(feed: DataFrame, root: str) -> None:
     This is the layout a delivery landing zone has, and what the streaming
     jobs read: each ingest date's files appear together.
     """
-    from gaugekit.sources.sinks import partition_sizes, spread_by_partition
-
     sizes = partition_sizes(feed, "ingest_date")
     (
         spread_by_partition(feed, "ingest_date", sizes, ("payload_id", "item_pos"))

@@ -85,16 +85,19 @@ GOLD_COLUMNS = [
     "completeness",
 ]
 
-QUARANTINE_COLUMNS = [
-    "payload_id",
-    "item_pos",
-    "ingest_date",
-    "measure_id",
-    "raw_date_time",
-    "value",
-    "quality",
-    "reason",
-]
+QUARANTINE = T.StructType(
+    [
+        T.StructField("payload_id", T.LongType()),
+        T.StructField("item_pos", T.IntegerType()),
+        T.StructField("ingest_date", T.DateType()),
+        T.StructField("measure_id", T.StringType()),
+        T.StructField("raw_date_time", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("quality", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+QUARANTINE_COLUMNS = QUARANTINE.names
 
 MARK = T.StructType([T.StructField("last_loaded", T.StringType())])
 

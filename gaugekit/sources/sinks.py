@@ -1,16 +1,14 @@
-"""Sinks for quarantine, silver, gold, the high-water mark and the star.
+"""Silver, quarantine and gold of a deployment, and its high-water mark.
 
-Parquet has no transactional merge, so every table that is updated in place
-is written by day partitions: new contents go to a staging folder first and
-are then published with dynamic partition overwrite, which replaces only the
-days present and never reads and overwrites the same files at once.
+Silver is kept in parts by UTC reading day and quarantine by ingest date, so a run writes only the
+parts that it touches. The functions return changes; whoever calls them decides what is published
+together.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
-import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,207 +16,53 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gaugekit.functions import utc_date
-from gaugekit.sources.schemas import MARK, SILVER, SILVER_COLUMNS
-from gaugekit.sources.workspace import (
-    path_exists,
-    read_text_file,
-    remove_own_folder,
-    write_text_file,
-)
+from gaugekit.operators import incremental
+from gaugekit.sources.schemas import GOLD, GOLD_COLUMNS, MARK, QUARANTINE, SILVER, SILVER_COLUMNS
+from gaugekit.sources.sizing import partition_sizes
+from gaugekit.sources.versions import Change, StoredTables
+from gaugekit.sources.workspace import read_text_file, write_text_file
 
 DAY_COLUMN = "reading_date"
-STORED_SILVER = T.StructType([*SILVER.fields, T.StructField(DAY_COLUMN, T.DateType())])
-
-# Target rows per written file; a day with more rows is split into several
-# files written by separate tasks.
-ROWS_PER_FILE = 2_000_000
-
-
-def partition_sizes(df: DataFrame, part_col: str) -> dict:
-    """Rows of each partition value (a day); one row per value reaches the driver."""
-    return {r[0]: r[1] for r in df.groupBy(part_col).count().collect()}
-
-
-def spread_by_partition(df: DataFrame, part_col: str, sizes: dict,
-                        salt_cols: tuple[str, ...] = ("station_id", "date_time")) -> DataFrame:
-    """Arrange rows so each partition value is written by its own task(s).
-
-    ``sizes`` holds the rows of each partition value. A value with more than
-    ROWS_PER_FILE rows is salted by a hash of the series key into as many
-    files as its own size needs, however small the others are. Small values
-    share tasks, two per core; beyond that the task count follows the rows,
-    without an upper limit, so the size of a task does not grow with the data.
-    """
-    files = {value: math.ceil(n / ROWS_PER_FILE) for value, n in sizes.items()}
-    slots = 2 * df.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(sum(files.values()), max(slots, 2 * math.ceil(sum(sizes.values()) / ROWS_PER_FILE))))
-    large = [F.lit(x) for value, n in files.items() if n > 1 and value is not None for x in (value, n)]
-    salt = F.lit(0)
-    if large:
-        salt = F.pmod(F.xxhash64(*salt_cols), F.coalesce(F.create_map(*large)[F.col(part_col)], F.lit(1)))
-    return df.withColumn("_file", salt).repartition(tasks, part_col, "_file").drop("_file")
-
-
-def publish(rows: DataFrame, path: str, staging: str, part_col: str | None = None) -> None:
-    """Replace a stored table, or only its partitions that ``rows`` holds, so that a stop loses nothing.
-
-    ``rows`` may be derived from ``path`` itself. It is first written to
-    ``staging``, a new folder of this run; then a note beside the table names
-    that copy for as long as the table is being replaced. After a stop in
-    between, :func:`finish_publish` completes the replacement from the copy.
-    """
-    spark = rows.sparkSession
-    rows.write.mode("overwrite").parquet(staging)
-    note = {"staging": staging, "part_col": part_col, "schema": rows.schema.jsonValue()}
-    write_text_file(spark, _note(path), json.dumps(note))
-    _replace(spark, path, **note)
-    write_text_file(spark, _note(path), "")
-    remove_own_folder(spark, staging)
-
-
-def finish_publish(spark: SparkSession, path: str) -> None:
-    """Complete a replacement of ``path`` that an earlier run was stopped in.
-
-    Every job that changes a table calls this before it reads it. A note that
-    was itself cut off dates from before the table was touched and is ignored.
-    """
-    try:
-        note = json.loads(read_text_file(spark, _note(path)) or "null")
-    except ValueError:
-        return
-    if note:
-        _replace(spark, path, **note)
-        write_text_file(spark, _note(path), "")
-
-
-def _note(path: str) -> str:
-    return f"{path.rstrip('/')}.replacing.json"
-
-
-def _replace(spark: SparkSession, path: str, staging: str, part_col: str | None, schema: dict) -> None:
-    staged = spark.read.schema(T.StructType.fromJson(schema)).parquet(staging)
-    if part_col is None:
-        staged.write.mode("overwrite").parquet(path)
-    elif sizes := partition_sizes(staged, part_col):
-        salt_cols = tuple(c for c in staged.columns if c != part_col)
-        (
-            spread_by_partition(staged, part_col, sizes, salt_cols)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(part_col)
-            .parquet(path)
-        )
-
-
-def write_quarantine(rejected: DataFrame, path: str, run_dates: Iterable[dt.date] = ()) -> bool:
-    """Replace the quarantine partitions of a run's ingest dates.
-
-    A rerun of a date replaces its rows instead of appending them. Each of
-    ``run_dates`` gets a row without a reason, so that a date that has no
-    rejected rows any more is replaced too; :func:`read_quarantine` leaves
-    these rows out. Returns whether anything was written.
-    """
-    spark = rejected.sparkSession
-    if days := [(day,) for day in run_dates]:
-        rejected = rejected.unionByName(spark.createDataFrame(days, "ingest_date date"), allowMissingColumns=True)
-    sizes = partition_sizes(rejected, "ingest_date")
-    if not sizes:
-        return False
-    (
-        spread_by_partition(rejected, "ingest_date", sizes, ("payload_id", "item_pos"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ingest_date")
-        .parquet(path)
-    )
-    return True
-
-
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col("reason").isNotNull())
 
 
 def _with_day(readings: DataFrame) -> DataFrame:
-    return readings.select(*SILVER_COLUMNS).withColumn(DAY_COLUMN, utc_date(F.col("date_time")))
+    return readings.withColumn(DAY_COLUMN, utc_date(F.col("date_time")))
 
 
-def create_silver(readings: DataFrame, path: str) -> None:
-    """Write a whole silver table, partitioned by the UTC reading date."""
-    dated = _with_day(readings)
-    (
-        spread_by_partition(dated, DAY_COLUMN, partition_sizes(dated, DAY_COLUMN))
-        .write.mode("overwrite")
-        .partitionBy(DAY_COLUMN)
-        .parquet(path)
-    )
+def silver_content(tables: StoredTables, readings: DataFrame) -> Change:
+    """Readings as the whole new silver table."""
+    return tables.write_parts("silver", _with_day(readings), DAY_COLUMN)
 
 
-def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    """Stored silver with the declared column order; empty if absent."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], SILVER)
-    return read_silver_days(spark, path).select(*SILVER_COLUMNS)
+def silver_upsert(tables: StoredTables, batch: DataFrame, schema: T.StructType = SILVER) -> Change:
+    """Silver with a batch merged in: matched keys replaced, new ones added, the rest kept.
 
+    Each reading day that the batch touches is read and written once; other days are not opened. The
+    batch is read several times, so it should be stored.
+    """
+    added = partition_sizes(_with_day(batch), DAY_COLUMN)
+    stored = tables.current().tables.get("silver", {})
+    most = {day: n + (stored[str(day)].rows if str(day) in stored else 0) for day, n in added.items()}
+    merged = incremental.upsert(tables.read("silver", schema, parts=added), batch.select(*schema.names))
+    return tables.write_parts("silver", _with_day(merged), DAY_COLUMN, replaced=added, sizes=most)
 
-def read_silver_days(spark: SparkSession, path: str) -> DataFrame:
-    """Stored silver with its day partition column, for pruned reads.
 
-    The schema is declared, so a table that holds no rows yet still scans.
-    """
-    return spark.read.schema(STORED_SILVER).parquet(path)
-
-
-def partition_days(spark: SparkSession, path: str, column: str = DAY_COLUMN) -> set:
-    """Dates that have a ``column=YYYY-MM-DD`` folder under ``path`` (one listing)."""
-    import datetime as dt
-
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return set()
-    found = set()
-    prefix = f"{column}="
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            try:
-                found.add(dt.date.fromisoformat(name[len(prefix):]))
-            except ValueError:
-                continue
-    return found
-
-
-def read_silver_for_days(spark: SparkSession, path: str, days) -> DataFrame:
-    """Stored silver of the given days only, listing just their folders.
-
-    Scanning the whole table would list every day folder it holds, which
-    grows with its history; this lists the table root once and reads only
-    the folders of the requested days.
-    """
-    present = partition_days(spark, path)
-    folders = [f"{path}/{DAY_COLUMN}={d.isoformat()}" for d in sorted(days) if d in present]
-    if not folders:
-        return spark.createDataFrame([], STORED_SILVER)
-    return spark.read.schema(STORED_SILVER).option("basePath", path).parquet(*folders)
+def read_silver(tables: StoredTables, days: Iterable[dt.date] | None = None) -> DataFrame:
+    """Stored silver, or only its readings of some UTC days; empty if there is none yet."""
+    return tables.read("silver", SILVER, parts=days)
 
 
-def publish_days(rows: DataFrame, path: str, staging: str) -> None:
-    """Replace the day partitions of silver that ``rows`` holds."""
-    publish(_with_day(rows), path, staging, DAY_COLUMN)
+def quarantine_dates(tables: StoredTables, rejected: DataFrame, run_dates: Iterable[dt.date]) -> Change:
+    """The rejected rows of some ingest dates, in place of what earlier runs of these dates left."""
+    return tables.write_parts("quarantine", rejected, "ingest_date", replaced=run_dates)
 
 
-def write_gold(gold: DataFrame, path: str) -> None:
-    """Replace the whole gold table."""
-    gold.write.mode("overwrite").parquet(path)
+def read_quarantine(tables: StoredTables) -> DataFrame:
+    return tables.read("quarantine", QUARANTINE)
 
 
-def write_gold_by_day(gold: DataFrame, path: str) -> None:
-    """Replace the whole gold table, partitioned by day for later day refreshes."""
-    sized = spread_by_partition(gold, "date", partition_sizes(gold, "date"), ("station_id",))
-    sized.write.mode("overwrite").partitionBy("date").parquet(path)
+def read_gold(tables: StoredTables) -> DataFrame:
+    return tables.read("gold", GOLD).select(*GOLD_COLUMNS)
 
 
 def write_mark(spark: SparkSession, path: str, last_loaded: str) -> None:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -80,3 +81,31 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    fs, hpath = _fs_and_path(spark, folder)
+    return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def publish_text_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file in one step; False if it exists already, which then stays as it is.
+
+    The text is written beside it first and renamed, so nobody ever reads half of it.
+    """
+    fs, hpath = _fs_and_path(spark, path)
+    if fs.exists(hpath):
+        return False
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_text_file(spark, draft, text)
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(hpath.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        context.rename(jvm.org.apache.hadoop.fs.Path(draft), hpath, gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0))
+    except Py4JJavaError as error:
+        if "FileAlreadyExists" not in str(error.java_exception):
+            raise
+        remove_own_folder(spark, draft)
+        return False
+    return True

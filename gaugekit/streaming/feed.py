@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gaugekit.functions import parse_instant, utc_date
 from gaugekit.operators import cleaning, sequence
@@ -16,13 +17,15 @@ from gaugekit.plans import feed as feed_jobs
 from gaugekit.plans import sql_parts as q
 from gaugekit.settings import DEFAULT_SPEC, SeriesSpec
 from gaugekit.sources import bronze, sinks
-from gaugekit.sources.schemas import RAW_FEED
+from gaugekit.sources.schemas import RAW_FEED, SILVER
 from gaugekit.sources.tables import read_table, use_utc
-from gaugekit.sources.workspace import new_run_folder, path_exists, remove_own_folder
+from gaugekit.sources.versions import Change, StoredTables
+from gaugekit.sources.workspace import new_run_folder, remove_own_folder
 
-RESOLVED_COLUMNS = [
-    "station_id", "measure_id", "date_time", "value", "quality", "ingest_date", "payload_id", "item_pos",
-]
+RESOLVED = StructType([*SILVER.fields[:5], *(f for f in RAW_FEED.fields if f.name in ("ingest_date", "payload_id", "item_pos"))])
+RESOLVED_COLUMNS = RESOLVED.names
+ALERTS = StructType([f for f in SILVER.fields if f.name == "station_id"]).add("window_end", "timestamp").add("stuck_value", "double")
+DAILY_COUNTS = StructType().add("date", "date").add("rows", "long").add("late_rows", "long")
 
 
 def _feed_stream(spark: SparkSession, landing: str) -> DataFrame:
@@ -30,42 +33,37 @@ def _feed_stream(spark: SparkSession, landing: str) -> DataFrame:
     return spark.readStream.schema(RAW_FEED).parquet(landing)
 
 
-def merge_resolved(spark: SparkSession, resolved_path: str, valid: DataFrame, staging: str,
-                   spec: SeriesSpec = DEFAULT_SPEC) -> None:
+def merge_resolved(tables: StoredTables, valid: DataFrame, staging: str, spec: SeriesSpec = DEFAULT_SPEC) -> Change:
     """Fold new valid rows into the resolved table, newest delivery winning.
 
     The resolved table keeps the ranking columns, so a row that arrives
     later but ranks lower never replaces a better one. Only the reading
     days the new rows touch are rewritten.
     """
-    day = sinks.DAY_COLUMN
-    sinks.finish_publish(spark, resolved_path)
-    rows = valid.select(*RESOLVED_COLUMNS).withColumn(day, utc_date(F.col("date_time")))
-    rows.write.mode("overwrite").parquet(staging + "/in")
-    rows = spark.read.schema(rows.schema).parquet(staging + "/in")
-    if path_exists(spark, resolved_path):
-        days = [r[0] for r in rows.select(day).distinct().collect()]
-        stored = spark.read.schema(rows.schema).parquet(resolved_path).where(F.col(day).isin(days))
-        rows = stored.unionByName(rows)
-    sinks.publish(cleaning.dedup_latest_ingest(rows, spec), resolved_path, staging + "/out", day)
-    remove_own_folder(spark, staging)
+    rows = valid.select(*RESOLVED_COLUMNS).withColumn(sinks.DAY_COLUMN, utc_date(F.col("date_time")))
+    rows.write.mode("overwrite").parquet(staging)
+    rows = tables.spark.read.schema(rows.schema).parquet(staging)
+    days = [r[0] for r in rows.select(sinks.DAY_COLUMN).distinct().collect()]
+    known = tables.read("resolved", rows.schema, parts=days).unionByName(rows)
+    return tables.write_parts("resolved", cleaning.dedup_latest_ingest(known, spec), sinks.DAY_COLUMN, replaced=days)
 
 
 def run_flatline_stream(spark: SparkSession, landing: str, root: str,
-                        spec: SeriesSpec = DEFAULT_SPEC) -> str:
+                        spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     """Resolve streamed feed rows and keep the alert set up to date.
 
     After each micro-batch, alerts are recomputed from the resolved table
     with the bucketed run detection, so revisions can withdraw alerts.
-    Returns the path of the alerts table.
+    Returns the stored alerts.
     """
-    resolved, alerts = f"{root}/resolved", f"{root}/alerts"
+    tables = StoredTables(spark, f"{root}/tables")
 
     def handle(micro: DataFrame, epoch_id: int) -> None:
+        staging = f"{root}/_staging/epoch-{epoch_id}"
         valid = cleaning.split_valid(cleaning.conform_schema(micro))
-        merge_resolved(spark, resolved, valid, f"{root}/_staging/epoch-{epoch_id}", spec)
-        table = spark.read.parquet(resolved)
-        sequence.flatline_alerts(table, spec).drop("run_start").write.mode("overwrite").parquet(alerts)
+        tables.publish(merge_resolved(tables, valid, staging, spec))
+        remove_own_folder(spark, staging)
+        tables.publish(tables.write("alerts", sequence.flatline_alerts(tables.read("resolved", RESOLVED), spec).drop("run_start")))
 
     query = (
         _feed_stream(spark, landing)
@@ -75,7 +73,7 @@ def run_flatline_stream(spark: SparkSession, landing: str, root: str,
         .start()
     )
     query.awaitTermination()
-    return alerts
+    return tables.read("alerts", ALERTS)
 
 
 def daily_counts_stream(feed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
@@ -89,26 +87,21 @@ def daily_counts_stream(feed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> Dat
 
 
 def run_daily_counts_stream(spark: SparkSession, landing: str, root: str,
-                            spec: SeriesSpec = DEFAULT_SPEC) -> str:
-    """Keep the per-day counts table current; returns its path.
+                            spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """Keep the per-day counts table current and return it.
 
     The aggregation state holds one row per day, so it stays small. Each
     micro-batch emits the days it changed (update mode), which replace
     their rows in the table.
     """
-    table = f"{root}/daily_row_counts"
+    tables = StoredTables(spark, f"{root}/tables")
 
     def handle(changed: DataFrame, epoch_id: int) -> None:
-        sinks.finish_publish(spark, table)
-        changed = changed.select("date", "rows", "late_rows")
-        if path_exists(spark, table):
-            stored = spark.read.parquet(table)
-            touched = changed.select(F.col("date").alias("_d"))
-            kept = stored.join(touched, stored["date"].eqNullSafe(touched["_d"]), "left_anti")
-            merged = kept.unionByName(changed)
-        else:
-            merged = changed
-        sinks.publish(merged, table, f"{root}/_staging/epoch-{epoch_id}")
+        changed = changed.select(*DAILY_COUNTS.names)
+        touched = changed.select(F.col("date").alias("_d"))
+        stored = tables.read("daily_row_counts", DAILY_COUNTS)
+        kept = stored.join(touched, stored["date"].eqNullSafe(touched["_d"]), "left_anti")
+        tables.publish(tables.write("daily_row_counts", kept.unionByName(changed)))
 
     query = (
         daily_counts_stream(_feed_stream(spark, landing), spec)
@@ -119,7 +112,7 @@ def run_daily_counts_stream(spark: SparkSession, landing: str, root: str,
         .start()
     )
     query.awaitTermination()
-    return table
+    return tables.read("daily_row_counts", DAILY_COUNTS)
 
 
 def stream_flatline_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +120,7 @@ def stream_flatline_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_folder(spark, "stream-flatline")
     landing = f"{root}/landing/readings"
     bronze.land_feed(read_table(spark, tables_dir, "raw_readings"), landing)
-    return spark.read.parquet(run_flatline_stream(spark, landing, root))
+    return run_flatline_stream(spark, landing, root)
 
 
 def stream_daily_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,7 +128,7 @@ def stream_daily_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_folder(spark, "stream-counts")
     landing = f"{root}/landing/readings"
     bronze.land_feed(read_table(spark, tables_dir, "raw_readings"), landing)
-    return spark.read.parquet(run_daily_counts_stream(spark, landing, root))
+    return run_daily_counts_stream(spark, landing, root)
 
 
 # -- expected results in SQL (DuckDB) -----------------------------------------

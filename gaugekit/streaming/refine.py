@@ -14,7 +14,7 @@ from gaugekit.settings import DEFAULT_SPEC, SeriesSpec
 from gaugekit.sources import bronze, sinks
 from gaugekit.sources.schemas import BRONZE_TEXT
 from gaugekit.sources.tables import read_table, use_utc
-from gaugekit.sources.workspace import read_text_file, write_text_file
+from gaugekit.sources.workspace import read_text_file, remove_own_folder, write_text_file
 
 
 def _applied_path(layout: nightly.Layout) -> str:
@@ -36,11 +36,13 @@ def apply_dates(spark: SparkSession, layout: nightly.Layout, dates: list[dt.date
     if not dates:
         return
     payloads = bronze.scan_payloads(spark, layout.bronze).where(F.col("ingest_date").isin(dates))
-    typed = nightly.stage(nightly.typed_batch(payloads), layout.staging("typed"))
-    sinks.write_quarantine(nightly.quarantine_rows(typed), layout.quarantine, dates)
-    batch_path = layout.staging("batch")
-    nightly.clean_batches(typed, spec).write.mode("overwrite").parquet(batch_path)
-    nightly.merge_into_silver(spark, layout, batch_path)
+    typed_path, batch_path = layout.staging("typed"), layout.staging("batch")
+    typed = nightly.stage(nightly.typed_batch(payloads), typed_path)
+    batch = nightly.stage(nightly.clean_batches(typed, spec), batch_path)
+    tables = layout.tables(spark)
+    tables.publish(sinks.quarantine_dates(tables, nightly.quarantine_rows(typed), dates), sinks.silver_upsert(tables, batch))
+    remove_own_folder(spark, typed_path)
+    remove_own_folder(spark, batch_path)
 
 
 def refine_micro_batch(spark: SparkSession, layout: nightly.Layout, spec: SeriesSpec = DEFAULT_SPEC):
@@ -61,7 +63,7 @@ def refine_micro_batch(spark: SparkSession, layout: nightly.Layout, spec: Series
         dates = [d for d in landed if arrived[0] <= d <= high]
         apply_dates(spark, layout, dates, spec)
         write_text_file(spark, _applied_path(layout), json.dumps({"ingest_date": high.isoformat()}))
-        newest = incremental.watermark(sinks.read_silver(spark, layout.silver), spec).first()
+        newest = incremental.watermark(sinks.read_silver(layout.tables(spark)), spec).first()
         if newest is not None:
             sinks.write_mark(spark, layout.mark, newest["last_loaded"])
 
@@ -91,9 +93,9 @@ def refine_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landed payloads into the stored silver; returns final silver."""
     layout = nightly.new_layout(spark, "refine-stream")
     bronze.land_payloads(read_table(spark, tables_dir, "gauge_payloads"), layout.bronze)
-    sinks.create_silver(read_table(spark, tables_dir, "silver_readings"), layout.silver)
+    nightly.store_silver(spark, layout, read_table(spark, tables_dir, "silver_readings"))
     run_refine_stream(spark, layout, f"{layout.root}/_checkpoints/refine")
-    return sinks.read_silver(spark, layout.silver)
+    return sinks.read_silver(layout.tables(spark))
 
 
 # -- expected results in SQL (DuckDB) -----------------------------------------

@@ -89,6 +89,6 @@ def test_empty_silver_leaves_the_mark(spark):
 
     layout = nightly.Layout(new_run_folder(spark, "test-empty-mark"))
     sinks.write_mark(spark, layout.mark, "2026-07-01T00:00:00Z")
-    sinks.create_silver(spark.createDataFrame([], SILVER), layout.silver)
+    nightly.store_silver(spark, layout, spark.createDataFrame([], SILVER))
     nightly.publish_step(spark, layout)
     assert sinks.read_mark(spark, layout.mark) == "2026-07-01T00:00:00Z"

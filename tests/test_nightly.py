@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 from gaugekit.operators import summaries
 from gaugekit.plans import nightly
 from gaugekit.sources import bronze, sinks
+from gaugekit.sources.schemas import SILVER
+from gaugekit.sources.versions import StoredTables
 from gaugekit.sources.workspace import new_run_folder
 
+READERS = {"silver": sinks.read_silver, "gold": sinks.read_gold, "quarantine": sinks.read_quarantine}
+
 T0 = dt.datetime(2026, 7, 1)
 BASE = "https://hydro.example.org/id/measures/"
 LEVEL = BASE + "ab-12-cd-level-i-900-m-qualified"
@@ -58,7 +62,7 @@ def layout(spark):
 
 def silver_rows(spark, lay):
     return sorted(
-        (r.date_time, r.value, r.quality, r.is_imputed) for r in sinks.read_silver(spark, lay.silver).collect()
+        (r.date_time, r.value, r.quality, r.is_imputed) for r in sinks.read_silver(lay.tables(spark)).collect()
     )
 
 
@@ -87,14 +91,14 @@ def test_two_runs_with_a_stop(spark, layout):
     assert rows[T0 + dt.timedelta(minutes=45)] == (3.0, "Unchecked", True)
     assert sinks.read_mark(spark, layout.mark) == iso(14)
 
-    quarantine = sinks.read_quarantine(spark, layout.quarantine).collect()
+    quarantine = sinks.read_quarantine(layout.tables(spark)).collect()
     assert sorted((r.reason, r.raw_date_time) for r in quarantine) == [
         ("null station", iso(2)),
         ("null time", "10:00:00"),
     ]
-    gold = spark.read.parquet(layout.gold).collect()
-    want = summaries.daily_summary(sinks.read_silver(spark, layout.silver)).collect()
-    assert sorted(gold) == sorted(want)
+    gold = sinks.read_gold(layout.tables(spark))
+    want = summaries.daily_summary(sinks.read_silver(layout.tables(spark))).select(*gold.columns).collect()
+    assert sorted(gold.collect()) == sorted(want)
 
 
 def test_backfill_equals_runs_in_order(spark, layout):
@@ -114,30 +118,64 @@ def test_backfill_equals_runs_in_order(spark, layout):
 
 def test_gold_refresh_touches_only_batch_days(spark, layout):
     nightly.run_nightly(spark, layout, "2026-07-02")
-    gold = summaries.daily_summary(sinks.read_silver(spark, layout.silver))
-    sinks.write_gold_by_day(gold, layout.gold)
+    tables = layout.tables(spark)
+    nightly.store_silver(spark, layout, sinks.read_silver(tables).unionByName(other_day(spark)))
+    gold = summaries.daily_summary(sinks.read_silver(tables))
+    before = tables.publish(tables.write_parts("gold", gold, "date"))
     state = nightly.refine_step(spark, layout, "2026-07-03")
     nightly.refresh_gold_days(spark, layout, state.batch_path)
-    got = sorted(spark.read.parquet(layout.gold).select(*gold.columns).collect())
-    want = sorted(summaries.daily_summary(sinks.read_silver(spark, layout.silver)).collect())
-    assert got == want
+    got = sinks.read_gold(tables)
+    want = summaries.daily_summary(sinks.read_silver(tables)).select(*got.columns)
+    assert sorted(got.collect()) == sorted(want.collect())
+    after = tables.current()
+    for table in ("gold", "silver"):
+        assert after.tables[table]["2026-06-01"] == before.tables[table]["2026-06-01"]
+        assert after.tables[table]["2026-07-01"] != before.tables[table]["2026-07-01"]
+
+
+def other_day(spark):
+    return spark.createDataFrame([("ab-12-cd", LEVEL, dt.datetime(2026, 6, 1), 1.0, "Good", False)], SILVER)
 
 
-def test_quarantine_rewrite_replaces(spark, layout):
-    typed = nightly.typed_batch(bronze.scan_payloads(spark, layout.bronze))
-    rejected = nightly.quarantine_rows(typed)
-    path = layout.quarantine
-    assert sinks.write_quarantine(rejected, path)
-    assert sinks.write_quarantine(rejected, path)
-    assert sinks.read_quarantine(spark, path).count() == 2
-    assert not sinks.write_quarantine(rejected.where(F.lit(False)), layout.root + "/empty")
-    assert sinks.read_quarantine(spark, layout.root + "/empty") is None
+@pytest.mark.parametrize("stopped_at", range(1, 6))
+def test_a_run_that_stops_anywhere_changes_nothing_or_everything(spark, layout, monkeypatch, stopped_at):
+    """Stop at the first, second, ... write of a night, then run it again."""
+    nightly.run_nightly(spark, layout, "2026-07-02")
+    tables, calls = layout.tables(spark), []
+    before = {name: sorted(read(tables).collect()) for name, read in READERS.items()}
+    whole = nightly.Layout(new_run_folder(spark, "test-unstopped"))
+    bronze.land_payloads(payloads(spark), whole.bronze)
+    nightly.backfill(spark, whole)
+    nightly.publish_step(spark, whole)
+    after = {name: sorted(read(whole.tables(spark)).collect()) for name, read in READERS.items()}
+
+    def stop_at(method):
+        def run(*args, **kwargs):
+            calls.append(1)
+            if len(calls) == stopped_at:
+                raise RuntimeError("stopped")
+            return method(*args, **kwargs)
+
+        return run
+
+    with monkeypatch.context() as patched:
+        for name in ("write", "write_parts", "publish"):
+            patched.setattr(StoredTables, name, stop_at(getattr(StoredTables, name)))
+        with pytest.raises(RuntimeError):
+            nightly.run_nightly(spark, layout, "2026-07-03")
+    now = {name: sorted(read(tables).collect()) for name, read in READERS.items()}
+    assert now == (before if stopped_at <= 3 else {**after, "gold": before["gold"]})
+    nightly.run_nightly(spark, layout, "2026-07-03")
+    assert {name: sorted(read(tables).collect()) for name, read in READERS.items()} == after
 
 
-def test_clean_rerun_of_a_date_empties_its_quarantine(spark, layout):
+def test_quarantine_of_a_date_is_replaced(spark, layout):
     rejected = nightly.quarantine_rows(nightly.typed_batch(bronze.scan_payloads(spark, layout.bronze)))
     days = [r.ingest_date for r in rejected.select("ingest_date").distinct().collect()]
-    sinks.write_quarantine(rejected, layout.quarantine, days)
-    assert sinks.read_quarantine(spark, layout.quarantine).count() == 2
-    sinks.write_quarantine(rejected.where(F.lit(False)), layout.quarantine, days)
-    assert sinks.read_quarantine(spark, layout.quarantine).count() == 0
+    tables = layout.tables(spark)
+    for _ in range(2):
+        tables.publish(sinks.quarantine_dates(tables, rejected, days))
+    assert sinks.read_quarantine(tables).count() == 2
+    tables.publish(sinks.quarantine_dates(tables, rejected.where(F.lit(False)), days))
+    assert sinks.read_quarantine(tables).count() == 0
+    assert tables.current().tables["quarantine"] == {}

@@ -1,16 +1,10 @@
-"""Write sizing for partitioned tables and spreading of small inputs.
-
-The readings below are made up for the test.
-"""
+"""Silver by reading day, and spreading of small inputs. The readings are made up for the test."""
 
 import datetime as dt
-import os
-import shutil
-
-import pytest
 
 from gaugekit.sources import sinks
 from gaugekit.sources.tables import spread
+from gaugekit.sources.versions import StoredTables
 from gaugekit.sources.workspace import new_run_folder
 
 SILVER = "station_id string, measure_id string, date_time timestamp, value double, quality string, is_imputed boolean"
@@ -25,25 +19,17 @@ def rows(days, per_day, stations=20):
     return out
 
 
-def test_large_days_are_split_into_several_files(spark, monkeypatch):
-    monkeypatch.setattr(sinks, "ROWS_PER_FILE", 50)
-    df = spark.createDataFrame(rows(2, 200), SILVER)
-    path = new_run_folder(spark, "test-sizing") + "/silver"
-    sinks.create_silver(df, path)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    for day in ("2026-07-01", "2026-07-02"):
-        files = [f for f in os.listdir(f"{local}/{sinks.DAY_COLUMN}={day}") if f.endswith(".parquet")]
-        assert 2 <= len(files) <= 4
-    assert sinks.read_silver(spark, path).count() == 400
-
-
-def test_only_touched_days_are_read(spark):
-    df = spark.createDataFrame(rows(3, 10), SILVER)
-    path = new_run_folder(spark, "test-days") + "/silver"
-    sinks.create_silver(df, path)
-    got = sinks.read_silver_for_days(spark, path, [dt.date(2026, 7, 2), dt.date(2030, 1, 1)])
-    assert {r[0] for r in got.select(sinks.DAY_COLUMN).distinct().collect()} == {dt.date(2026, 7, 2)}
-    assert sinks.read_silver_for_days(spark, path, [dt.date(2030, 1, 1)]).count() == 0
+def test_only_touched_days_are_read_and_written(spark):
+    tables = StoredTables(spark, new_run_folder(spark, "test-days"))
+    before = tables.publish(sinks.silver_content(tables, spark.createDataFrame(rows(3, 10), SILVER)))
+    got = sinks.read_silver(tables, [dt.date(2026, 7, 2), dt.date(2030, 1, 1)]).collect()
+    assert len(got) == 10 and {r.date_time.date() for r in got} == {dt.date(2026, 7, 2)}
+    assert sinks.read_silver(tables, [dt.date(2030, 1, 1)]).count() == 0
+    batch = spark.createDataFrame([("s0", "m", dt.datetime(2026, 7, 2), None, "Good", False), ("new", "m", dt.datetime(2026, 7, 9), 1.0, None, False)], SILVER)
+    after = tables.publish(sinks.silver_upsert(tables, batch))
+    assert {day for day, part in after.tables["silver"].items() if before.tables["silver"].get(day) != part} == {"2026-07-02", "2026-07-09"}
+    assert after.rows("silver") == 31 and sinks.read_silver(tables).count() == 31
+    assert sinks.read_silver(tables).where("value IS NULL").count() == 1
 
 
 def test_spread_gives_small_inputs_one_partition_per_core(spark):
@@ -53,38 +39,3 @@ def test_spread_gives_small_inputs_one_partition_per_core(spark):
     wide = spark.range(0, 1000, numPartitions=cores + 3)
     assert spread(wide).rdd.getNumPartitions() == cores + 3
     assert sorted(r.value for r in spread(df).select("value").collect()) == [float(i) for i in range(100)]
-
-
-def test_one_large_day_among_small_ones_is_split(spark, monkeypatch):
-    monkeypatch.setattr(sinks, "ROWS_PER_FILE", 50)
-    df = spark.createDataFrame(rows(1, 400) + rows(12, 1)[1:], SILVER)
-    path = new_run_folder(spark, "test-hot-day") + "/silver"
-    sinks.create_silver(df, path)
-    folder = path.removeprefix("file:")
-    count = {d: len([f for f in os.listdir(f"{folder}/{d}") if f.endswith(".parquet")]) for d in os.listdir(folder) if "=" in d}
-    assert count.pop(f"{sinks.DAY_COLUMN}=2026-07-01") >= 3
-    assert set(count.values()) == {1}
-
-
-@pytest.mark.parametrize("note_cut_off", [False, True])
-def test_a_stopped_publish_loses_no_rows(spark, monkeypatch, note_cut_off):
-    root = new_run_folder(spark, "test-stop")
-    path, folder = root + "/silver", root.removeprefix("file:") + "/silver"
-    stored = spark.createDataFrame(rows(3, 10), SILVER)
-    sinks.create_silver(stored, path)
-
-    def stop(*args, **kwargs):
-        if not note_cut_off:
-            shutil.rmtree(f"{folder}/{sinks.DAY_COLUMN}=2026-07-02")
-        raise RuntimeError("stopped")
-
-    with monkeypatch.context() as patched:
-        patched.setattr(sinks, "_replace", stop)
-        day = sinks.read_silver_for_days(spark, path, [dt.date(2026, 7, 2)]).select(*stored.columns)
-        with pytest.raises(RuntimeError):
-            sinks.publish_days(day, path, root + "/staging")
-    if note_cut_off:
-        sinks.write_text_file(spark, sinks._note(path), '{"staging": "')
-    sinks.finish_publish(spark, path)
-    sinks.finish_publish(spark, path)
-    assert sorted(sinks.read_silver(spark, path).collect()) == sorted(stored.collect())

@@ -100,3 +100,30 @@ def test_no_readings_give_three_empty_tables(spark):
     root = new_run_folder(spark, "test-empty-star")
     written = load_star(spark, Star(stations, measures, rows), root)
     assert written == {"dim_stations": 0, "dim_measures": 0, "fact_readings": 0}
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_a_load_replaces_all_tables_or_none(spark, monkeypatch, stopped):
+    from gaugekit.plans.star import STAR_TABLES, Star, load_star
+    from gaugekit.sources.versions import StoredTables
+    from gaugekit.sources.workspace import new_run_folder
+
+    root = new_run_folder(spark, "test-star-load")
+    old, new = (Star(*build(spark, [(f"2024-01-0{i}T10:00:00Z", float(i), "Good") for i in range(1, n)])[:3]) for n in (3, 6))
+    blocked = Star(*build(spark, [("2024-01-01T10:00:00Z", 1.0, None)], date_opened="01/02/1956")[:3])
+    assert load_star(spark, old, root) == {"dim_stations": 1, "dim_measures": 1, "fact_readings": 2}
+    assert load_star(spark, blocked, root) == {} and spark.table("fact_readings").count() == 2
+    if stopped:
+        def fail_on_facts(self, table, rows, write=StoredTables.write):
+            if table == "fact_readings":
+                raise RuntimeError("stopped")
+            return write(self, table, rows)
+
+        monkeypatch.setattr(StoredTables, "write", fail_on_facts)
+        with pytest.raises(RuntimeError):
+            load_star(spark, new, root)
+    else:
+        assert load_star(spark, new, root)["fact_readings"] == 5
+    stored = StoredTables(spark, root).current()
+    assert [stored.rows(t) for t in STAR_TABLES] == [1, 1, 2 if stopped else 5]
+    assert stored.number == (1 if stopped else 2)

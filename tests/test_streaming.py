@@ -54,12 +54,10 @@ def test_stream_alerts_follow_revisions(spark):
     landing = root + "/landing"
     d1, d2 = dt.date(2026, 7, 2), dt.date(2026, 7, 3)
     bronze.land_feed(spark.createDataFrame(feed_rows(d1, [1.0] * 30), FEED), landing)
-    alerts = feed_streams.run_flatline_stream(spark, landing, root)
-    assert spark.read.parquet(alerts).count() == 7
+    assert feed_streams.run_flatline_stream(spark, landing, root).count() == 7
     revision = feed_rows(d2, [2.0], start=10, payload=2)
     bronze.land_feed(spark.createDataFrame(revision, FEED), landing)
-    feed_streams.run_flatline_stream(spark, landing, root)
-    assert spark.read.parquet(alerts).count() == 0
+    assert feed_streams.run_flatline_stream(spark, landing, root).count() == 0
 
 
 def test_daily_counts_update_earlier_days(spark):
@@ -67,8 +65,8 @@ def test_daily_counts_update_earlier_days(spark):
     landing = root + "/landing"
     d1, late = dt.date(2026, 7, 2), dt.date(2026, 8, 20)
     bronze.land_feed(spark.createDataFrame(feed_rows(d1, [1.0] * 3) + [(9, 0, d1, "a", "m", "bad", "1", None)], FEED), landing)
-    table = feed_streams.run_daily_counts_stream(spark, landing, root)
-    bronze.land_feed(spark.createDataFrame(feed_rows(late, [1.0] * 2, payload=2), FEED), landing)
     feed_streams.run_daily_counts_stream(spark, landing, root)
-    got = {r.date: (r.rows, r.late_rows) for r in spark.read.parquet(table).collect()}
+    bronze.land_feed(spark.createDataFrame(feed_rows(late, [1.0] * 2, payload=2), FEED), landing)
+    table = feed_streams.run_daily_counts_stream(spark, landing, root)
+    got = {r.date: (r.rows, r.late_rows) for r in table.collect()}
     assert got == {dt.date(2026, 7, 1): (5, 2), None: (1, 0)}
