@@ -191,7 +191,7 @@ def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = np.full(tree.size, -1)
     ends[at] = np.arange(len(paths))
     above = np.maximum(parent, 0)
-    edge = lambda i: pa.array(edges, pa.binary()).take(pa.array(i, pa.int64(), mask=i < 0))
+    keys_of_edges = pa.array(edges, pa.binary())
     yield pa.RecordBatch.from_arrays(
         [
             pa.array(conv_id),
@@ -201,8 +201,7 @@ def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             *(pa.array(x[slot]) for x in (children, leaves, saved)),
             pa.array([d.hexdigest() for d in digests]).take(pa.array(ends[slot], mask=ends[slot] < 0)),
             pa.array(last_words),
-            edge(edge_at[slot]),
-            edge(np.where(parent < 0, -1, edge_at[above])),
+            *(keys_of_edges.take(pa.array(i, mask=i < 0)) for i in (edge_at[slot], np.where(parent < 0, -1, edge_at[above]))),
         ],
         names=[c.split()[0] for c in _NODES.split(", ")],
     )
