@@ -27,7 +27,8 @@ def conform_schema(feed: DataFrame, keep_raw_time: bool = False) -> DataFrame:
 
     ``date_time`` becomes a TIMESTAMP through the strict ISO parser and
     ``value`` a finite DOUBLE; bad text becomes NULL. ``quality`` is added
-    as NULL when the feed has none. Lineage columns pass through, and with
+    as NULL when the feed has none. Lineage columns and texts that were
+    copied before casting (``raw_value``) pass through, and with
     ``keep_raw_time`` the original time text is kept as ``raw_date_time``.
     """
     types = dict(feed.dtypes)
@@ -35,7 +36,7 @@ def conform_schema(feed: DataFrame, keep_raw_time: bool = False) -> DataFrame:
         if required not in types:
             raise ValueError(f"feed has no column {required!r}")
     quality = F.col("quality").cast("string") if "quality" in types else F.lit(None).cast("string")
-    lineage = [c for c in ("payload_id", "item_pos", "ingest_date") if c in types]
+    lineage = [c for c in ("payload_id", "file_path", "item_pos", "ingest_date", "raw_value") if c in types]
     cols = [F.col(c) for c in lineage] + [
         F.col("station_id").cast("string").alias("station_id"),
         (F.col("measure_id").cast("string") if "measure_id" in types else F.lit(None).cast("string")).alias("measure_id"),
@@ -81,7 +82,7 @@ def _first_per_key(readings: DataFrame, keys: list[str], order: list[Column]) ->
 
 def _tiebreak(readings: DataFrame) -> list[Column]:
     cols = set(readings.columns)
-    return [F.col(c).desc_nulls_last() for c in ("payload_id", "item_pos") if c in cols]
+    return [F.col(c).desc_nulls_last() for c in ("payload_id", "file_path", "item_pos") if c in cols]
 
 
 def dedup_prefer_value(readings: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:

@@ -51,6 +51,24 @@ def daily_completeness(readings: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) ->
     )
 
 
+def grid_daily_completeness(grid: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per series and day of a filled grid, how many slots were measured, filled or are missing.
+
+    ``grid`` has one row per slot with value, is_imputed and ``filled``. A day without any reading
+    inside a series' span appears too.
+    """
+    known = F.col(spec.value).isNotNull()
+    filled = F.col("filled") | F.col("is_imputed")
+    daily = grid.groupBy(*spec.key, utc_date(F.col(spec.time)).alias("date")).agg(
+        F.count(F.lit(1)).alias("slots"),
+        F.count_if(known & ~filled).alias("measured_count"),
+        F.count_if(known & filled).alias("filled_count"),
+        F.count_if(~known).alias("missing_count"),
+    )
+    share = lambda column: ratio_half_up(F.col(column), F.lit(spec.readings_per_day), 3)
+    return daily.withColumn("completeness", share("measured_count")).withColumn("filled_share", share("filled_count"))
+
+
 def station_coverage(readings: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     """Per series: stored span, counts and coverage of the expected grid."""
     t = F.col(spec.time)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugekit.operators import cleaning, sequence, summaries
+from gaugekit.operators import cleaning, history, sequence, summaries
 from gaugekit.operators.cleaning import DEDUP_COLUMNS, TYPED_COLUMNS
 from gaugekit.settings import SeriesSpec
 from gaugekit.plans import sql_parts as q
@@ -126,6 +126,21 @@ def measure_flatline_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sequence.flatline_alerts(refined, BY_MEASURE).select("measure_id", "window_end", "stuck_value")
 
 
+def reading_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every published version of each measure's readings and the nights it was valid for."""
+    return history.reading_versions(cleaning.split_valid(typed_feed(spark, tables_dir)))
+
+
+def level_flow_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Level and flow of each station side by side."""
+    return history.level_and_flow(cleaning.split_valid(typed_feed(spark, tables_dir)))
+
+
+def annual_maxima(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest checked reading of each measure and year, for flood statistics."""
+    return history.annual_maxima(cleaning.split_valid(typed_feed(spark, tables_dir)))
+
+
 # -- expected results in SQL (DuckDB) -----------------------------------------
 # Plain SQL over the input tables stating what each job returns; the tests
 # compare the jobs with it.
@@ -198,3 +213,30 @@ MEASURE_DAILY_SUMMARY_SQL = (
     f"FROM ({_BY_MEASURE_FILLED}) GROUP BY 1, 2"
 )
 MEASURE_FLATLINE_ALERTS_SQL = q.flat_alerts(_BY_MEASURE_FILLED, key="measure_id")
+
+READING_VERSIONS_SQL = f"""
+WITH nights AS (SELECT * FROM ({_VALID}) WHERE measure_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY measure_id, date_time, ingest_date ORDER BY {q.LATEST_ORDER}) = 1),
+changes AS (SELECT * FROM nights WINDOW w AS (PARTITION BY measure_id, date_time ORDER BY ingest_date) QUALIFY row_number() OVER w = 1
+    OR lag(value) OVER w IS DISTINCT FROM value OR lag(quality) OVER w IS DISTINCT FROM quality)
+SELECT measure_id, date_time, row_number() OVER w AS version, value, quality, ingest_date AS valid_from, lead(ingest_date) OVER w AS valid_to
+FROM changes WINDOW w AS (PARTITION BY measure_id, date_time ORDER BY ingest_date)
+"""
+
+
+def _series(part: str, name: str) -> str:
+    return (
+        f"(SELECT station_id, date_time, value AS {name}, quality AS {name}_quality FROM ({_VALID}) WHERE contains(measure_id, '{part}') "
+        f"QUALIFY row_number() OVER (PARTITION BY station_id, date_time ORDER BY {q.LATEST_ORDER}) = 1)"
+    )
+
+
+LEVEL_FLOW_HISTORY_SQL = (
+    f"SELECT station_id, date_time, level, level_quality, flow, flow_quality FROM {_series('-level-i-', 'level')} "
+    f"FULL JOIN {_series('-flow-i-', 'flow')} USING (station_id, date_time)"
+)
+ANNUAL_MAXIMA_SQL = (
+    "SELECT measure_id, year(date_time) AS year, max(value) AS peak_value, arg_min(date_time, (-value, date_time)) AS peak_time, "
+    "count(*) AS good_readings, count(*) / (96.0 * (make_date(year(date_time) + 1, 1, 1) - make_date(year(date_time), 1, 1))) AS completeness "
+    f"FROM ({_BY_MEASURE_LATEST}) WHERE quality = 'Good' AND value IS NOT NULL GROUP BY measure_id, year(date_time)"
+)

@@ -84,19 +84,20 @@ def clean_batch(typed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     return sequence.interpolate_gaps(latest.drop("ingest_date"), spec).select(*SILVER_COLUMNS)
 
 
-def clean_batches(typed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+def clean_batches(typed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, lineage: tuple[str, ...] = ()) -> DataFrame:
     """Clean several ingest dates at once, each exactly as its own batch.
 
     Each date is deduplicated and filled on its own rows only (the date is
     part of every key), then per (station, time) the row of the latest date
     wins, as if the dates had been upserted one after another in order.
+    ``lineage`` names columns of the winning delivery to keep.
     """
     per_date = SeriesSpec(**{**spec.__dict__, "key": ("ingest_date", *spec.key)})
-    latest = cleaning.latest_valid(typed, per_date).select(*DEDUP_COLUMNS)
+    latest = cleaning.latest_valid(typed, per_date).select(*dict.fromkeys([*DEDUP_COLUMNS, *lineage]))
     filled = sequence.interpolate_gaps(latest, per_date)
     w = Window.partitionBy(*spec.key, spec.time).orderBy(F.col("ingest_date").desc())
     newest = filled.withColumn("_r", F.row_number().over(w)).where("_r = 1")
-    return newest.select(*SILVER_COLUMNS)
+    return newest.select(*SILVER_COLUMNS, *lineage)
 
 
 # -- silver merge ------------------------------------------------------------

@@ -110,6 +110,12 @@ def grid_interpolate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filled.select("station_id", "date_time", "value", "present", "filled")
 
 
+def grid_daily_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily completeness on the full grid, filled slots apart from measured ones."""
+    grid = sequence.regular_grid(_silver(spark, tables_dir))
+    return summaries.grid_daily_completeness(sequence.interpolate_gaps(grid, flag="filled"))
+
+
 def gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gaps between consecutive known readings and whether fills bridge them."""
     return sequence.gap_report(_silver(spark, tables_dir))
@@ -246,6 +252,14 @@ GRID_INTERPOLATE_SQL = (
     + q.interpolated(_GRID, flag="filled", cols="station_id, date_time, value, present")
     + ")"
 )
+_GRID_KINDS = q.interpolated(_GRID, flag="filled", cols="station_id, date_time, value, is_imputed")
+GRID_DAILY_COMPLETENESS_SQL = f"""
+SELECT station_id, date, slots, measured AS measured_count, filled AS filled_count, slots - measured - filled AS missing_count,
+    {q.half_up('measured', '96', 3)} AS completeness, {q.half_up('filled', '96', 3)} AS filled_share
+FROM (SELECT station_id, CAST(date_time AS DATE) AS date, count(*) AS slots,
+    count_if(value IS NOT NULL AND NOT is_imputed AND NOT filled) AS measured,
+    count_if(value IS NOT NULL AND (is_imputed OR filled)) AS filled FROM ({_GRID_KINDS}) GROUP BY 1, 2)
+"""
 GAP_REPORT_SQL = (
     "SELECT station_id, prev AS gap_start, date_time AS gap_end, "
     "CAST(floor(epoch(date_time) - epoch(prev)) AS BIGINT) AS gap_seconds, "

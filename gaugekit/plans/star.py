@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugekit.operators import incremental
 from gaugekit.operators import star as ops
 from gaugekit.plans import sql_parts as q
 from gaugekit.sources.tables import read_table
@@ -103,6 +104,11 @@ def usable_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _usable(spark, tables_dir).select(*ops.MEASURE_COLUMNS)
 
 
+def measure_request_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next night's requests for every usable measure, each from its own mark."""
+    return incremental.request_plan(_usable(spark, tables_dir), read_table(spark, tables_dir, "silver_readings"))
+
+
 def project_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings of each measure's latest successful fetch."""
     return ops.project_readings(_fetches(spark, tables_dir))
@@ -263,6 +269,15 @@ _RULES = (
 FLATTEN_MEASURES_SQL = _MEASURES
 FILTER_PARAMETERS_SQL = _TARGETED
 USABLE_MEASURES_SQL = _USABLE
+MEASURE_REQUEST_PLAN_SQL = f"""
+WITH silver AS ({q.SILVER}), span AS (SELECT min(date_time)::DATE AS oldest, max(date_time)::DATE AS newest FROM silver),
+marks AS (SELECT measure_id AS measure_url, max(date_time) AS mark FROM silver GROUP BY 1),
+firsts AS (SELECT measure_url, mark, newest, coalesce(mark::DATE - 35, oldest) AS first
+    FROM (SELECT DISTINCT measure_url FROM ({_USABLE})) LEFT JOIN marks USING (measure_url), span),
+requests AS (SELECT *, unnest(range((newest - first) // 52 + 1)) AS n FROM firsts)
+SELECT measure_url, n + 1 AS request_no, {q.mark('mark')} AS last_loaded, first + (n * 52)::INT AS since_date,
+    measure_url || '/readings.json?mineq-date=' || strftime(first + (n * 52)::INT, '%Y-%m-%d') || '&_limit=5000' AS request_url FROM requests
+"""
 PROJECT_READINGS_SQL = _READINGS
 LATEST_N_PER_MEASURE_SQL = (
     "SELECT measure_url, CAST(rank AS INT) AS rank, measured_timestamp, value, quality FROM ("

@@ -99,6 +99,18 @@ QUARANTINE = T.StructType(
 )
 QUARANTINE_COLUMNS = QUARANTINE.names
 
+# Silver and quarantine of a deployment that refines raw response bodies: each
+# row names the file it came from.
+TRACED_SILVER = T.StructType([*SILVER.fields, T.StructField("ingest_date", T.DateType()), T.StructField("file_path", T.StringType())])
+TRACED_QUARANTINE = T.StructType(
+    [
+        T.StructField("file_path", T.StringType()),
+        *(f for f in QUARANTINE.fields if f.name in ("item_pos", "ingest_date", "measure_id", "raw_date_time")),
+        T.StructField("raw_value", T.StringType()),
+        *(f for f in QUARANTINE.fields if f.name in ("quality", "reason")),
+    ]
+)
+
 MARK = T.StructType([T.StructField("last_loaded", T.StringType())])
 
 # Fetched readings of one measure, as the readings service returns them.

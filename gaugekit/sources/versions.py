@@ -108,22 +108,27 @@ class StoredTables:
             raise ValueError(f"{table} has rows of dates that the change does not replace: {sorted(set(written) - replaced)[:5]}")
         return Change(table, written, replaced)
 
-    def publish(self, *changes: Change, base: Version | None = None) -> Version:
-        """Make changes of one or several tables visible together.
-
-        ``base`` is the version that the changes were made from, by default the current one. If another
-        run has published since then, nothing changes and VersionConflict is raised.
-        """
+    def preview(self, *changes: Change, base: Version | None = None) -> Version:
+        """The version that publishing these changes would give. It can be read, and checked, before that."""
         base = base or self.current()
         tables = dict(base.tables)
         for change in changes:
             kept = {} if change.replaced is None else {v: p for v, p in tables.get(change.table, {}).items() if v not in change.replaced}
             tables[change.table] = kept | change.parts
-        text = json.dumps({t: {value: [p.folder, p.rows] for value, p in sorted(parts.items())} for t, parts in tables.items()})
-        if not publish_text_file(self.spark, self._manifest(base.number + 1), text):
-            raise VersionConflict(f"version {base.number + 1} of {self.root} exists already")
         return Version(base.number + 1, tables)
 
+    def publish(self, *changes: Change, base: Version | None = None) -> Version:
+        """Make changes of one or several tables visible together.
+
+        ``base`` is the version that the changes were made from, by default the current one. If another
+        run has published since then, nothing changes and VersionConflict is raised.
+        """
+        after = self.preview(*changes, base=base)
+        text = json.dumps({t: {value: [p.folder, p.rows] for value, p in sorted(parts.items())} for t, parts in after.tables.items()})
+        if not publish_text_file(self.spark, self._manifest(after.number), text):
+            raise VersionConflict(f"version {after.number} of {self.root} exists already")
+        return after
+
     def restore(self, number: int) -> Version:
         """Publish the content of an earlier version again, for all tables at once."""
         earlier = self.version(number)

@@ -13,6 +13,7 @@ PROJECT_TABLES = (
     "silver_readings",
     "station_catalogue",
     "measure_fetches",
+    "landed_documents",
     "load_runs",
 )
 
