@@ -209,6 +209,25 @@ def flatline_alerts(readings: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> Dat
     )
 
 
+def alert_reach(day_counts: DataFrame, changed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """Which days of which series new readings can change alerts on, and which readings decide these.
+
+    ``day_counts`` has the known readings of every series and ``day``, ``changed`` the series and days
+    that got new or revised readings. An alert depends on the ``flatline_length`` known readings up to
+    it. So a day is ``affected`` if fewer than that lie between a changed day and it, and needed as
+    context if fewer lie between it and an affected day. Other days are left out of the result.
+    """
+    others = spec.flatline_length - 1
+    flagged = day_counts.join(changed.select(*spec.key, "day").distinct().withColumn("_changed", F.lit(True)), [*spec.key, "day"], "left")
+    by_day = Window.partitionBy(*spec.key).orderBy("day")
+    summed = flagged.withColumn("_through", F.sum("known").over(by_day)).withColumn("_before", F.col("_through") - F.col("known"))
+    last_changed = F.last(F.when(F.col("_changed"), F.col("_through")), ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    reached = summed.withColumn("affected", F.col("_changed").isNotNull() | F.coalesce(F.col("_before") - last_changed < others, F.lit(False)))
+    next_affected = F.first(F.when(F.col("affected"), F.col("_before")), ignorenulls=True).over(by_day.rowsBetween(1, Window.unboundedFollowing))
+    needed = F.col("affected") | F.coalesce(next_affected - F.col("_through") < others, F.lit(False))
+    return reached.withColumn("_needed", needed).where("_needed").select(*spec.key, "day", "affected")
+
+
 def alert_episodes(readings: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     """Maximal runs of equal known readings long enough to raise alerts.
 

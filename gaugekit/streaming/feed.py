@@ -25,6 +25,7 @@ from gaugekit.sources.workspace import new_run_folder, remove_own_folder
 RESOLVED = StructType([*SILVER.fields[:5], *(f for f in RAW_FEED.fields if f.name in ("ingest_date", "payload_id", "item_pos"))])
 RESOLVED_COLUMNS = RESOLVED.names
 ALERTS = StructType([f for f in SILVER.fields if f.name == "station_id"]).add("window_end", "timestamp").add("stuck_value", "double")
+DAY_COUNTS = StructType([f for f in SILVER.fields if f.name == "station_id"]).add("day", "date").add("known", "long")
 DAILY_COUNTS = StructType().add("date", "date").add("rows", "long").add("late_rows", "long")
 
 
@@ -33,37 +34,62 @@ def _feed_stream(spark: SparkSession, landing: str) -> DataFrame:
     return spark.readStream.schema(RAW_FEED).parquet(landing)
 
 
-def merge_resolved(tables: StoredTables, valid: DataFrame, staging: str, spec: SeriesSpec = DEFAULT_SPEC) -> Change:
+def merge_resolved(tables: StoredTables, rows: DataFrame, days: list, spec: SeriesSpec = DEFAULT_SPEC) -> Change:
     """Fold new valid rows into the resolved table, newest delivery winning.
 
     The resolved table keeps the ranking columns, so a row that arrives
     later but ranks lower never replaces a better one. Only the reading
     days the new rows touch are rewritten.
     """
-    rows = valid.select(*RESOLVED_COLUMNS).withColumn(sinks.DAY_COLUMN, utc_date(F.col("date_time")))
-    rows.write.mode("overwrite").parquet(staging)
-    rows = tables.spark.read.schema(rows.schema).parquet(staging)
-    days = [r[0] for r in rows.select(sinks.DAY_COLUMN).distinct().collect()]
-    known = tables.read("resolved", rows.schema, parts=days).unionByName(rows)
-    return tables.write_parts("resolved", cleaning.dedup_latest_ingest(known, spec), sinks.DAY_COLUMN, replaced=days)
+    known = tables.read("resolved", RESOLVED, parts=days).unionByName(rows)
+    resolved = cleaning.dedup_latest_ingest(known, spec).withColumn("day", utc_date(F.col(spec.time)))
+    return tables.write_parts("resolved", resolved, "day", replaced=days)
+
+
+def update_alerts(tables: StoredTables, valid: DataFrame, staging: str, spec: SeriesSpec = DEFAULT_SPEC) -> None:
+    """Fold new valid rows in and bring the alerts up to date, without reading the whole table.
+
+    Known readings are counted per station and day. From these counts follows on which days alerts can
+    have changed and which other days decide that; only their readings are looked at again. Resolved
+    readings, counts and alerts are published together.
+    """
+    valid.select(*RESOLVED_COLUMNS).write.mode("overwrite").parquet(staging)
+    rows = tables.spark.read.schema(RESOLVED).parquet(staging)
+    day = utc_date(F.col(spec.time))
+    changed = rows.select(*spec.key, day.alias("day")).distinct()
+    days = [r[0] for r in changed.select("day").distinct().collect()]
+
+    resolved = merge_resolved(tables, rows, days, spec)
+    fresh = tables.read("resolved", RESOLVED, parts=days, version=tables.preview(resolved))
+    counted = fresh.groupBy(*spec.key, day.alias("day")).agg(F.count(spec.value).alias("known"))
+    counts = tables.write_parts("day_counts", counted, "day", replaced=days)
+
+    after = tables.preview(resolved, counts)
+    reach = sequence.alert_reach(tables.read("day_counts", DAY_COUNTS, version=after), changed, spec).persist()
+    needed, affected = ([r[0] for r in part.select("day").distinct().collect()] for part in (reach, reach.where("affected")))
+    context = tables.read("resolved", RESOLVED, parts=needed, version=after).withColumn("day", day)
+    found = sequence.flatline_alerts(context.join(reach.drop("affected"), [*spec.key, "day"], "left_semi"), spec)
+    dated = found.select(*ALERTS.names).withColumn("day", utc_date(F.col("window_end")))
+    redone = reach.where("affected").drop("affected")
+    kept = tables.read("alerts", ALERTS, parts=affected).withColumn("day", utc_date(F.col("window_end"))).join(redone, [*spec.key, "day"], "left_anti")
+    alerts = kept.unionByName(dated.join(redone, [*spec.key, "day"], "left_semi"))
+    tables.publish(resolved, counts, tables.write_parts("alerts", alerts, "day", replaced=affected))
+    reach.unpersist()
 
 
 def run_flatline_stream(spark: SparkSession, landing: str, root: str,
                         spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     """Resolve streamed feed rows and keep the alert set up to date.
 
-    After each micro-batch, alerts are recomputed from the resolved table
-    with the bucketed run detection, so revisions can withdraw alerts.
-    Returns the stored alerts.
+    Each micro-batch looks again only at the days on which its readings can
+    raise or withdraw alerts. Returns the stored alerts.
     """
     tables = StoredTables(spark, f"{root}/tables")
 
     def handle(micro: DataFrame, epoch_id: int) -> None:
         staging = f"{root}/_staging/epoch-{epoch_id}"
-        valid = cleaning.split_valid(cleaning.conform_schema(micro))
-        tables.publish(merge_resolved(tables, valid, staging, spec))
+        update_alerts(tables, cleaning.split_valid(cleaning.conform_schema(micro)), staging, spec)
         remove_own_folder(spark, staging)
-        tables.publish(tables.write("alerts", sequence.flatline_alerts(tables.read("resolved", RESOLVED), spec).drop("run_start")))
 
     query = (
         _feed_stream(spark, landing)

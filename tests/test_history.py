@@ -7,6 +7,8 @@ from dataclasses import replace
 from gaugekit.operators import history, incremental
 from gaugekit.settings import DEFAULT_SPEC
 
+from quarters import QUARTERS
+
 VALID = "payload_id bigint, item_pos int, ingest_date date, station_id string, measure_id string, date_time timestamp, value double, quality string"
 SILVER = "station_id string, measure_id string, date_time timestamp, value double, quality string, is_imputed boolean"
 FIRST_NIGHT = dt.date(2025, 11, 1)
@@ -54,18 +56,17 @@ def test_a_peak_revised_to_suspect_no_longer_counts(spark):
     assert found == {2024: (5.0, times[1], 2, 2 / (96 * 366)), 2025: (1.0, times[3], 1, 1 / (96 * 365))}
 
 
-def quarter_hours(measure, start, n):
-    return [("s", measure, start + dt.timedelta(minutes=15 * i), 1.0, "Good", False) for i in range(n)]
+def stored(measure, n):
+    return [("s", measure, at, 1.0, "Good", False) for at in QUARTERS[:n]]
 
 
 def test_no_reading_falls_between_two_requests(spark):
-    start = dt.datetime(2026, 1, 1)
-    silver = spark.createDataFrame(quarter_hours("current", start, 9000) + quarter_hours("lagging", start, 10), SILVER)
+    silver = spark.createDataFrame(stored("current", 8641) + stored("lagging", 10), SILVER)
     spec = replace(DEFAULT_SPEC, fetch_cap=960)
     plan = incremental.request_plan(spark.createDataFrame([("current",), ("lagging",), ("new",), ("new",)], "measure_url string"), silver, spec).collect()
     asked = {m: [r.since_date for r in sorted(plan, key=lambda r: r.request_no) if r.measure_url == m] for m in ("current", "lagging", "new")}
-    newest = dt.date(2026, 4, 4)
-    assert asked["current"][0] == newest - dt.timedelta(days=35) and asked["lagging"][0] == dt.date(2025, 11, 27) and asked["new"][0] == start.date()
+    newest = dt.date(2026, 1, 3)
+    assert asked["current"][0] == newest - dt.timedelta(days=35) and asked["lagging"][0] == dt.date(2025, 8, 31) and asked["new"][0] == dt.date(2025, 10, 5)
     for dates in asked.values():
         assert all((b - a).days * 96 <= spec.fetch_cap for a, b in zip(dates, dates[1:])) and 0 <= (newest - dates[-1]).days < 10
     assert {r.last_loaded for r in plan if r.measure_url == "new"} == {None}
@@ -73,10 +74,9 @@ def test_no_reading_falls_between_two_requests(spark):
 
 
 def test_the_last_returned_reading_is_found_in_its_day(spark):
-    start = dt.datetime(2026, 1, 1)
-    silver = spark.createDataFrame(quarter_hours("long", start, 300) + quarter_hours("exact", start, 192) + quarter_hours("short", start, 5), SILVER)
+    silver = spark.createDataFrame(stored("long", 300) + stored("exact", 192) + stored("short", 5), SILVER)
     for cap in (1, 96, 97, 192, 250):
         spec = replace(DEFAULT_SPEC, fetch_cap=cap)
         found = {r.measure_id: (r.rows_returned, r.last_returned_time) for r in incremental.lookback_readings(silver, dt.date(2025, 1, 1), spec).collect()}
         sizes = {"long": min(cap, 300), "exact": min(cap, 192), "short": min(cap, 5)}
-        assert found == {m: (n, start + dt.timedelta(minutes=15 * (n - 1))) for m, n in sizes.items()}
+        assert found == {m: (n, QUARTERS[n - 1]) for m, n in sizes.items()}

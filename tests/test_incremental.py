@@ -9,24 +9,21 @@ from pyspark.sql import functions as F
 
 from gaugekit.operators import incremental
 
-T0 = dt.datetime(2026, 7, 1)
-SILVER = "station_id string, measure_id string, date_time timestamp, value double, quality string, is_imputed boolean"
-
+from quarters import QUARTERS
 
-def slot(i):
-    return T0 + dt.timedelta(minutes=15 * i)
+SILVER = "station_id string, measure_id string, date_time timestamp, value double, quality string, is_imputed boolean"
 
 
 def test_upsert_replaces_inserts_and_keeps(spark):
     target = spark.createDataFrame(
-        [("a", "m", slot(0), 1.0, "Unchecked", False), ("a", "m", slot(1), 2.0, "Good", False)], SILVER
+        [("a", "m", QUARTERS[0], 1.0, "Unchecked", False), ("a", "m", QUARTERS[1], 2.0, "Good", False)], SILVER
     )
     batch = spark.createDataFrame(
-        [("a", "m", slot(0), None, "Unchecked", False), ("a", "m", slot(2), 3.0, "Good", False)], SILVER
+        [("a", "m", QUARTERS[0], None, "Unchecked", False), ("a", "m", QUARTERS[2], 3.0, "Good", False)], SILVER
     )
     once = incremental.upsert(target, batch)
     got = {r.date_time: r.value for r in once.collect()}
-    assert got == {slot(0): None, slot(1): 2.0, slot(2): 3.0}
+    assert got == {QUARTERS[0]: None, QUARTERS[1]: 2.0, QUARTERS[2]: 3.0}
     twice = incremental.upsert(once, batch)
     cmp = incremental.compare_replay(once, twice).first()
     assert (cmp.rows_after_first, cmp.rows_after_second, cmp.rows_differing) == (3, 3, 0)
@@ -50,11 +47,11 @@ def test_lookback_readings_flag_the_cap(spark):
     from gaugekit.settings import SeriesSpec
 
     spec = SeriesSpec(fetch_cap=3)
-    rows = [("a", "m1", slot(i), 1.0, "Good", False) for i in range(5)] + [("a", "m2", slot(0), 1.0, "Good", False)]
+    rows = [("a", "m1", QUARTERS[i], 1.0, "Good", False) for i in range(5)] + [("a", "m2", QUARTERS[0], 1.0, "Good", False)]
     df = spark.createDataFrame(rows, SILVER)
-    got = {r.measure_id: r for r in incremental.lookback_readings(df, F.lit(T0.date()), spec).collect()}
+    got = {r.measure_id: r for r in incremental.lookback_readings(df, F.lit(QUARTERS[0].date()), spec).collect()}
     m1 = got["m1"]
-    assert (m1.rows_in_window, m1.rows_returned, m1.truncated, m1.last_returned_time) == (5, 3, True, slot(2))
+    assert (m1.rows_in_window, m1.rows_returned, m1.truncated, m1.last_returned_time) == (5, 3, True, QUARTERS[2])
     assert got["m2"].truncated is False
 
 
@@ -62,7 +59,7 @@ def test_no_alert_gives_no_context(spark):
     from gaugekit.operators import sequence
     from gaugekit.plans.silver import context_of, earliest_alert_of
 
-    silver = spark.createDataFrame([("a", "m", slot(i), float(i), "Good", False) for i in range(30)], SILVER)
+    silver = spark.createDataFrame([("a", "m", QUARTERS[i], float(i), "Good", False) for i in range(30)], SILVER)
     alerts = sequence.flatline_alerts(silver)
     assert alerts.count() == 0
     assert context_of(silver, earliest_alert_of(alerts)).count() == 0
@@ -72,14 +69,14 @@ def test_context_is_seven_hours_of_the_alerting_station(spark):
     from gaugekit.operators import sequence
     from gaugekit.plans.silver import context_of, earliest_alert_of
 
-    rows = [("a", "m", slot(i), 5.0, "Good", False) for i in range(40)]
-    rows += [("b", "m", slot(i), float(i), "Good", False) for i in range(40)]
+    rows = [("a", "m", QUARTERS[i], 5.0, "Good", False) for i in range(40)]
+    rows += [("b", "m", QUARTERS[i], float(i), "Good", False) for i in range(40)]
     silver = spark.createDataFrame(rows, SILVER)
     earliest = earliest_alert_of(sequence.flatline_alerts(silver)).first()
-    assert (earliest.station_id, earliest.window_end) == ("a", slot(23))
+    assert (earliest.station_id, earliest.window_end) == ("a", QUARTERS[23])
     ctx = context_of(silver, earliest_alert_of(sequence.flatline_alerts(silver))).collect()
     assert {r.station_id for r in ctx} == {"a"}
-    assert sorted(r.date_time for r in ctx) == [slot(i) for i in range(23 - 28, 24) if i >= 0]
+    assert sorted(r.date_time for r in ctx) == [QUARTERS[i] for i in range(23 - 28, 24) if i >= 0]
 
 
 def test_empty_silver_leaves_the_mark(spark):
@@ -88,7 +85,7 @@ def test_empty_silver_leaves_the_mark(spark):
     from gaugekit.sources.workspace import new_run_folder
 
     layout = nightly.Layout(new_run_folder(spark, "test-empty-mark"))
-    sinks.write_mark(spark, layout.mark, "2026-07-01T00:00:00Z")
+    sinks.write_mark(spark, layout.mark, "2025-10-05T00:00:00Z")
     nightly.store_silver(spark, layout, spark.createDataFrame([], SILVER))
     nightly.publish_step(spark, layout)
-    assert sinks.read_mark(spark, layout.mark) == "2026-07-01T00:00:00Z"
+    assert sinks.read_mark(spark, layout.mark) == "2025-10-05T00:00:00Z"

@@ -16,12 +16,9 @@ from pyspark.sql import functions as F
 from gaugekit.operators import sequence
 from gaugekit.settings import SeriesSpec
 
-T0 = dt.datetime(2026, 7, 1)
-SCHEMA = "station_id string, date_time timestamp, value double, quality string"
-
+from quarters import QUARTERS
 
-def slot(i):
-    return T0 + dt.timedelta(minutes=15 * i)
+SCHEMA = "station_id string, date_time timestamp, value double, quality string"
 
 
 def frame(spark, rows):
@@ -30,7 +27,7 @@ def frame(spark, rows):
 
 def filled(spark, values, spec=SeriesSpec(), slots=None):
     slots = slots or list(range(len(values)))
-    df = frame(spark, [("a", slot(i), v) for i, v in zip(slots, values)])
+    df = frame(spark, [("a", QUARTERS[i], v) for i, v in zip(slots, values)])
     rows = sequence.interpolate_gaps(df, spec).orderBy("date_time").collect()
     return [(r.value, r.is_imputed) for r in rows]
 
@@ -53,7 +50,7 @@ def test_edges_stay_null(spark):
 
 
 def alerts_of(spark, values, spec=SeriesSpec()):
-    df = frame(spark, [("a", slot(i), v) for i, v in enumerate(values)])
+    df = frame(spark, [("a", QUARTERS[i], v) for i, v in enumerate(values)])
     return sequence.flatline_alerts(df, spec).orderBy("window_end").collect()
 
 
@@ -108,7 +105,7 @@ def random_series(seed, stations=12, length=160):
             i += rng.choice([1, 1, 1, 1, 2, 3, 5, 9, 40])
             roll = rng.random()
             value = None if roll < 0.2 else (float("nan") if roll < 0.23 else float(rng.choice([1, 1, 1, 2])))
-            rows.append((f"s{s}", slot(i), value))
+            rows.append((f"s{s}", QUARTERS[i], value))
     return rows
 
 
@@ -120,7 +117,7 @@ def random_rows():
 def by_station(rows):
     out = {}
     for s, t, v in rows:
-        out.setdefault(s, []).append(((t - T0).total_seconds(), v))
+        out.setdefault(s, []).append(((t - QUARTERS[0]).total_seconds(), v))
     return {s: sorted(v, key=lambda x: x[0]) for s, v in out.items()}
 
 
@@ -145,7 +142,7 @@ def test_fill_matches_brute_force(spark, random_rows, spec):
             want[(s, t)] = res
     assert len(got) == len(want)
     for r in got:
-        v, f = want[(r.station_id, (r.date_time - T0).total_seconds())]
+        v, f = want[(r.station_id, (r.date_time - QUARTERS[0]).total_seconds())]
         assert same(r.value, v) and r.is_imputed == f
 
 
@@ -159,9 +156,9 @@ def test_runs_match_brute_force(spark, random_rows, spec):
             if len(run) >= n and not math.isnan(run[0][1]):
                 want_episodes.add((s, run[0][0], run[-1][0], len(run), len(run) - n + 1))
                 want_alerts.update((s, t) for t, _ in run[n - 1:])
-    got_alerts = {(r.station_id, (r.window_end - T0).total_seconds()) for r in sequence.flatline_alerts(df, spec).collect()}
+    got_alerts = {(r.station_id, (r.window_end - QUARTERS[0]).total_seconds()) for r in sequence.flatline_alerts(df, spec).collect()}
     got_episodes = {
-        (r.station_id, (r.run_start - T0).total_seconds(), (r.run_end - T0).total_seconds(), r.run_length, r.alert_rows)
+        (r.station_id, (r.run_start - QUARTERS[0]).total_seconds(), (r.run_end - QUARTERS[0]).total_seconds(), r.run_length, r.alert_rows)
         for r in sequence.alert_episodes(df, spec).collect()
     }
     assert got_alerts == want_alerts and len(want_alerts) > 0
@@ -172,7 +169,7 @@ def test_runs_match_brute_force(spark, random_rows, spec):
 def test_gaps_match_brute_force(spark, random_rows):
     spec = SeriesSpec(bucket_seconds=7200)
     got = {
-        (r.station_id, (r.gap_start - T0).total_seconds(), r.gap_seconds, r.missing_slots, r.fillable)
+        (r.station_id, (r.gap_start - QUARTERS[0]).total_seconds(), r.gap_seconds, r.missing_slots, r.fillable)
         for r in sequence.gap_report(frame(spark, random_rows), spec).collect()
     }
     want = set()
