@@ -7,6 +7,8 @@ days and series they belong to.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -46,6 +48,11 @@ def merge_resolved(tables: StoredTables, rows: DataFrame, days: list, spec: Seri
     return tables.write_parts("resolved", resolved, "day", replaced=days)
 
 
+def _months(days: list[dt.date]) -> set[dt.date]:
+    """Counts and alerts are few, so they are kept in parts by month."""
+    return {day.replace(day=1) for day in days}
+
+
 def update_alerts(tables: StoredTables, valid: DataFrame, staging: str, spec: SeriesSpec = DEFAULT_SPEC) -> None:
     """Fold new valid rows in and bring the alerts up to date, without reading the whole table.
 
@@ -62,7 +69,8 @@ def update_alerts(tables: StoredTables, valid: DataFrame, staging: str, spec: Se
     resolved = merge_resolved(tables, rows, days, spec)
     fresh = tables.read("resolved", RESOLVED, parts=days, version=tables.preview(resolved))
     counted = fresh.groupBy(*spec.key, day.alias("day")).agg(F.count(spec.value).alias("known"))
-    counts = tables.write_parts("day_counts", counted, "day", replaced=days)
+    others = tables.read("day_counts", DAY_COUNTS, parts=_months(days)).where(~F.col("day").isin(days))
+    counts = tables.write_parts("day_counts", others.unionByName(counted).withColumn("month", F.trunc("day", "month")), "month", replaced=_months(days))
 
     after = tables.preview(resolved, counts)
     reach = sequence.alert_reach(tables.read("day_counts", DAY_COUNTS, version=after), changed, spec).persist()
@@ -71,9 +79,10 @@ def update_alerts(tables: StoredTables, valid: DataFrame, staging: str, spec: Se
     found = sequence.flatline_alerts(context.join(reach.drop("affected"), [*spec.key, "day"], "left_semi"), spec)
     dated = found.select(*ALERTS.names).withColumn("day", utc_date(F.col("window_end")))
     redone = reach.where("affected").drop("affected")
-    kept = tables.read("alerts", ALERTS, parts=affected).withColumn("day", utc_date(F.col("window_end"))).join(redone, [*spec.key, "day"], "left_anti")
+    kept = tables.read("alerts", ALERTS, parts=_months(affected)).withColumn("day", utc_date(F.col("window_end"))).join(redone, [*spec.key, "day"], "left_anti")
     alerts = kept.unionByName(dated.join(redone, [*spec.key, "day"], "left_semi"))
-    tables.publish(resolved, counts, tables.write_parts("alerts", alerts, "day", replaced=affected))
+    by_month = alerts.withColumn("month", F.trunc("day", "month"))
+    tables.publish(resolved, counts, tables.write_parts("alerts", by_month, "month", replaced=_months(affected)))
     reach.unpersist()
 
 
