@@ -9,7 +9,6 @@ are those that make labelled pages most likely. All trees of a batch are handled
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 
 from gaugekit.llm.sample_pages import labelled_pages
 
-FEATURE_BUCKETS = 512
 NUMBERS = 4
 STEPS = 150
 PAGES_AT_ONCE = 100
@@ -126,9 +124,9 @@ def read_page(html: str) -> Page:
 
 
 @lru_cache(maxsize=100_000)
-def _buckets(tag: str, names: str) -> tuple[int, ...]:
-    words = [f"tag {tag}", *(f"name {w}" for w in set(_NAME_PARTS.findall(names)))]
-    return tuple(zlib.crc32(w.encode()) % FEATURE_BUCKETS for w in words)
+def _evidence(tag: str, names: str) -> tuple[str, ...]:
+    """What an element's tag and the words in its class, id and role say, as names of features."""
+    return (f"tag {tag}", *(f"name {w}" for w in sorted(set(_NAME_PARTS.findall(names)))))
 
 
 @dataclass
@@ -138,26 +136,27 @@ class _Forest:
     parent: np.ndarray
     levels: list[np.ndarray]
     node: np.ndarray
-    bucket: np.ndarray
+    feature: np.ndarray
     numbers: np.ndarray
     starts: np.ndarray
 
 
-def _forest(pages: list[Page]) -> _Forest:
+def _forest(pages: list[Page], features: dict[str, int]) -> _Forest:
+    """features numbers the known ones; others are ignored."""
     starts = np.cumsum([0] + [len(p.tags) for p in pages])
     parent = np.concatenate([np.array(p.parents) + np.where(np.array(p.parents) < 0, 0, s) for p, s in zip(pages, starts, strict=False)])
     depth = np.zeros(len(parent), int)
     text, linked = np.zeros(len(parent)), np.zeros(len(parent))
-    node, bucket = [], []
+    node, feature = [], []
     for page, start in zip(pages, starts, strict=False):
         level, in_link = [0] * len(page.tags), [False] * len(page.tags)
         for i in range(len(page.tags)):
             if i:
                 level[i] = level[page.parents[i]] + 1
                 in_link[i] = in_link[page.parents[i]] or page.tags[i] == "a"
-            found = _buckets(page.tags[i], page.names[i])
+            found = [features[w] for w in _evidence(page.tags[i], page.names[i]) if w in features]
             node += [start + i] * len(found)
-            bucket += found
+            feature += found
         depth[start : start + len(level)] = level
         for i, piece in page.pieces:
             if piece:
@@ -168,13 +167,17 @@ def _forest(pages: list[Page]) -> _Forest:
         np.add.at(text, parent[nodes], text[nodes])
         np.add.at(linked, parent[nodes], linked[nodes])
     numbers = np.stack([np.ones(len(text)), np.log1p(text) / 5, linked / np.maximum(text, 1), (text > 0) * 1.0], 1)
-    return _Forest(parent, levels, np.array(node), np.array(bucket), numbers, starts)
+    return _Forest(parent, levels, np.array(node, int), np.array(feature, int), numbers, starts)
 
 
 @dataclass(frozen=True)
 class ContentModel:
-    """Weights of the evidence for content, and the log-potential of (parent state, child state)."""
+    """Weights of the evidence for content, and the log-potential of (parent state, child state).
 
+    features has the place in words of each tag and name that the labelled pages have.
+    """
+
+    features: dict[str, int]
     words: np.ndarray
     numbers: np.ndarray
     edge: np.ndarray
@@ -184,7 +187,7 @@ def _marginals(forest: _Forest, model: ContentModel) -> tuple[np.ndarray, np.nda
     """Each element's log-probabilities of both states, and of its and its parent's states together."""
     n = len(forest.parent)
     own = np.zeros((n, 2))
-    own[:, 1] = np.bincount(forest.node, model.words[forest.bucket], n) + forest.numbers @ model.numbers
+    own[:, 1] = np.bincount(forest.node, model.words[forest.feature], n) + forest.numbers @ model.numbers
     up = np.zeros((n, 2))
     for nodes in forest.levels[:0:-1]:
         up[nodes] = np.logaddexp.reduce(own[nodes][:, None, :] + model.edge, axis=2)
@@ -204,7 +207,9 @@ def train(pages: list[str], steps: int = STEPS) -> ContentModel:
     An element is labelled by its attribute data-content, "1" or "0", or else like its parent.
     """
     read = [read_page(p) for p in pages]
-    forest = _forest(read)
+    known = sorted({w for page in read for element in zip(page.tags, page.names, strict=True) for w in _evidence(*element)})
+    features = {w: i for i, w in enumerate(known)}
+    forest = _forest(read, features)
     truth = np.zeros(len(forest.parent), int)
     for page, start in zip(read, forest.starts, strict=False):
         for i, label in enumerate(page.labels):
@@ -212,26 +217,26 @@ def train(pages: list[str], steps: int = STEPS) -> ContentModel:
     children = np.concatenate(forest.levels[1:])
     seen = np.zeros((2, 2))
     np.add.at(seen, (truth[forest.parent[children]], truth[children]), 1)
-    weights = [np.zeros(FEATURE_BUCKETS), np.zeros(NUMBERS), np.zeros((2, 2))]
+    weights = [np.zeros(len(features)), np.zeros(NUMBERS), np.zeros((2, 2))]
     squares = [np.full_like(w, 1e-6) for w in weights]
     for _ in range(steps):
-        belief, pair = _marginals(forest, ContentModel(*weights))
+        belief, pair = _marginals(forest, ContentModel(features, *weights))
         error = truth - np.exp(belief[:, 1])
         gradients = (
-            np.bincount(forest.bucket, error[forest.node], FEATURE_BUCKETS) - 0.1 * weights[0],
+            np.bincount(forest.feature, error[forest.node], len(features)) - 0.1 * weights[0],
             forest.numbers.T @ error - 0.1 * weights[1],
             seen - np.exp(pair[children]).sum(0) - 0.1 * weights[2],
         )
         for weight, square, gradient in zip(weights, squares, gradients, strict=True):
             square += gradient**2
             weight += 0.5 * gradient / np.sqrt(square)
-    return ContentModel(*weights)
+    return ContentModel(features, *weights)
 
 
 def main_texts(pages: list[str], model: ContentModel) -> list[str]:
     """The text of each page's content elements: one line per block, white space as single spaces."""
     read = [read_page(p) for p in pages]
-    forest = _forest(read)
+    forest = _forest(read, model.features)
     content = _marginals(forest, model)[0][:, 1] >= np.log(0.5)
     out = []
     for page, start in zip(read, forest.starts, strict=False):
