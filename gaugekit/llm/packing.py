@@ -54,7 +54,8 @@ class WordEncoder:
     """Token ids of whole texts for a byte-level BPE tokenizer, word by word with a memory.
 
     Such a tokenizer never joins characters across the start of a word that follows a single
-    space, so texts are cut there and each distinct word is encoded once.
+    space, so texts are cut there and each distinct word is encoded once. Names of special tokens in a
+    text become those tokens, as in a plain call of the tokenizer.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -62,7 +63,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
         self._inner: dict[str, bytes] = {}
         self._first: dict[str, bytes] = {}
 
