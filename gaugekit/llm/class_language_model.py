@@ -28,7 +28,7 @@ CLUSTERED_WORDS = 2_500
 ENDING_GROUPS = 500
 CLASSES = 64
 SWEEPS = 5
-#: Words whose classes and counts every task holds; the others are joined.
+#: About how many words' classes and counts every task holds; the others are joined.
 HELD_WORDS = 300_000
 
 _END = CLUSTERED_WORDS + ENDING_GROUPS
@@ -110,6 +110,37 @@ def _pair_counts(texts: DataFrame, lexicon: _Lexicon) -> DataFrame:
     return texts.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
+def _follow_matrix(pairs: DataFrame) -> np.ndarray:
+    """The counts of all pairs as a matrix. It is fetched as one compact row for each first item, one partition at a time."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(r.values.field(0).to_numpy().astype(np.uint16).tobytes(), r.values.field(1).to_numpy().astype(np.float32).tobytes()) for r in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.binary())], names=["item", "next", "n"])
+
+    follow = np.zeros((_ITEMS, _ITEMS), np.float32)
+    cells = pairs.select(F.expr(f"int(pair div {_ITEMS})").alias("item"), F.struct(F.expr(f"int(pair % {_ITEMS})").alias("next"), "n").alias("cell"))
+    rows = cells.groupBy("item").agg(F.collect_list("cell").alias("cells")).mapInArrow(pack, "item int, next binary, n binary")
+    for row in rows.toLocalIterator():
+        follow[row["item"], np.frombuffer(row["next"], np.uint16)] = np.frombuffer(row["n"], np.float32)
+    return follow
+
+
+def _most_frequent(words: DataFrame, about: int) -> DataFrame:
+    """About so many of the most frequent words, or all if there are fewer, chosen by a histogram of their counts.
+
+    Of the words at the border, with nearly equal counts, those with the smallest hashes are taken.
+    """
+    size = F.floor(F.log2("n") * 4)
+    left, border, share = about, -1, 1.0
+    for at, n in sorted(words.groupBy(size.alias("size")).agg(F.count(F.lit(1))).collect(), reverse=True):
+        if n > left:
+            border, share = at, left / n
+            break
+        left -= n
+    return words.filter((size > border) | ((size == border) & (F.pmod("hash", F.lit(1_000_003)) < share * 1_000_003)))
+
+
 def exchange_clusters(counts: np.ndarray, classes: int, sweeps: int = SWEEPS) -> np.ndarray:
     """A class for each item: items move, one at a time, to where the class bigrams become most likely.
 
@@ -222,15 +253,11 @@ def fit(training: DataFrame) -> WordClasses:
     top_hashes, top_counts = top["hash"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
     lexicon = _Lexicon(top_hashes, np.arange(len(top)), top_counts)
     texts = training.count()
-    pairs = _pair_counts(training, lexicon).toPandas()
-    follow = np.zeros((_ITEMS, _ITEMS), np.float32)
-    code = pairs["pair"].to_numpy(np.int64)
-    follow[code // _ITEMS, code % _ITEMS] = pairs["n"].to_numpy()
-    del pairs, code
+    follow = _follow_matrix(_pair_counts(training, lexicon))
     classes = exchange_clusters(follow, CLASSES)
     member = np.eye(CLASSES, dtype=np.float32)[classes]
     words = materialize(_fitting_classes(training, lexicon, classes, (member.T @ (follow @ member)).astype(float)), "words")
-    held = words.orderBy(F.desc("n"), "hash").limit(HELD_WORDS - CLUSTERED_WORDS).toPandas()
+    held = _most_frequent(words, HELD_WORDS - CLUSTERED_WORDS).toPandas()
     lexicon = _Lexicon(*(np.concatenate([a, held[c].to_numpy(np.int64)]) for a, c in ((top_hashes, "hash"), (classes[: len(top)], "class"), (top_counts, "n"))))
     endings, end = classes[CLUSTERED_WORDS:_END], int(classes[_END])
     total = np.bincount(classes[: len(top)], top_counts + 0.5, CLASSES) + 0.5 * np.bincount(endings, minlength=CLASSES)

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -42,7 +43,7 @@ def test_words_ignore_case_and_punctuation():
 def test_packing_is_gapless_and_restores_ids(spark):
     from tokenizers import Tokenizer
 
-    texts = {1: prose(1, 900), 2: "", 3: None, 4: "two  spaces \n and lines", 5: prose(5, 40)}
+    texts = {1: prose(1, 900), 2: "", 3: None, 4: "two  spaces \n and lines", 5: prose(5, 40), 6: "a <|endoftext|> b<|endoftext|>  c <|endoftext|>"}
     definition = packing.default_tokenizer()
     rows = packing.place(packing.tokenize(docs(spark, *texts.items()), definition, tokens=256), packing.Capacity(256)).collect()
     whole = Tokenizer.from_str(definition)
@@ -167,6 +168,12 @@ def test_language_model_beats_single_words(spark):
     scored = class_language_model.score_texts(docs(spark, *rows, (100, None))).collect()
     assert len(scored) == 61 and all(r.score > r.base_score for r in scored if r.n_tokens > 1)
     assert next(r for r in scored if r.doc_id == 100).n_tokens == 1
+    counts = Counter(w for i, t in [*rows, (100, "")] if zlib.crc32(str(i).encode()) % 5 != 1 for w in [*t.split(), "\n"])
+    total, distinct = sum(counts.values()), len(counts)
+    for r in scored:
+        own = [*dict(rows).get(r.doc_id, "").split(), "\n"]
+        base = sum(np.log10((counts[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in own)
+        assert (r.n_known, r.train_tokens, r.n_tokens) == (sum(w in counts for w in own), total, len(own)) and r.base_score == pytest.approx(base)
 
 
 def test_rare_words_have_the_class_of_their_context_and_not_of_their_ending(spark):
