@@ -33,8 +33,9 @@ COMMON_SHARE = 1 / 3
 #: Documents without any given shingle that are imagined beside the real ones, so that a shingle
 #: shared in a handful of documents does not count as common.
 PRIOR_DOCUMENTS = 1_000
-#: Pairs whose samples agree on less than this share are not worth an exact comparison.
-LEAST_AGREEMENT = 0.5
+#: Pairs with more differing samples are not worth an exact comparison: at the similarity bound about
+#: 7 of the 42 differ.
+MOST_DIFFERING = 21
 
 #: Documents of a bucket that all others in it are compared with at first. Buckets of up to one more
 #: are compared in full at once.
@@ -133,52 +134,65 @@ def samples(hashes: np.ndarray, weights: np.ndarray, bounds: np.ndarray) -> np.n
     return out
 
 
-def _short(drawn: np.ndarray) -> np.ndarray:
-    """One byte of each sample: equal samples stay equal, and others rarely become so."""
-    return (drawn.view(np.uint32) * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8)
+def sketch(drawn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Three bits of each sample, in two integers: equal samples stay equal, and others seldom become so."""
+    bits = (drawn.view(np.uint32) * np.uint32(0x9E3779B1) >> np.uint32(29)).astype(np.int64)
+    half = BANDS * ROWS // 2
+    places = 3 * np.arange(half)
+    return (bits[:, :half] << places).sum(1), (bits[:, half:] << places).sum(1)
 
 
-def _signatures(docs: DataFrame, weights: Weights) -> DataFrame:
-    """doc_id, digest of the text, samples, and band keys (none for a text without words)."""
+def differing(a: str, b: str) -> str:
+    """SQL for the number of samples in which two integers of sketch() differ."""
+    bits = f"({a} ^ {b})"
+    lowest = sum(1 << 3 * k for k in range(BANDS * ROWS // 2))
+    return f"bit_count(({bits} | shiftrightunsigned({bits}, 1) | shiftrightunsigned({bits}, 2)) & {lowest}L)"
+
+
+def _signatures(texts: DataFrame, weights: Weights) -> DataFrame:
+    """doc_id, version, digest of the text, its sketch, and band keys (none for a text without words)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in ta.text_slices(batch, "text"):
-                hashes, counts, bounds = _counted(texts)
+            for start, part in ta.text_slices(batch, "text"):
+                hashes, counts, bounds = _counted(part)
                 drawn = samples(hashes, weights(hashes, counts), bounds)
-                keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(texts), BANDS)).copy()
+                keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(part), BANDS)).copy()
                 for row in range(ROWS):
                     keys = ta.mix(keys * np.uint64(31) + drawn[:, row::ROWS].copy().view(np.uint32))
                 bands = [k if full else [] for k, full in zip(keys.view(np.int64).tolist(), np.diff(bounds) > 0, strict=True)]
+                low, high = sketch(drawn)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).slice(start, len(texts)),
-                        pa.array([hashlib.blake2b(t.encode(), digest_size=16).digest() for t in texts]),
-                        pa.array([d.tobytes() for d in _short(drawn)]),
+                        batch.column("doc_id").slice(start, len(part)),
+                        batch.column("version").slice(start, len(part)),
+                        pa.array([hashlib.blake2b(t.encode(), digest_size=16).digest() for t in part]),
+                        pa.array(low),
+                        pa.array(high),
                         pa.array(bands, pa.list_(pa.int64())),
                     ],
-                    names=["doc_id", "digest", "samples", "bands"],
+                    names=["doc_id", "version", "digest", "low", "high", "bands"],
                 )
 
-    return docs.mapInArrow(run, "doc_id long, digest binary, samples binary, bands array<long>")
+    return texts.mapInArrow(run, "doc_id long, version long, digest binary, low long, high long, bands array<long>")
 
 
 _ITEM = np.dtype([("hash", np.uint32), ("weight", np.float16)])
 
 
-def _shingle_sets(docs: DataFrame, weights: Weights) -> DataFrame:
-    """doc_id and its weighted shingles, sorted by a 32-bit hash."""
+def _shingle_sets(texts: DataFrame, weights: Weights) -> DataFrame:
+    """text_id and its weighted shingles, sorted by a 32-bit hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in ta.text_slices(batch, "text"):
-                hashes, counts, bounds = _counted(texts)
+            for start, part in ta.text_slices(batch, "text"):
+                hashes, counts, bounds = _counted(part)
                 items = np.empty(len(hashes), _ITEM)
                 items["hash"], items["weight"] = hashes >> np.uint64(32), weights(hashes, counts)
                 sets = [items[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), pa.array(sets)], names=["doc_id", "items"])
+                yield pa.RecordBatch.from_arrays([batch.column("text_id").slice(start, len(part)), pa.array(sets)], names=["text_id", "items"])
 
-    return docs.mapInArrow(run, "doc_id long, items binary")
+    return texts.mapInArrow(run, "text_id long, items binary")
 
 
 def weighted_jaccard(a: bytes, b: bytes) -> float:
@@ -189,67 +203,56 @@ def weighted_jaccard(a: bytes, b: bytes) -> float:
     return float(shared / (left["weight"].sum(dtype=np.float64) + right["weight"].sum(dtype=np.float64) - shared))
 
 
-def _rare_shingles(docs: DataFrame, weights: Weights, similarity: float) -> DataFrame:
-    """bucket, doc_id, total weight and core for the rarest shingles of each document.
+def _rare_shingles(texts: DataFrame, weights: Weights, similarity: float) -> DataFrame:
+    """bucket, text_id, sketch, total weight and core for the rarest shingles of each text.
 
-    Alike documents share at least `similarity` of the heavier one's weight and 2 * similarity /
+    Alike texts share at least `similarity` of the heavier one's weight and 2 * similarity /
     (1 + similarity) of the lighter one's. Their rarest common shingle has all that at or after it in
     the order of rarity, so it is among the heavier one's rows and among the lighter one's core rows.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in ta.text_slices(batch, "text"):
-                hashes, counts, bounds = _counted(texts)
-                owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
+            for start, part in ta.text_slices(batch, "text"):
+                hashes, counts, bounds = _counted(part)
+                owners = np.repeat(np.arange(len(part)), np.diff(bounds))
                 order = np.lexsort((hashes, weights.documents(hashes), owners))
                 own = weights(hashes, counts).astype(np.float16).astype(float)[order]
                 before = np.concatenate([[0], np.cumsum(own)])
                 total = (before[bounds[1:]] - before[bounds[:-1]])[owners]
                 rest = (before[bounds[1:]][owners] - before[:-1]) / total + 1e-6
                 rare = np.flatnonzero(rest >= similarity)
+                carried = [batch.column(c).slice(start, len(part)).take(pa.array(owners[rare])) for c in ("text_id", "low", "high")]
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(hashes[order][rare].view(np.int64)), batch.column(0).slice(start, len(texts)).take(pa.array(owners[rare])),
-                        pa.array(total[rare]), pa.array(rest[rare] >= 2 * similarity / (1 + similarity)),
-                    ],
-                    names=["bucket", "doc_id", "weight", "core"],
+                    [pa.array(hashes[order][rare].view(np.int64)), *carried, pa.array(total[rare]), pa.array(rest[rare] >= 2 * similarity / (1 + similarity))],
+                    names=["bucket", "text_id", "low", "high", "weight", "core"],
                 )
 
-    return docs.mapInArrow(run, "bucket long, doc_id long, weight double, core boolean")
+    return texts.mapInArrow(run, "bucket long, text_id long, low long, high long, weight double, core boolean")
 
 
-def _keep_pairs(pairs: DataFrame, kind: str, test) -> DataFrame:
-    """Pairs (a, b) that test(xs, ys) marks; xs and ys are arrays of the given kind."""
+def _alike(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of texts with at least the given weighted Jaccard similarity."""
+    for end in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("text_id").alias(end), F.col("items").alias(f"items_{end}")), end)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield batch.select([0, 1]).filter(pa.array(test(batch.column(2), batch.column(3)), pa.bool_()))
-
-    return pairs.select("a", "b", f"{kind}_a", f"{kind}_b").mapInArrow(run, "a long, b long")
-
+            near = [weighted_jaccard(x.as_buffer(), y.as_buffer()) >= similarity for x, y in zip(batch.column(2), batch.column(3), strict=True)]
+            yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
 
-def _agree(xs: pa.Array, ys: pa.Array) -> np.ndarray:
-    left, right = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, BANDS * ROWS) for x in (xs, ys))
-    return (left == right).mean(1) >= LEAST_AGREEMENT
-
-
-def _with_both(pairs: DataFrame, table: DataFrame, kind: str) -> DataFrame:
-    for end in ("a", "b"):
-        pairs = pairs.join(table.select(F.col("doc_id").alias(end), F.col(kind).alias(f"{kind}_{end}")), end)
-    return pairs
+    return pairs.select("a", "b", "items_a", "items_b").mapInArrow(run, "a long, b long")
 
 
 def _grouped(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """rows with the group that each document is in so far."""
+    """rows with the group that each text is in so far."""
     if groups is None:
-        return rows.withColumn("group", F.col("doc_id"))
-    return rows.join(groups, rows["doc_id"] == groups["node"], "left").select(*rows.columns, F.coalesce("component", "doc_id").alias("group"))
+        return rows.withColumn("group", F.col("text_id"))
+    return rows.join(groups, rows["text_id"] == groups["node"], "left").select(*rows.columns, F.coalesce("component", "text_id").alias("group"))
 
 
 def _undecided(rows: DataFrame, possible: Column | None = None) -> DataFrame:
-    """Rows of buckets with documents of several groups, and n, the bucket's rows; possible is an aggregate that must hold."""
+    """Rows of buckets with texts of several groups, and n, the bucket's rows; possible is an aggregate that must hold."""
     several = F.min("group") < F.max("group")
     found = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), (several if possible is None else several & possible).alias("open"))
     return rows.drop("n").join(found.filter("open").drop("open"), "bucket")
@@ -257,7 +260,7 @@ def _undecided(rows: DataFrame, possible: Column | None = None) -> DataFrame:
 
 def _leaders(rows: DataFrame, of_large: int) -> DataFrame:
     """So many rows of each large bucket, and all but one at most of the others."""
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("text_id"), "text_id"))
     most = F.when(F.col("n") > LEADERS + 1, of_large).otherwise(LEADERS)
     return rows.withColumn("place", place).filter((F.col("place") <= LEADERS) & (F.col("place") <= most)).drop("place")
 
@@ -270,53 +273,55 @@ def _outside_largest_group(rows: DataFrame) -> DataFrame:
 
 
 def _pairs(rows: DataFrame, leaders: DataFrame, possible: str = "true") -> DataFrame:
-    """Pairs (a, b) of a row and a leader of its bucket that are in different groups."""
+    """Pairs (a, b) of a row and a leader of its bucket that are in different groups and have similar sketches."""
     leading = leaders.select("bucket", *(F.col(c).alias(f"leading_{c}") for c in leaders.columns if c != "bucket"))
-    met = rows.join(leading, "bucket").filter("group <> leading_group").filter(possible)
-    return met.select(F.least("doc_id", "leading_doc_id").alias("a"), F.greatest("doc_id", "leading_doc_id").alias("b")).distinct()
+    similar = f"{differing('low', 'leading_low')} + {differing('high', 'leading_high')} <= {MOST_DIFFERING}"
+    met = rows.join(leading, "bucket").filter("group <> leading_group").filter(possible).filter(similar)
+    return met.select(F.least("text_id", "leading_text_id").alias("a"), F.greatest("text_id", "leading_text_id").alias("b")).distinct()
 
 
 _LIGHTER_IS_CORE = "if(weight <= leading_weight, core, leading_core)"
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """doc_id and group_id, the smallest doc_id of its group, for every document.
+def _versions(docs: DataFrame) -> DataFrame:
+    """doc_id, text and version, which tells texts with the same doc_id apart."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("version"))
 
-    Copies of one text share a group, and so do all documents joined by a chain of links of at least
-    the given weighted Jaccard similarity. A document like no other is a group of its own. Null and
-    empty texts are copies of each other; texts without any word match only exact copies. Rows with a
-    null doc_id are left out, rows with the same doc_id are one document.
-    """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    texts = texts.filter(F.col("doc_id").isNotNull())
+
+def _members(docs: DataFrame, similarity: float) -> DataFrame:
+    """doc_id and version of every text, and those of the first one of its group as `first`."""
+    texts = _versions(docs).filter(F.col("doc_id").isNotNull())
     weights = Weights(*common_shingles(texts))
     signed = materialize(_signatures(texts, weights), "signatures")
-    first = signed.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    members = materialize(signed.select("doc_id", "digest").join(first, "digest").select("doc_id", "first").distinct(), "members")
-    originals = signed.join(members.filter("doc_id = first").select("doc_id"), "doc_id", "left_semi")
-    rows = originals.select(F.explode("bands").alias("bucket"), "doc_id").distinct()
+    own = F.struct("doc_id", "version")
+    distinct = materialize(signed.groupBy("digest").agg(F.min(own).alias("first")).withColumn("text_id", F.monotonically_increasing_id()), "texts")
+    members = materialize(signed.select("doc_id", "version", "digest").join(distinct, "digest").select("doc_id", "version", "first", "text_id").distinct(), "members")
+    discard(distinct)
+    originals = members.filter(F.col("first") == own).select("doc_id", "version", "text_id")
+    rows = signed.join(originals, ["doc_id", "version"]).dropDuplicates(["text_id"]).select(F.explode(F.array_distinct("bands")).alias("bucket"), "text_id", "low", "high")
     shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     rows = materialize(rows.join(shared, "bucket"), "buckets")
-    wanted = rows.select("doc_id").distinct()
-    sets = materialize(_shingle_sets(texts.join(wanted, "doc_id", "left_semi"), weights), "shingles")
+    discard(signed)
 
-    def alike(xs: pa.Array, ys: pa.Array) -> list[bool]:
-        return [weighted_jaccard(x.as_buffer(), y.as_buffer()) >= similarity for x, y in zip(xs, ys, strict=True)]
+    def whole(wanted: DataFrame) -> DataFrame:
+        """wanted with its texts."""
+        return texts.join(originals.join(wanted, "text_id"), ["doc_id", "version"])
 
+    sets = materialize(_shingle_sets(whole(rows.select("text_id").distinct()), weights), "shingles")
     links, groups = None, None
 
     def link(pairs: DataFrame) -> None:
         nonlocal links, groups
-        near = _keep_pairs(_with_both(pairs, signed, "samples"), "samples", _agree)
-        found = materialize(_keep_pairs(_with_both(near, sets, "items"), "items", alike), "links")
+        found = materialize(_alike(pairs, sets, similarity), "links")
         if not found.isEmpty():
             links = found if links is None else links.unionAll(found)
             groups = components(links)
 
     told = _grouped(rows, None)
     link(_pairs(told, _leaders(told, FIRST_LEADERS)))
-    apart = _undecided(_grouped(rows.filter(F.col("n") > LEADERS + 1), groups)).select("doc_id").distinct()
-    rare = materialize(_rare_shingles(texts.join(apart, "doc_id", "left_semi"), weights, similarity), "rare")
+    apart = _undecided(_grouped(rows.filter(F.col("n") > LEADERS + 1), groups)).select("text_id", "low", "high").distinct()
+    rare = materialize(_rare_shingles(whole(apart), weights, similarity), "rare")
     parts = materialize(_undecided(_grouped(rare, groups), F.max("core")), "parts")
     discard(rare)
     if not parts.isEmpty():
@@ -329,15 +334,31 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     discard(sets)
     discard(rows)
     if groups is None:
-        return members.select("doc_id", F.col("first").alias("group_id"))
-    return members.join(groups, members["first"] == groups["node"], "left").select("doc_id", F.coalesce("component", "first").alias("group_id"))
+        return members.select("doc_id", "version", "first")
+    linked = groups.join(members.filter(F.col("first") == own).select("text_id", "first"), groups["node"] == F.col("text_id"))
+    leading = linked.groupBy("component").agg(F.min("first").alias("leading"))
+    leading = groups.join(leading, "component").select("node", "leading")
+    return members.join(leading, members["text_id"] == leading["node"], "left").select("doc_id", "version", F.coalesce("leading", "first").alias("first"))
+
+
+def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """doc_id and group_id, the smallest doc_id of its group, for every document.
+
+    Copies of one text share a group, and so do all documents joined by a chain of links of at least
+    the given weighted Jaccard similarity. A document like no other is a group of its own. Null and
+    empty texts are copies of each other; texts without any word match only exact copies. Rows with a
+    null doc_id are left out. Rows with the same doc_id and text are one document; different texts with
+    the same doc_id are documents of their own and have a row each.
+    """
+    return _members(docs, similarity).select("doc_id", F.col("first.doc_id").alias("group_id"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group, that with the smallest doc_id, with all columns of docs.
 
-    Rows with a null doc_id stay.
+    Rows with a null doc_id stay, and so does each row of a document that is there several times with
+    the same doc_id and text.
     """
-    groups = near_duplicate_groups(docs)
-    extra = groups.filter("doc_id <> group_id").select(F.col("doc_id").alias("_extra_id"))
-    return docs.join(extra, docs["doc_id"] == extra["_extra_id"], "left_anti")
+    extra = _members(docs, SIMILARITY).filter(F.struct("doc_id", "version") != F.col("first")).select(F.col("doc_id").alias("_extra_id"), F.col("version").alias("_extra_version"))
+    version = F.xxhash64(F.coalesce(docs["text"].cast("string"), F.lit("")))
+    return docs.join(extra, (docs["doc_id"] == extra["_extra_id"]) & (version == extra["_extra_version"]), "left_anti")
