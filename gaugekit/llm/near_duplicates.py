@@ -45,6 +45,7 @@ FIRST_LEADERS = 4
 
 _SKETCH_BITS = 16
 _SKETCH_ROWS = 2
+_SKETCH_STRIPS = 64
 _SEEDS = ta.mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -67,25 +68,36 @@ def _cells(hashes: np.ndarray) -> list[np.ndarray]:
 def common_shingles(docs: DataFrame) -> tuple[np.ndarray, int]:
     """Document frequencies of all shingles in a count-min sketch of fixed size, and the number of documents.
 
-    Partial sketches are added up in a tree, so neither the driver nor a task receives many.
+    Each task's sketch is cut into strips that are added up by different tasks, so no task and not the
+    driver receives many sketches.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch, n = np.zeros((_SKETCH_ROWS, 1 << _SKETCH_BITS), np.int64), 0
         for batch in batches:
             n += batch.num_rows
             for _, texts in ta.text_slices(batch, "text"):
                 for row, cells in zip(sketch, _cells(_counted(texts)[0]), strict=True):
                     row += np.bincount(cells, minlength=len(row))
-        yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([sketch.tobytes()])], names=["n", "sketch"])
-
-    def add(a, b):
-        return a[0] + b[0], (np.frombuffer(a[1], np.int64) + np.frombuffer(b[1], np.int64)).tobytes()
+        if n:
+            strips = [x.tobytes() for x in np.split(sketch.ravel(), _SKETCH_STRIPS)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(_SKETCH_STRIPS), pa.int32()), pa.array([n] * _SKETCH_STRIPS), pa.array(strips)], names=["strip", "n", "counts"])
 
-    parts = docs.select("text").mapInArrow(run, "n long, sketch binary").rdd.map(lambda r: (r["n"], bytes(r["sketch"])))
-    zero = (0, bytes(8 * _SKETCH_ROWS << _SKETCH_BITS))
-    n, sketch = parts.treeAggregate(zero, add, add, depth=3)
-    return np.frombuffer(sketch, np.int64).reshape(_SKETCH_ROWS, -1), n
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, list] = {}
+        for batch in batches:
+            for strip, n, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                total = totals.setdefault(strip, [0, 0])
+                total[0], total[1] = total[0] + n, total[1] + np.frombuffer(counts, np.int64)
+        columns = list(totals), [n for n, _ in totals.values()], [x.tobytes() for _, x in totals.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.binary()), strict=True)], names=["strip", "n", "counts"])
+
+    schema = "strip int, n long, counts binary"
+    rows = docs.select("text").mapInArrow(count, schema).repartition("strip").mapInArrow(add, schema).collect()
+    if not rows:
+        return np.zeros((_SKETCH_ROWS, 1 << _SKETCH_BITS), np.int64), 0
+    counts = b"".join(bytes(r["counts"]) for r in sorted(rows, key=lambda r: r["strip"]))
+    return np.frombuffer(counts, np.int64).reshape(_SKETCH_ROWS, -1), rows[0]["n"]
 
 
 class Weights:
