@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -37,6 +37,9 @@ WORDS_PER_EDIT = 20
 
 _BASE = 0xA0761D6478BD642F
 _INVERSE = np.uint64(pow(_BASE, -1, 1 << 64))
+#: Where texts share a doc_id, the bits of a line's number above these tell the texts apart.
+_LINE_BITS = 27
+_LINE = (1 << _LINE_BITS) - 1
 _ROLES = {"replaced": 0, "whole": 1, "shortened": 2}
 
 
@@ -86,33 +89,33 @@ def _lines(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(start, len(texts)).take(pa.array(owner)),
-                        pa.array(place[kept].astype(np.int32)),
+                        pa.array(place[kept] + batch.column("version").slice(start, len(texts)).to_numpy()[owner]),
                         pa.array(ta.mix(sums[starts + n] + n.astype(np.uint64))[kept].view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)),
                     ],
                     names=["doc_id", "line", "hash", "halves"],
                 )
 
-    return docs.mapInArrow(run, "doc_id long, line int, hash long, halves array<long>")
+    return docs.mapInArrow(run, "doc_id long, line long, hash long, halves array<long>")
 
 
 def _line_words(texts: DataFrame) -> DataFrame:
-    """Word hashes of the chosen lines; texts has doc_id, text and the array lines."""
+    """Word hashes of the chosen lines; texts has doc_id, text and the array lines of their numbers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, part in ta.text_slices(batch, "text"):
                 chosen = batch.column(2).slice(start, len(part)).to_pylist()
                 ids = batch.column(0).slice(start, len(part)).to_pylist()
-                rows = [(i, k, line) for i, text, ks in zip(ids, part, chosen, strict=True) for x in [text.split("\n")] for k, line in ((k, x[k]) for k in ks)]
+                rows = [(i, k, line) for i, text, ks in zip(ids, part, chosen, strict=True) for x in [text.split("\n")] for k, line in ((k, x[k & _LINE]) for k in ks)]
                 found = ta.words([r[2] for r in rows])
                 words = [found.hashes[a:b].tobytes() for a, b in zip(found.bounds, found.bounds[1:], strict=False)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int32()), pa.array(words, pa.binary())],
+                    [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()), pa.array(words, pa.binary())],
                     names=["doc_id", "line", "words"],
                 )
 
-    return texts.mapInArrow(run, "doc_id long, line int, words binary")
+    return texts.mapInArrow(run, "doc_id long, line long, words binary")
 
 
 def _variants(lines: DataFrame) -> DataFrame:
@@ -143,7 +146,7 @@ def _variants(lines: DataFrame) -> DataFrame:
                     names=["key", "role", "doc_id", "line"],
                 )
 
-    return lines.mapInArrow(run, "key long, role byte, doc_id long, line int")
+    return lines.mapInArrow(run, "key long, role byte, doc_id long, line long")
 
 
 def one_edit_apart(a: np.ndarray, b: np.ndarray) -> bool:
@@ -165,7 +168,7 @@ def _confirmed(pairs: DataFrame) -> DataFrame:
             same = [one_edit_apart(*(np.frombuffer(w.as_buffer(), np.uint64) for w in pair)) for pair in zip(batch.column(2), batch.column(3), strict=True)]
             yield batch.select([0, 1]).filter(pa.array(same, pa.bool_()))
 
-    return pairs.select("doc_id", "line", "words", "first_words").mapInArrow(run, "doc_id long, line int")
+    return pairs.select("doc_id", "line", "words", "first_words").mapInArrow(run, "doc_id long, line long")
 
 
 def within_edits(a: np.ndarray, b: np.ndarray, most: int) -> bool:
@@ -215,7 +218,8 @@ def _long_lines(texts: DataFrame, weights: Weights) -> DataFrame:
         for batch in batches:
             for start, part in ta.text_slices(batch, "text"):
                 ids = batch.column(0).slice(start, len(part)).to_pylist()
-                lines = [(i, k, x) for i, text in zip(ids, part, strict=True) for k, x in enumerate(text.split("\n")) if len(x) >= 4 * WORDS_PER_EDIT - 1]
+                versions = batch.column("version").slice(start, len(part)).to_pylist()
+                lines = [(i, k, x) for i, version, text in zip(ids, versions, part, strict=True) for k, x in enumerate(text.split("\n"), version) if len(x) >= 4 * WORDS_PER_EDIT - 1]
                 found = ta.words([x for _, _, x in lines])
                 runs = ta.shingles(found)
                 common = weights.documents(runs.hashes)
@@ -226,10 +230,10 @@ def _long_lines(texts: DataFrame, weights: Weights) -> DataFrame:
                     order = np.lexsort((runs.hashes[inside], common[inside]))
                     rows.append((*lines[at][:2], own.tobytes(), _rarest_runs(runs.hashes[inside], order, len(own) // WORDS_PER_EDIT).view(np.int64)))
                 columns = list(zip(*rows, strict=True)) or [[], [], [], []]
-                kinds = (pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64()))
+                kinds = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["doc_id", "line", "words", "runs"])
 
-    return texts.mapInArrow(run, "doc_id long, line int, words binary, runs array<long>")
+    return texts.mapInArrow(run, "doc_id long, line long, words binary, runs array<long>")
 
 
 def _long_repeats(texts: DataFrame, first: DataFrame, known: DataFrame) -> DataFrame:
@@ -251,7 +255,7 @@ def _long_repeats(texts: DataFrame, first: DataFrame, known: DataFrame) -> DataF
     def confirmed(lines: DataFrame, others: DataFrame) -> DataFrame:
         pairs = lines.join(others, "run").filter("struct(first_doc, first_line) < struct(doc_id, line)").drop("run").distinct()
         pairs = pairs.join(long.select(*place, "words"), place).join(earlier, ["first_doc", "first_line"])
-        return materialize(pairs.select(*place, "words", "first_words").mapInArrow(same, "doc_id long, line int").distinct(), "lines")
+        return materialize(pairs.select(*place, "words", "first_words").mapInArrow(same, "doc_id long, line long").distinct(), "lines")
 
     open_lines = keyed.join(known, place, "left_anti")
     earliest = keyed.groupBy("run").agg(F.min(F.struct(*place)).alias("f")).select("run", F.col("f.doc_id").alias("first_doc"), F.col("f.line").alias("first_line"))
@@ -263,13 +267,28 @@ def _long_repeats(texts: DataFrame, first: DataFrame, known: DataFrame) -> DataF
     return near.unionAll(rest)
 
 
+def _version(docs: DataFrame) -> Column:
+    """What to add to the line numbers of a text so that texts with the same doc_id differ; 0 where no id repeats."""
+    if docs.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").isEmpty():
+        return F.lit(0).cast("long")
+    text = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    return F.shiftleft(text.bitwiseAND(F.lit((1 << 63 - _LINE_BITS) - 1)), _LINE_BITS)
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """doc_id and line (its place from 0) of every line that repeats an earlier one.
 
     Earlier means a smaller doc_id, or the same document and further up. A line is repeated also if
-    the earlier one is itself a repetition. Rows with a null doc_id are left out.
+    the earlier one is itself a repetition. Rows with a null doc_id are left out. Rows with the same
+    doc_id and text are one document; different texts with the same doc_id are documents of their own,
+    in a fixed order.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).filter("doc_id IS NOT NULL")
+    return _repeated(docs, _version(docs)).select("doc_id", F.col("line").bitwiseAND(F.lit(_LINE)).cast("int").alias("line"))
+
+
+def _repeated(docs: DataFrame, version: Column) -> DataFrame:
+    """doc_id and number of every line that repeats an earlier one: its place plus the version of its text."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), version.alias("version")).filter("doc_id IS NOT NULL")
     lines = materialize(_lines(texts), "lines")
     first = lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.min_by("halves", F.struct("doc_id", "line")).alias("halves"))
     first = materialize(first, "lines")
@@ -278,8 +297,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     halves = first.select(F.explode(F.array_distinct("halves")).alias("half"), "hash", "first")
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("half")
     maybe = halves.join(shared, "half", "left_semi").select("first.doc_id", "first.line").distinct()
-    chosen = maybe.groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
-    words = materialize(_line_words(texts.join(chosen, "doc_id").select("doc_id", "text", "lines")).dropDuplicates(["doc_id", "line"]), "lines")
+    chosen = maybe.groupBy("doc_id", F.col("line").bitwiseAND(F.lit(~_LINE)).alias("version")).agg(F.collect_list("line").alias("lines"))
+    words = materialize(_line_words(texts.join(chosen, ["doc_id", "version"]).select("doc_id", "text", "lines")).dropDuplicates(["doc_id", "line"]), "lines")
 
     keyed = materialize(_variants(words), "variants")
     place = F.struct("doc_id", "line")
@@ -303,10 +322,15 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """docs with every repeated line taken out of text; all rows, columns and other lines stay as they are.
 
     A document whose lines all occur earlier keeps its row with an empty text. A null text stays null.
-    n_chars, where docs has it, is counted anew for changed texts.
+    n_chars, where docs has it, is counted anew for changed texts. Rows with the same doc_id and text are
+    one document and stay equal.
     """
-    gone = repeated_lines(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_gone"))
-    joined = docs.join(gone, docs["doc_id"] == gone["_id"], "left").drop("_id")
+    version = _version(docs)
+    number = F.col("line")
+    gone = _repeated(docs, version).groupBy("doc_id", number.bitwiseAND(F.lit(~_LINE)).alias("version")).agg(F.collect_set(number.bitwiseAND(F.lit(_LINE))).alias("gone"))
+    own, taken, changed = ("_" * (max(map(len, docs.columns)) + k) for k in (1, 2, 3))
+    known = docs.withColumn(own, version)
+    joined = known.join(gone, (known["doc_id"] == gone["doc_id"]) & (known[own] == gone["version"]), "left").select(*(known[c] for c in docs.columns), gone["gone"].alias(taken))
     at, gone_at = docs.columns.index("text"), len(docs.columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -320,10 +344,10 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
             columns = batch.columns[:gone_at]
             columns[at] = pa.array(texts, pa.string())
             columns.append(pa.array([bool(x) for x in batch.column(gone_at).to_pylist()]))
-            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:gone_at], "_changed"])
+            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:gone_at], changed])
 
-    out = joined.mapInArrow(run, StructType([*docs.schema.fields, StructField("_changed", BooleanType())]))
+    out = joined.mapInArrow(run, StructType([*docs.schema.fields, StructField(changed, BooleanType())]))
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_changed"), F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return out.drop("_changed")
+        out = out.withColumn("n_chars", F.when(F.col(changed), F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
+    return out.drop(changed)
 
