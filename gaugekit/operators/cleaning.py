@@ -75,9 +75,16 @@ def split_quarantined(typed: DataFrame) -> DataFrame:
     return typed.where(~is_valid()).withColumn("reason", rejection_reason())
 
 
-def _first_per_key(readings: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+def _first_per_key(readings: DataFrame, keys: list[str], order: list[Column], deal_by: list[str] | None = None) -> DataFrame:
+    """The first row of each key in the given order.
+
+    Rows are dealt out by key (or by ``deal_by``, some of its columns) before anything is sorted.
+    Otherwise each input split would be sorted first, and a split of a well compressed file holds tens
+    of millions of readings.
+    """
     w = Window.partitionBy(*keys).orderBy(*order)
-    return readings.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+    dealt = readings.repartition(*(deal_by or keys))
+    return dealt.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
 def _tiebreak(readings: DataFrame) -> list[Column]:
@@ -98,18 +105,20 @@ def dedup_prefer_value(readings: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) ->
     return _first_per_key(readings, keys, order + _tiebreak(readings))
 
 
-def dedup_latest_ingest(readings: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+def dedup_latest_ingest(readings: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, deal_by: list[str] | None = None) -> DataFrame:
     """One row per series key and time; the newest delivery wins.
 
     Then a value over NULL, the larger payload id and item position. A
     newer NULL therefore supersedes an older value, as a revision should.
+    ``deal_by`` names those key columns that later steps group by, so that
+    they need not shuffle again.
     """
     keys = [*spec.key, spec.time]
     order = []
     if "ingest_date" in readings.columns:
         order.append(F.col("ingest_date").desc_nulls_last())
     order.append(F.col(spec.value).isNull().asc())
-    return _first_per_key(readings, keys, order + _tiebreak(readings))
+    return _first_per_key(readings, keys, order + _tiebreak(readings), deal_by)
 
 
 DEDUP_COLUMNS = ["station_id", "measure_id", "date_time", "value", "quality", "ingest_date"]

@@ -29,8 +29,8 @@ def reading_versions(valid: DataFrame) -> DataFrame:
     them are found there, so no task holds more than one reading's deliveries at a time.
     """
     reading = ["measure_id", "date_time"]
-    dealt = valid.where(F.col("measure_id").isNotNull()).repartition(*reading)
-    nightly = dedup_latest_ingest(dealt, replace(BY_MEASURE, key=("measure_id", "ingest_date")))
+    known = valid.where(F.col("measure_id").isNotNull())
+    nightly = dedup_latest_ingest(known, replace(BY_MEASURE, key=("measure_id", "ingest_date")), deal_by=reading)
     over_time = Window.partitionBy(*reading).orderBy("ingest_date")
     state = F.struct("value", "quality")
     changed = nightly.withColumn("_before", F.lag(state).over(over_time)).where(
