@@ -130,19 +130,16 @@ def latest_valid(typed: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame
     Equal to ``dedup_latest_ingest(split_valid(typed))``. The validity test
     is applied after the ranking window, where Spark cannot push it down
     into the scan, so the strict time parser runs once per row instead of
-    once in a filter and again in the projection. Valid rows rank first, so
-    an invalid row wins only in a group without valid rows and is then
-    dropped; the partial group limit before the shuffle keeps at most one
-    such row per key and task.
+    once in a filter and again in the projection. Until then each invalid
+    row counts as a group of its own, so that many rows without a station
+    or time do not meet in one task.
     """
-    flagged = typed.withColumn("_valid", is_valid())
-    keys = [*spec.key, spec.time]
-    order = [F.col("_valid").desc()]
-    if "ingest_date" in typed.columns:
-        order.append(F.col("ingest_date").desc_nulls_last())
+    own_group = F.when(~is_valid(), F.xxhash64(*typed.columns))
+    flagged = typed.withColumn("_valid", is_valid()).withColumn("_invalid_row", own_group)
+    order = [F.col("ingest_date").desc_nulls_last()] if "ingest_date" in typed.columns else []
     order.append(F.col(spec.value).isNull().asc())
-    ranked = _first_per_key(flagged, keys, order + _tiebreak(flagged))
-    return ranked.where(F.col("_valid")).drop("_valid", "raw_date_time")
+    ranked = _first_per_key(flagged, [*spec.key, spec.time, "_invalid_row"], order + _tiebreak(flagged))
+    return ranked.where(F.col("_valid")).drop("_valid", "_invalid_row", "raw_date_time")
 
 
 def measured_good(silver: DataFrame, qualities: tuple[str, ...] = ("Good",)) -> DataFrame:

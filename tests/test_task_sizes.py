@@ -13,6 +13,7 @@ NIGHT = dt.date(2025, 11, 2)
 
 JOBS = {
     "prefer value": cleaning.dedup_prefer_value,
+    "latest delivery": cleaning.latest_valid,
 }
 
 
