@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from gaugekit.operators import cleaning
+from gaugekit.operators import cleaning, history
 
 READINGS = (
     "payload_id bigint, item_pos int, ingest_date date, station_id string, measure_id string, date_time timestamp, value double, quality string"
@@ -14,6 +14,7 @@ NIGHT = dt.date(2025, 11, 2)
 JOBS = {
     "prefer value": cleaning.dedup_prefer_value,
     "latest delivery": cleaning.latest_valid,
+    "annual maxima": history.annual_maxima,
 }
 
 
