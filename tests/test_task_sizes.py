@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from gaugekit.operators import cleaning, history
+from gaugekit.operators import cleaning, history, sequence
 
 READINGS = (
     "payload_id bigint, item_pos int, ingest_date date, station_id string, measure_id string, date_time timestamp, value double, quality string"
@@ -15,6 +15,7 @@ JOBS = {
     "prefer value": cleaning.dedup_prefer_value,
     "latest delivery": cleaning.latest_valid,
     "annual maxima": history.annual_maxima,
+    "filled gaps": lambda rows: sequence.interpolate_gaps(cleaning.latest_valid(rows)),
 }
 
 
