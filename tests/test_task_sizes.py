@@ -4,7 +4,8 @@ import datetime as dt
 
 import pytest
 
-from gaugekit.operators import cleaning, history, sequence
+from gaugekit.operators import cleaning, history, sequence, summaries
+from gaugekit.operators.history import BY_MEASURE
 
 READINGS = (
     "payload_id bigint, item_pos int, ingest_date date, station_id string, measure_id string, date_time timestamp, value double, quality string"
@@ -16,6 +17,7 @@ JOBS = {
     "latest delivery": cleaning.latest_valid,
     "annual maxima": history.annual_maxima,
     "filled gaps": lambda rows: sequence.interpolate_gaps(cleaning.latest_valid(rows)),
+    "daily summary by measure": lambda rows: summaries.daily_summary(sequence.interpolate_gaps(cleaning.latest_valid(rows, BY_MEASURE), BY_MEASURE), BY_MEASURE),
 }
 
 
