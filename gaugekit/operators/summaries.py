@@ -156,11 +156,12 @@ def revision_report(valid: DataFrame) -> DataFrame:
     """Readings delivered on two or more ingest dates, first and last copy.
 
     Deliveries are ordered by (ingest_date, payload_id, item_pos); repeated
-    copies of one delivery count once.
+    copies of one delivery count once. Rows are dealt out by reading first, so
+    that no task sorts a whole input split.
     """
     order = F.struct("ingest_date", "payload_id", "item_pos")
     shown = F.struct("value", "quality")
-    rows = valid.where(F.col("measure_id").isNotNull())
+    rows = valid.where(F.col("measure_id").isNotNull()).repartition("measure_id", "date_time")
     agg = rows.groupBy("measure_id", "date_time").agg(
         F.count_distinct("payload_id", "item_pos").alias("deliveries"),
         F.min("ingest_date").alias("first_ingest_date"),

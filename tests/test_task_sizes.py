@@ -18,6 +18,7 @@ JOBS = {
     "annual maxima": history.annual_maxima,
     "filled gaps": lambda rows: sequence.interpolate_gaps(cleaning.latest_valid(rows)),
     "daily summary by measure": lambda rows: summaries.daily_summary(sequence.interpolate_gaps(cleaning.latest_valid(rows, BY_MEASURE), BY_MEASURE), BY_MEASURE),
+    "revision report": summaries.revision_report,
 }
 
 
