@@ -6,6 +6,7 @@ import pytest
 
 from gaugekit.operators import cleaning, history, sequence, summaries
 from gaugekit.operators.history import BY_MEASURE
+from gaugekit.plans import nightly
 
 READINGS = (
     "payload_id bigint, item_pos int, ingest_date date, station_id string, measure_id string, date_time timestamp, value double, quality string"
@@ -19,6 +20,7 @@ JOBS = {
     "filled gaps": lambda rows: sequence.interpolate_gaps(cleaning.latest_valid(rows)),
     "daily summary by measure": lambda rows: summaries.daily_summary(sequence.interpolate_gaps(cleaning.latest_valid(rows, BY_MEASURE), BY_MEASURE), BY_MEASURE),
     "revision report": summaries.revision_report,
+    "several nights": nightly.clean_batches,
 }
 
 
