@@ -165,8 +165,10 @@ def sequence_context(readings: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> Da
     summary = summary.withColumn("_bls", bucket_last_start).withColumn(
         "_carry", F.last("_bls", ignorenulls=True).over(before)
     )
+    # Readings in well compressed files look small enough to broadcast, which would
+    # bring all of them to the driver. They are dealt out by bucket already.
     joined = local.join(
-        summary.select(*key, "_b", "_off", "_pv", "_pt", "_fb", "_first_t", "_carry"),
+        summary.select(*key, "_b", "_off", "_pv", "_pt", "_fb", "_first_t", "_carry").hint("merge"),
         on=[*key, "_b"],
         how="inner",
     )

@@ -189,3 +189,10 @@ def test_grid_covers_every_slot(spark, random_rows):
     expected = sum(int((pts[-1][0] - pts[0][0]) // 900) + 1 for pts in series.values())
     assert len(grid) == expected
     assert sum(r.present for r in grid) == len(random_rows)
+
+
+def test_readings_are_not_sent_to_all_tasks(spark, tmp_path, capsys):
+    frame(spark, [("a", t, 1.0) for t in QUARTERS[:30]]).write.parquet(f"{tmp_path}/small")
+    sequence.flatline_alerts(spark.read.parquet(f"{tmp_path}/small")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
