@@ -41,6 +41,7 @@ _INVERSE = np.uint64(pow(_BASE, -1, 1 << 64))
 _LINE_BITS = 27
 _LINE = (1 << _LINE_BITS) - 1
 _ROLES = {"replaced": 0, "whole": 1, "shortened": 2}
+_PARITIES = [f"parity_{k}" for k in range(8)]
 
 
 def _prefixes(found: ta.Words) -> tuple[np.ndarray, np.ndarray]:
@@ -100,22 +101,39 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _line_words(texts: DataFrame) -> DataFrame:
-    """Word hashes of the chosen lines; texts has doc_id, text and the array lines of their numbers."""
+    """Word hashes of the chosen lines and parity() of these; texts has doc_id, text and chosen, an array of line and halved."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, part in ta.text_slices(batch, "text"):
                 chosen = batch.column(2).slice(start, len(part)).to_pylist()
                 ids = batch.column(0).slice(start, len(part)).to_pylist()
-                rows = [(i, k, line) for i, text, ks in zip(ids, part, chosen, strict=True) for x in [text.split("\n")] for k, line in ((k, x[k & _LINE]) for k in ks)]
-                found = ta.words([r[2] for r in rows])
+                rows = [(i, c["line"], c["halved"], x[c["line"] & _LINE]) for i, text, own in zip(ids, part, chosen, strict=True) for x in [text.split("\n")] for c in own]
+                found = ta.words([r[3] for r in rows])
                 words = [found.hashes[a:b].tobytes() for a, b in zip(found.bounds, found.bounds[1:], strict=False)]
+                places = [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.bool_()))]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()), pa.array(words, pa.binary())],
-                    names=["doc_id", "line", "words"],
+                    [*places, pa.array(words, pa.binary()), *(pa.array(x.view(np.int64)) for x in parity(found))],
+                    names=["doc_id", "line", "halved", "words", *_PARITIES],
                 )
 
-    return texts.mapInArrow(run, "doc_id long, line long, words binary")
+    return texts.mapInArrow(run, f"doc_id long, line long, halved boolean, words binary, {' long, '.join(_PARITIES)} long")
+
+
+def parity(found: ta.Words) -> np.ndarray:
+    """512 bits of each line, in eight integers: whether the number of its words with a certain 9-bit hash is odd.
+
+    One inserted or deleted word changes one bit and a replaced one at most two, so lines that differ in
+    more bits than that are surely further apart.
+    """
+    bits = np.uint64(1) << (found.hashes >> np.uint64(55) & np.uint64(63))
+    part = found.hashes >> np.uint64(61)
+    some = np.flatnonzero(np.diff(found.bounds))
+    out = np.zeros((len(_PARITIES), len(found.bounds) - 1), np.uint64)
+    if len(some):
+        for k, row in enumerate(out):
+            row[some] = np.bitwise_xor.reduceat(np.where(part == k, bits, np.uint64(0)), found.bounds[some])
+    return out
 
 
 def _variants(lines: DataFrame) -> DataFrame:
@@ -172,80 +190,115 @@ def _confirmed(pairs: DataFrame) -> DataFrame:
 
 
 def within_edits(a: np.ndarray, b: np.ndarray, most: int) -> bool:
-    """Whether at most so many inserted, deleted or replaced items turn a into b."""
+    """Whether at most so many inserted, deleted or replaced items turn a into b.
+
+    With every further edit, all shifts of b against a that can still end in time advance together.
+    """
     goal = len(b) - len(a)
     if abs(goal) > most:
         return False
-    differ = {}
-
-    def slide(i: int, shift: int) -> int:
-        """The first place from i on where a differs from b shifted, or where one of them ends."""
-        if shift not in differ:
-            start, end = max(0, -shift), min(len(a), len(b) - shift)
-            differ[shift] = np.append(np.flatnonzero(a[start:end] != b[start + shift : end + shift]) + start, end)
-        at = differ[shift]
-        return int(at[min(np.searchsorted(at, i), len(at) - 1)])
-
-    reached = {0: slide(0, 0)}
-    for edits in range(most + 1):
-        if reached.get(goal, -1) >= len(a):
+    if not goal and np.count_nonzero(a != b) <= most:
+        return True
+    ahead = np.arange(16)
+    codes = np.unique(np.concatenate([a, b]), return_inverse=True)[1]
+    left, right = (np.concatenate([x, np.full(len(ahead), end)]) for x, end in ((codes[: len(a)], -1), (codes[len(a) :], -2)))
+
+    def slide(i: np.ndarray, shifts: np.ndarray) -> np.ndarray:
+        """The first places from i on where a differs from b shifted, or where one of them ends."""
+        going = np.arange(len(i))
+        while len(going):
+            places = i[going][:, None] + ahead
+            differ = left[places] != right[places + shifts[going][:, None]]
+            some = differ.any(1)
+            i[going] += np.where(some, differ.argmax(1), len(ahead))
+            going = going[~some]
+        return i
+
+    reached = np.full(2 * most + 3, -len(a) - 2)
+    reached[most + 1] = slide(np.zeros(1, int), np.zeros(1, int))[0]
+    for edits in range(1, most + 1):
+        if reached[goal + most + 1] >= len(a):
             return True
-        further = {}
-        for shift in range(-edits - 1, edits + 2):
-            i = max(reached.get(shift, -2) + 1, reached.get(shift - 1, -1), reached.get(shift + 1, -2) + 1)
-            if i >= max(0, -shift) and min(len(a), len(b) - shift) >= max(0, -shift):
-                further[shift] = slide(min(i, len(a), len(b) - shift), shift)
-        reached = further
-    return False
-
-
-def _rarest_runs(hashes: np.ndarray, order: np.ndarray, edits: int) -> np.ndarray:
-    """The first runs in the given order that so many edits cannot all change, because more of them are disjoint."""
-    low, high = edits + 1, len(order)
-    while low < high:
-        middle, end, disjoint = (low + high) // 2, -1, 0
-        for place in np.sort(order[:middle]):
-            if place >= end:
-                end, disjoint = place + ta.SHINGLE_WORDS, disjoint + 1
-        low, high = (low, middle) if disjoint > edits else (middle + 1, high)
-    return np.unique(hashes[order[:low]])
-
-
-def _long_lines(texts: DataFrame, weights: Weights) -> DataFrame:
-    """doc_id, line, words and rarest runs of every line that may have more than one edit."""
+        shifts = np.arange(max(-edits, goal - most + edits), min(edits, goal + most - edits) + 1)
+        at = shifts + most + 1
+        i = np.minimum(np.maximum(np.maximum(reached[at], reached[at + 1]) + 1, reached[at - 1]), np.minimum(len(a), len(b) - shifts))
+        possible = i >= np.maximum(0, -shifts)
+        reached[at[possible]] = slide(i[possible], shifts[possible])
+    return bool(reached[goal + most + 1] >= len(a))
+
+
+def rarest_runs(runs: ta.Words, common: np.ndarray, edits: np.ndarray) -> np.ndarray:
+    """Which runs are among the rarest of their line, so many that the line's edits cannot change all of them.
+
+    Runs are taken from the rarest on until more than ``edits`` of them are disjoint. Every step takes the
+    next run of all lines that need more.
+    """
+    reach = ta.SHINGLE_WORDS - 1
+    owners, sizes = runs.owners(), np.diff(runs.bounds)
+    order = np.lexsort((runs.hashes, common, owners))
+    overlapped = np.zeros(len(owners) + reach * (len(sizes) + 2), bool)
+    taken, disjoint = np.zeros(len(owners), bool), np.zeros(len(sizes), np.int64)
+    lines, step = np.flatnonzero(sizes), 0
+    while len(lines):
+        at = order[runs.bounds[lines] + step]
+        taken[at] = True
+        apart = at + reach * (lines + 1)
+        free = ~overlapped[apart]
+        disjoint[lines] += free
+        overlapped[apart[free][:, None] + np.arange(-reach, reach + 1)] = True
+        step += 1
+        lines = lines[(disjoint[lines] <= edits[lines]) & (step < sizes[lines])]
+    return taken
+
+
+def _run_keys(texts: DataFrame, weights: Weights) -> DataFrame:
+    """The rarest runs of every line that may have more than one edit, with the line's hash, doc_id and line."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, part in ta.text_slices(batch, "text"):
-                ids = batch.column(0).slice(start, len(part)).to_pylist()
                 versions = batch.column("version").slice(start, len(part)).to_pylist()
-                lines = [(i, k, x) for i, version, text in zip(ids, versions, part, strict=True) for k, x in enumerate(text.split("\n"), version) if len(x) >= 4 * WORDS_PER_EDIT - 1]
+                lines = [(i, k, x) for i, (version, text) in enumerate(zip(versions, part, strict=True)) for k, x in enumerate(text.split("\n"), version) if len(x) >= 4 * WORDS_PER_EDIT - 1]
                 found = ta.words([x for _, _, x in lines])
-                runs = ta.shingles(found)
-                common = weights.documents(runs.hashes)
-                rows = []
-                for at in np.flatnonzero(np.diff(found.bounds) >= 2 * WORDS_PER_EDIT):
-                    own = found.hashes[found.bounds[at] : found.bounds[at + 1]]
-                    inside = slice(runs.bounds[at], runs.bounds[at + 1])
-                    order = np.lexsort((runs.hashes[inside], common[inside]))
-                    rows.append((*lines[at][:2], own.tobytes(), _rarest_runs(runs.hashes[inside], order, len(own) // WORDS_PER_EDIT).view(np.int64)))
-                columns = list(zip(*rows, strict=True)) or [[], [], [], []]
-                kinds = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["doc_id", "line", "words", "runs"])
+                n = np.diff(found.bounds)
+                long = n >= 2 * WORDS_PER_EDIT
+                found = ta.Words(found.hashes[np.repeat(long, n)], np.concatenate([[0], np.cumsum(n[long])]))
+                sums, starts = _prefixes(found)
+                runs, n = ta.shingles(found), n[long]
+                taken = rarest_runs(runs, weights.documents(runs.hashes), n // WORDS_PER_EDIT)
+                line = runs.owners()[taken]
+                text, number = (np.array([x[k] for x in lines], np.int64)[long][line] for k in (0, 1))
+                whole = ta.mix(sums[starts + n] + n.astype(np.uint64))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(runs.hashes[taken].view(np.int64)), pa.array(whole.view(np.int64)[line]), batch.column("doc_id").slice(start, len(part)).take(pa.array(text)), pa.array(number)],
+                    names=["run", "hash", "doc_id", "line"],
+                )
 
-    return texts.mapInArrow(run, "doc_id long, line long, words binary, runs array<long>")
+    return texts.mapInArrow(run, "run long, hash long, doc_id long, line long")
 
 
-def _long_repeats(texts: DataFrame, first: DataFrame, known: DataFrame) -> DataFrame:
-    """Long lines that repeat an earlier one with several edits. first has the lines to compare, known those already found.
+def _shared_runs(texts: DataFrame) -> DataFrame:
+    """run, doc_id and line of the rarest runs that several different long lines have; of equal lines only the first."""
+    keyed = materialize(_run_keys(texts, Weights(*common_shingles(texts))), "runs")
+    shared = keyed.groupBy("run").agg(F.min("hash").alias("least"), F.max("hash").alias("most")).filter("least < most").select("run")
+    first = keyed.join(shared, "run").groupBy("run", "hash").agg(F.min(F.struct("doc_id", "line")).alias("first"))
+    found = materialize(first.select("run", "first.doc_id", "first.line"), "runs")
+    discard(keyed)
+    return found
+
+
+def _long_repeats(runs: DataFrame, words: DataFrame, known: DataFrame) -> DataFrame:
+    """Long lines that repeat an earlier one with several edits. runs has the lines to compare, known those already found.
 
     A line first meets the earliest one of each of its runs, which settles most copies; only the others meet all.
     """
     place = ["doc_id", "line"]
-    long = _long_lines(texts, Weights(*common_shingles(texts))).dropDuplicates(place).join(first.select("first.doc_id", "first.line"), place, "left_semi")
-    long = materialize(long, "lines")
-    keyed = materialize(long.select(*place, F.explode("runs").alias("run")), "runs")
-    earlier = long.select(F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"), F.col("words").alias("first_words"))
+    own = ["n", *_PARITIES]
+    sized = words.select(*place, (F.octet_length("words") / 8).cast("int").alias("n"), *_PARITIES)
+    keyed = materialize(runs.join(sized, place), "runs")
+    earlier = words.select(F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"), F.col("words").alias("first_words"))
+    differing = " + ".join(f"bit_count({c} ^ first_{c})" for c in _PARITIES)
+    possible = f"{differing} <= 2 * floor(least(n, first_n) / {WORDS_PER_EDIT})"
 
     def same(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -253,17 +306,20 @@ def _long_repeats(texts: DataFrame, first: DataFrame, known: DataFrame) -> DataF
             yield batch.select([0, 1]).filter(pa.array([within_edits(a, b, min(len(a), len(b)) // WORDS_PER_EDIT) for a, b in pairs], pa.bool_()))
 
     def confirmed(lines: DataFrame, others: DataFrame) -> DataFrame:
-        pairs = lines.join(others, "run").filter("struct(first_doc, first_line) < struct(doc_id, line)").drop("run").distinct()
-        pairs = pairs.join(long.select(*place, "words"), place).join(earlier, ["first_doc", "first_line"])
+        pairs = lines.join(others, "run").filter("struct(first_doc, first_line) < struct(doc_id, line)").filter(possible)
+        # Comparing a pair takes far longer than its few bytes suggest, so pairs are dealt out to all cores.
+        pairs = pairs.select(*place, "first_doc", "first_line").distinct().repartition(4 * words.sparkSession.sparkContext.defaultParallelism)
+        pairs = pairs.join(words.select(*place, "words"), place).join(earlier, ["first_doc", "first_line"])
         return materialize(pairs.select(*place, "words", "first_words").mapInArrow(same, "doc_id long, line long").distinct(), "lines")
 
+    def renamed(line: str) -> list[Column]:
+        return [F.col(f"{line}{c}").alias(f"first_{'doc' if c == 'doc_id' else c}") for c in (*place, *own)]
+
     open_lines = keyed.join(known, place, "left_anti")
-    earliest = keyed.groupBy("run").agg(F.min(F.struct(*place)).alias("f")).select("run", F.col("f.doc_id").alias("first_doc"), F.col("f.line").alias("first_line"))
+    earliest = keyed.groupBy("run").agg(F.min(F.struct(*place, *own)).alias("f")).select("run", *renamed("f."))
     near = confirmed(open_lines, earliest)
-    every = keyed.select("run", F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"))
-    rest = confirmed(open_lines.join(near, place, "left_anti"), every)
+    rest = confirmed(open_lines.join(near, place, "left_anti"), keyed.select("run", *renamed("")))
     discard(keyed)
-    discard(long)
     return near.unionAll(rest)
 
 
@@ -292,15 +348,21 @@ def _repeated(docs: DataFrame, version: Column) -> DataFrame:
     lines = materialize(_lines(texts), "lines")
     first = lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.min_by("halves", F.struct("doc_id", "line")).alias("halves"))
     first = materialize(first, "lines")
-    copies = lines.join(first.select("hash", "first"), "hash").filter(F.struct("doc_id", "line") > F.col("first")).select("doc_id", "line")
+    copies = materialize(lines.join(first.select("hash", "first"), "hash").filter(F.struct("doc_id", "line") > F.col("first")).select("doc_id", "line"), "lines")
+    discard(lines)
 
-    halves = first.select(F.explode(F.array_distinct("halves")).alias("half"), "hash", "first")
+    halves = first.select(F.explode(F.array_distinct("halves")).alias("half"), "first")
     shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("half")
-    maybe = halves.join(shared, "half", "left_semi").select("first.doc_id", "first.line").distinct()
-    chosen = maybe.groupBy("doc_id", F.col("line").bitwiseAND(F.lit(~_LINE)).alias("version")).agg(F.collect_list("line").alias("lines"))
-    words = materialize(_line_words(texts.join(chosen, ["doc_id", "version"]).select("doc_id", "text", "lines")).dropDuplicates(["doc_id", "line"]), "lines")
-
-    keyed = materialize(_variants(words), "variants")
+    halved = halves.join(shared, "half", "left_semi").select("first.doc_id", "first.line", F.lit(True).alias("halved"))
+    runs = _shared_runs(texts.filter("text IS NOT NULL"))
+    maybe = halved.unionAll(runs.select("doc_id", "line", F.lit(False))).groupBy("doc_id", "line").agg(F.max("halved").alias("halved"))
+    chosen = maybe.groupBy("doc_id", F.col("line").bitwiseAND(F.lit(~_LINE)).alias("version")).agg(F.collect_list(F.struct("line", "halved")).alias("chosen"))
+    chosen = materialize(chosen, "lines")
+    discard(first)
+    words = materialize(_line_words(texts.join(chosen, ["doc_id", "version"]).select("doc_id", "text", "chosen")).dropDuplicates(["doc_id", "line"]), "lines")
+    discard(chosen)
+
+    keyed = materialize(_variants(words.filter("halved").select("doc_id", "line", "words")), "variants")
     place = F.struct("doc_id", "line")
     earliest = keyed.groupBy("key").agg(*(F.min(F.when(F.col("role") == code, place)).alias(role) for role, code in _ROLES.items()), F.count(F.lit(1)).alias("n"))
     linked = keyed.join(earliest.filter("n > 1"), "key").select(
@@ -314,8 +376,10 @@ def _repeated(docs: DataFrame, version: Column) -> DataFrame:
     edited = _confirmed(linked.join(words, ["doc_id", "line"]).join(earlier, ["first_doc", "first_line"]))
     edited = materialize(edited.distinct(), "lines")
     discard(keyed)
+    repeats = _long_repeats(runs, words, edited)
+    discard(runs)
     discard(words)
-    return copies.unionAll(edited).unionAll(_long_repeats(texts.filter("text IS NOT NULL"), first, edited)).distinct()
+    return copies.unionAll(edited).unionAll(repeats).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
